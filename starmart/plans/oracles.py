@@ -1,0 +1,28 @@
+"""Reference SQL (DuckDB dialect) for the queries whose results SQL can state.
+
+Each `sql/<query>.sql` file is the final SELECT of one query; it runs after
+`sql/warehouse_by_natural_keys.sql`, which rebuilds the warehouse from the
+raw tables (registered as views under their own names) by natural keys.
+Surrogate key values cannot be reproduced this way, so queries that return
+keys have no reference SQL.  The tests compare each job with its SQL.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+PRELUDE = "warehouse_by_natural_keys"
+
+
+def reference_sql(name: str) -> str:
+    """Full DuckDB statement for query `name`: the warehouse prelude and its SELECT."""
+    prelude = (SQL_DIR / f"{PRELUDE}.sql").read_text(encoding="utf-8")
+    body = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    return f"{prelude}\n{body}"
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> reference SQL, for every query that has one."""
+    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PRELUDE)
+    return {name: reference_sql(name) for name in names}
