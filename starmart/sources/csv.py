@@ -26,6 +26,10 @@ LAKE_DIALECT = {
     "escape": '"',
 }
 
+# Options added when reading: an empty unquoted field is NULL while a quoted
+# empty field ("") stays empty text, so the null marker must differ from "".
+READ_OPTIONS = {**LAKE_DIALECT, "nullValue": "\u0000"}
+
 # Declared schema of the yearly trade files (positional in the lake, checked by name here).
 TRADE_CSV_SCHEMA = (
     "CO_ANO int, CO_MES int, SH4 string, CO_PAIS string, SG_UF_MUN string, "
@@ -42,7 +46,7 @@ PRODUCTS_CSV_SCHEMA = ", ".join(f"{c} string" for c in PRODUCTS_CSV_COLUMNS)
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read lake CSV with column types inferred from the values."""
-    return spark.read.options(**LAKE_DIALECT, inferSchema=True).csv(path)
+    return spark.read.options(**READ_OPTIONS, inferSchema=True).csv(path)
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: str | StructType,
@@ -55,14 +59,14 @@ def read_csv_declared(spark: SparkSession, path: str, schema: str | StructType,
     columns in order, or the read fails.
     """
     return (spark.read.schema(schema)
-            .options(**LAKE_DIALECT, mode="PERMISSIVE", enforceSchema=not check_header)
+            .options(**READ_OPTIONS, mode="PERMISSIVE", enforceSchema=not check_header)
             .csv(path))
 
 
 def read_csv_quoted(spark: SparkSession, path: str, schema: str | StructType = PRODUCTS_CSV_SCHEMA) -> DataFrame:
     """Read lake CSV whose quoted fields hold doubled quotes, separators or line breaks."""
     return (spark.read.schema(schema)
-            .options(**LAKE_DIALECT, multiLine=True, mode="PERMISSIVE", enforceSchema=False)
+            .options(**READ_OPTIONS, multiLine=True, mode="PERMISSIVE", enforceSchema=False)
             .csv(path))
 
 
@@ -73,7 +77,7 @@ def read_csv_directory(spark: SparkSession, folder: str, schema: str | StructTyp
     Sub-folders are searched too, and their names are not read as columns.
     """
     return (spark.read.schema(schema)
-            .options(**LAKE_DIALECT, mode="PERMISSIVE", enforceSchema=False,
+            .options(**READ_OPTIONS, mode="PERMISSIVE", enforceSchema=False,
                      timestampNTZFormat=timestamp_format, pathGlobFilter="*.csv", recursiveFileLookup=True)
             .csv(folder))
 
