@@ -30,8 +30,13 @@ def split_code_label(text: Column | str) -> tuple[Column, Column]:
     `a - b`).  Text without a separator is all code with a NULL label, and
     NULL gives NULL for both.  Nothing is trimmed.
     """
-    parts = F.split(_col(text), CODE_LABEL_SEPARATOR, 2)
-    return F.get(parts, 0), F.get(parts, 1)
+    # Plain substring search: `split` would treat the separator as a regular
+    # expression and compile it again for every value.
+    t = _col(text)
+    at = F.instr(t, CODE_LABEL_SEPARATOR)
+    code = F.when(at > 0, F.substring_index(t, CODE_LABEL_SEPARATOR, 1)).otherwise(t)
+    label = F.when(at > 0, F.substring(t, at + F.lit(len(CODE_LABEL_SEPARATOR)), F.length(t)))
+    return code, label
 
 
 def split_hierarchy(targets: Sequence[tuple[str, str]]) -> list[Column]:

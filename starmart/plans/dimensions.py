@@ -20,7 +20,7 @@ from starmart.functions.calendar import (
     month_name,
     period_label,
 )
-from starmart.functions.codes import split_hierarchy
+from starmart.functions.codes import CODE_LABEL_SEPARATOR, split_hierarchy
 from starmart.functions.keys import hash_key
 
 # Revenue type levels: raw column and output prefix, from the top of the hierarchy.
@@ -136,12 +136,32 @@ def funding_source_columns() -> list[Column]:
     return split_hierarchy(FUNDING_SOURCE_PARTS)
 
 
-def revenue_type_key(prefix: str = "") -> Column:
-    return hash_key([F.col(f"{prefix}{c}") for c in REVENUE_TYPE_ATTRIBUTES])
+# Splitting at the first separator is one-to-one: a text gives one (code,
+# label) pair and the pair gives the text back (`code - label`, or the code
+# alone when the label is NULL).  Keys are therefore hashes of the raw texts:
+# a fact line computes its key without splitting anything, and dimensions are
+# deduplicated on the raw texts before the few distinct rows are split.
 
+def revenue_type_key() -> Column:
+    """Key of a revenue line's type, from its six raw `code - label` texts."""
+    return hash_key([F.col(src) for src, _ in REVENUE_TYPE_LEVELS])
 
-def funding_source_key(prefix: str = "") -> Column:
-    return hash_key([F.col(f"{prefix}{c}") for c in FUNDING_SOURCE_ATTRIBUTES])
+
+def funding_source_key() -> Column:
+    """Key of a revenue line's funding source, from its two raw texts."""
+    return hash_key([F.col(src) for src, _ in FUNDING_SOURCE_PARTS])
+
+
+def joined_text(code: Column | str, label: Column | str) -> Column:
+    """The `code - label` text a split came from (the code alone for a NULL label)."""
+    c = F.col(code) if isinstance(code, str) else code
+    lab = F.col(label) if isinstance(label, str) else label
+    return F.when(lab.isNull(), c).otherwise(F.concat(c, F.lit(CODE_LABEL_SEPARATOR), lab))
+
+
+def funding_source_key_of(fund_code: str, fund_label: str, earmark_code: str, earmark_label: str) -> Column:
+    """The funding source key computed from split attributes (equal to `funding_source_key`)."""
+    return hash_key([joined_text(fund_code, fund_label), joined_text(earmark_code, earmark_label)])
 
 
 def dim_revenue_type(revenue_lines: DataFrame) -> DataFrame:
@@ -150,14 +170,14 @@ def dim_revenue_type(revenue_lines: DataFrame) -> DataFrame:
     A code seen with two labels gives two rows: the dimension keeps the
     grain at which lines are looked up, so no line matches twice.
     """
-    distinct = revenue_lines.select(*revenue_type_columns()).distinct()
-    return distinct.select(revenue_type_key().alias("revenue_type_key"), *REVENUE_TYPE_ATTRIBUTES)
+    distinct = revenue_lines.select(*[src for src, _ in REVENUE_TYPE_LEVELS]).distinct()
+    return distinct.select(revenue_type_key().alias("revenue_type_key"), *revenue_type_columns())
 
 
 def dim_funding_source(revenue_lines: DataFrame) -> DataFrame:
     """Every distinct (fund, earmark) code and label pair seen in the lines."""
-    distinct = revenue_lines.select(*funding_source_columns()).distinct()
-    return distinct.select(funding_source_key().alias("funding_source_key"), *FUNDING_SOURCE_ATTRIBUTES)
+    distinct = revenue_lines.select(*[src for src, _ in FUNDING_SOURCE_PARTS]).distinct()
+    return distinct.select(funding_source_key().alias("funding_source_key"), *funding_source_columns())
 
 
 def funding_source_keys(revenue_lines: DataFrame) -> DataFrame:

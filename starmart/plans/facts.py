@@ -5,8 +5,9 @@ that miss a key are set aside as rejects with the keys they failed, so
 loaded plus rejected lines always equal the input.
 
 Plan shape: the calendar key is arithmetic on the line's year and month,
-revenue type and funding source keys are hashes of the line's own split
-codes (those dimensions are derived from the same lines), and the remaining
+revenue type and funding source keys are hashes of the line's own raw
+`code - label` texts (those dimensions are derived from the same lines and
+keyed the same way), and the remaining
 lookups are broadcast hash joins against size-checked dimensions.  A fact
 load is therefore one scan and one pipelined stage, with no shuffle of the
 (skewed) fact lines at all.
@@ -19,15 +20,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import parse_decimal_comma
 from starmart.functions.calendar import calendar_key
-from starmart.functions.codes import pad_code, split_hierarchy
+from starmart.functions.codes import pad_code
 from starmart.operators.filters import all_present
 from starmart.operators.lookup import lookup
-from starmart.plans.dimensions import (
-    FUNDING_SOURCE_PARTS,
-    REVENUE_TYPE_LEVELS,
-    funding_source_key,
-    revenue_type_key,
-)
+from starmart.plans.dimensions import funding_source_key, revenue_type_key
 from starmart.sources.tables import REVENUE_COLUMNS, TRADE_COLUMNS
 
 # Trade code kinds: raw column and the width its digits are padded to.
@@ -96,18 +92,12 @@ def resolve_revenue_lines(lines: DataFrame, municipality_lookup: DataFrame, broa
     """
     out = lookup(lines, municipality_lookup, [(F.col("ds_municipio"), "municipality_display_name")],
                  ["municipality_key"], null_safe=False, broadcast=broadcast)
-    type_prefix, source_prefix = "__rt_", "__fs_"
-    out = out.select(
-        "*",
-        *split_hierarchy([(src, f"{type_prefix}{name}") for src, name in REVENUE_TYPE_LEVELS]),
-        *split_hierarchy([(src, f"{source_prefix}{name}") for src, name in FUNDING_SOURCE_PARTS]),
-    )
     out = out.select(
         *lines.columns,
         "municipality_key",
         calendar_key("ano_exercicio", "mes_referencia").alias("calendar_key"),
-        funding_source_key(source_prefix).alias("funding_source_key"),
-        revenue_type_key(type_prefix).alias("revenue_type_key"),
+        funding_source_key().alias("funding_source_key"),
+        revenue_type_key().alias("revenue_type_key"),
         parse_decimal_comma("vl_arrecadacao").alias("amount"),
     )
     return (out.withColumn("year", F.when(F.col("calendar_key").isNotNull(), F.col("ano_exercicio")).cast("int"))

@@ -34,6 +34,9 @@ DIMENSIONS = ("dim_calendar", "dim_municipality", "dim_country", "dim_product",
 FACTS = ("fact_revenue", "fact_import", "fact_export")
 TABLES = DIMENSIONS + FACTS
 
+# Dimensions the fact loads join to; they are bounded by their code lists.
+LOOKUP_DIMENSIONS = ("dim_municipality", "dim_country", "dim_product")
+
 MANIFEST = "_manifest"
 COMPLETE = "_complete"
 MANIFEST_SCHEMA = "build string, table_name string, row_count bigint, stored_at string"
@@ -107,31 +110,52 @@ class Warehouse:
     def small(self, *names: str) -> bool:
         """True when every named table is proven to fit a broadcast.
 
-        Checked once per table with one bounded count job for all of them
-        (or taken from the row counts a stored build recorded).
+        Checked once per table, the lookup dimensions together in one bounded
+        count job (or taken from the row counts a stored build recorded).
         """
         todo = [n for n in names if n not in self._small]
+        if any(n in LOOKUP_DIMENSIONS for n in todo):
+            todo = sorted(set(todo) | {n for n in LOOKUP_DIMENSIONS if n not in self._small})
         for n in list(todo):
             if n in self._known_rows:
                 self._small[n] = self._known_rows[n] <= self.max_broadcast_rows
                 todo.remove(n)
         if todo:
             limit = self.max_broadcast_rows + 1
-            parts = [self.table(n).limit(limit).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
-                     for n in todo]
+            parts = [self._size_bound_source(n).limit(limit).agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.lit(n).alias("t"), "n") for n in todo]
             for row in reduce(DataFrame.unionByName, parts).collect():
                 self._small[row["t"]] = row["n"] <= self.max_broadcast_rows
         return all(self._small[n] for n in names)
 
+    def _size_bound_source(self, name: str) -> DataFrame:
+        """A table with at least as many rows as `name`: cheaper to count, an upper bound all the same.
+
+        Each lookup dimension has at most one row per row of its raw list
+        (municipalities join a state list that holds each state once).
+        """
+        if self.raw is not None:
+            source = {"dim_municipality": "municipalities", "dim_country": "countries",
+                      "dim_product": "products_sh"}.get(name)
+            if source is not None:
+                return self.raw.read(source).select(F.lit(1).alias("one"))
+        return self.table(name)
+
     @property
     def feed_state(self) -> str:
         """State of the revenue feed: given, or the state whose names the feed's lines match most."""
         if self._feed_state is None:
             if self.raw is None:
                 raise ValueError("feed_state must be given for a stored warehouse")
-            self._feed_state = infer_feed_state(self.raw.revenue_lines, self.raw.municipalities)
+            self._feed_state = self.feed_profile["feed_state"]
         return self._feed_state
 
+    @cached_property
+    def feed_profile(self) -> dict:
+        """Feed state and its busiest municipality, from one aggregate over the revenue lines."""
+        raw = self._need_raw()
+        return feed_profile(raw.revenue_lines, raw.municipalities, self._feed_state)
+
     # -- resolved raw lines (lazy builds only) ----------------------------
     def _need_raw(self) -> RawTables:
         if self.raw is None:
@@ -162,32 +186,38 @@ class Warehouse:
         return self._tables[key]
 
 
-def infer_feed_state(revenue_lines: DataFrame, municipalities: DataFrame) -> str:
-    """The state whose municipality display names match the most revenue lines.
+def feed_profile(revenue_lines: DataFrame, municipalities: DataFrame, feed_state: str | None = None) -> dict:
+    """The feed state and its busiest municipality, in one job.
 
-    Lines are first counted per name (a map-side combined aggregate), so
-    only distinct names meet the municipality list.
+    Lines are counted per municipality name first (a map-side combined
+    aggregate), so only distinct names meet the municipality list; per state
+    this gives the lines its names match and the municipality with the most
+    lines (lowest code on ties).  The feed state is the given one, or the
+    state with the most matched lines.  Returns `feed_state`,
+    `municipality_name` and `state_code`.
     """
     per_name = revenue_lines.groupBy("ds_municipio").agg(F.count(F.lit(1)).alias("lines"))
-    names = municipalities.select(F.col("no_mun_min").alias("ds_municipio"), "sg_uf")
-    best = (per_name.join(names, "ds_municipio").groupBy("sg_uf").agg(F.sum("lines").alias("lines"))
-            .orderBy(F.desc("lines"), "sg_uf").first())
+    names = municipalities.select(F.col("no_mun_min").alias("ds_municipio"), "sg_uf", "no_mun", "co_mun_geo")
+    per_state = (per_name.join(names, "ds_municipio").groupBy("sg_uf").agg(
+        F.sum("lines").alias("lines"),
+        F.min_by(F.struct("no_mun", "co_mun_geo"), F.struct((-F.col("lines")).alias("l"), "co_mun_geo")).alias("top")))
+    if feed_state is not None:
+        per_state = per_state.where(F.col("sg_uf") == F.lit(feed_state))
+    best = per_state.orderBy(F.desc("lines"), "sg_uf").first()
     if best is None:
-        raise ValueError("no revenue line names a known municipality; give the feed state explicitly")
-    return best["sg_uf"]
+        raise ValueError("no revenue line names a municipality of the feed state; give the parameters explicitly")
+    return {"feed_state": best["sg_uf"], "municipality_name": best["top"]["no_mun"], "state_code": best["sg_uf"]}
+
+
+def infer_feed_state(revenue_lines: DataFrame, municipalities: DataFrame) -> str:
+    """The state whose municipality display names match the most revenue lines."""
+    return feed_profile(revenue_lines, municipalities)["feed_state"]
 
 
 def busiest_feed_municipality(wh: Warehouse) -> tuple[str, str]:
     """(municipality_name, state_code) of the feed municipality with the most revenue lines."""
-    raw = wh._need_raw()
-    per_name = raw.revenue_lines.groupBy("ds_municipio").agg(F.count(F.lit(1)).alias("lines"))
-    lookup_df = wh.revenue_municipality_lookup.join(
-        wh.dim_municipality.select("municipality_key", "municipality_name", "state_code"), "municipality_key")
-    best = (per_name.join(lookup_df, per_name["ds_municipio"] == lookup_df["municipality_display_name"])
-            .orderBy(F.desc("lines"), "municipality_code").first())
-    if best is None:
-        raise ValueError("no revenue line resolves to a municipality; give the municipality explicitly")
-    return best["municipality_name"], best["state_code"]
+    profile = wh.feed_profile
+    return profile["municipality_name"], profile["state_code"]
 
 
 # -- storing builds ---------------------------------------------------------

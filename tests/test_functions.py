@@ -76,3 +76,18 @@ def test_calendar_key_and_labels(spark):
     df = spark.createDataFrame([(2021, 4), (2021, 13), (2021, None), (1899, 1), (2100, 12)], "y int, m int")
     got = [r[0] for r in df.select(calendar_key("y", "m")).collect()]
     assert got == [202104, None, None, None, 210012]
+
+
+def test_funding_key_is_a_function_of_the_four_values(spark):
+    from starmart.plans.dimensions import dim_funding_source, funding_source_key_of
+
+    # Made-up funding texts: a label holding the separator, a bare code, an empty label and NULLs.
+    lines = spark.createDataFrame(
+        [("01 - A", "110 - B - C"), ("01", None), (None, "01"), ("01 - ", "x"), ("01 - A", "110 - B - C")],
+        "ds_fonte_recurso string, ds_cd_aplicacao_fixo string")
+    dim = dim_funding_source(lines)
+    assert dim.count() == 4
+    again = dim.select("funding_source_key",
+                       funding_source_key_of("fund_code", "fund_label", "earmark_code", "earmark_label").alias("k"))
+    assert all(r[0] == r[1] for r in again.collect())
+    assert dim.select("funding_source_key").distinct().count() == 4
