@@ -19,7 +19,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -293,8 +293,10 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
         if name in stored:
             return
         path = f"{folder}/{name}"
-        overwrite_table(df, path, partition_by)
-        stored[name] = spark.read.parquet(path).count()
+        # Rows are counted as they are written, not by reading the table again.
+        written = Observation(f"stored_{name}")
+        overwrite_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by)
+        stored[name] = written.get["rows"]
         _record(spark, folder, name, stored[name])
         if on_table_stored is not None:
             on_table_stored(name)

@@ -3,8 +3,9 @@
 Jobs that store tables (a warehouse build, a quarantine, a landed lake) need
 a folder every executor can reach.  It is taken from the session's
 checkpoint directory (`spark.checkpoint.dir`), which a cluster points at
-shared storage; the library never falls back to a machine-local folder.
-Each run gets its own fresh sub-folder, so runs never overwrite each other.
+shared storage; only a local-mode session without one gets a fresh local
+folder.  Each run gets its own fresh sub-folder, so runs never overwrite
+each other.
 """
 
 from __future__ import annotations
