@@ -12,13 +12,15 @@ directory and return what they stored, read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions import parse_decimal_comma, period_label, split_code_label, whole_units
+from starmart.functions import pad_code, parse_decimal_comma, period_label, split_code_label, whole_units
 from starmart.functions.calendar import PeriodLabels, month_name
 from starmart.operators.filters import drop_null_keys, filter_any_null
+from starmart.operators.lookup import lookup
 from starmart.plans import checks, reports, revenue, trade
 from starmart.plans import dimensions as dims
 from starmart.plans import facts as fact_plans
@@ -30,8 +32,8 @@ from starmart.plans.warehouse import (
 )
 from starmart.sources import csv as csv_io
 from starmart.sources.lake import land_trade_lines, read_lake, with_flow
-from starmart.sources.parquet import overwrite_table, replace_partitions, save_result
-from starmart.sources.tables import REVENUE_COLUMNS, TRADE_COLUMNS, TRADE_FLOWS, RawTables
+from starmart.sources.parquet import overwrite_table, read_table, replace_partitions, save_result
+from starmart.sources.tables import RAW_TABLE_NAMES, REVENUE_COLUMNS, TRADE_COLUMNS, TRADE_FLOWS, RawTables
 from starmart.workspace import fresh_folder
 
 
@@ -545,3 +547,114 @@ def drop_null_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_by_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Goods list reduced to one row per heading, the lowest subheading winning."""
     return dims.dim_product(RawTables(spark, source_dir).products_sh).drop("product_key")
+
+
+def parquet_scan_job(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
+    """Revenue lines of one fiscal year read from Parquet: three columns, the year filter pushed to the scan."""
+    lines = read_table(spark, f"{source_dir.rstrip('/')}/revenue_lines.parquet")
+    return lines.where(F.col("ano_exercicio") == F.lit(year)).select("ano_exercicio", "ds_municipio", "vl_arrecadacao")
+
+
+def result_export_parquet(spark: SparkSession, source_dir: str, municipality: str | None = None,
+                          state: str | None = None, path: str | None = None) -> DataFrame:
+    """Save the yearly trade balance as its own Parquet folder; returns it read back."""
+    balance = drill_across_trade_balance(spark, source_dir, municipality, state)
+    path = path or f"{fresh_folder(spark, 'exports')}/trade_balance_parquet"
+    save_result(balance, path)
+    return read_table(spark, path).orderBy("year")
+
+
+# Warehouse names of the raw trade columns.
+TRADE_RENAMES = (("co_ano", "year"), ("co_mes", "month"), ("sh4", "heading_code"), ("co_pais", "country_code"),
+                 ("sg_uf_mun", "state_code"), ("co_mun", "municipality_code"), ("kg_liquido", "net_kg"),
+                 ("vl_fob", "fob_value"))
+
+
+def project_rename_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Import lines with the warehouse's column names, publication time dropped."""
+    lines = RawTables(spark, source_dir).trade_imports
+    return lines.select(*[F.col(src).alias(dst) for src, dst in TRADE_RENAMES])
+
+
+def surrogate_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every goods heading with its surrogate key (a hash of the heading code)."""
+    return dims.dim_product(RawTables(spark, source_dir).products_sh).select("heading_code", "product_key")
+
+
+def filter_slice_job(spark: SparkSession, source_dir: str, municipality: str | None = None,
+                     state: str | None = None) -> DataFrame:
+    """Export fact rows of one municipality, fixed by name and state."""
+    wh = open_warehouse(spark, source_dir)
+    return reports.for_municipality(wh, wh.fact_export, *_place(wh, municipality, state))
+
+
+def filter_dice_job(spark: SparkSession, source_dir: str, municipality: str | None = None,
+                    state: str | None = None, sections: Sequence[str] = ("XVI", "XVII"),
+                    years: Sequence[int] = tuple(range(2015, 2024))) -> DataFrame:
+    """Import fact rows of one municipality restricted to some sections and years."""
+    wh = open_warehouse(spark, source_dir)
+    rows = reports.for_municipality(wh, wh.fact_import.where(F.col("year").isin(list(years))),
+                                    *_place(wh, municipality, state))
+    products = wh.dim_product.where(F.col("section_code").isin(list(sections))).select("product_key")
+    return rows.join(F.broadcast(products) if wh.small("dim_product") else products, "product_key", "left_semi")
+
+
+def code_match_numeric_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw import heading codes matched to goods headings by number, leading zeros ignored.
+
+    Both sides are padded to the heading width and compared as text, so the
+    comparison needs no cast of the column.  Lines per (raw code, heading).
+    """
+    wh = open_warehouse(spark, source_dir)
+    lines = wh.raw.trade_imports.where(F.col("sh4").rlike("^[0-9]+$"))
+    headings = wh.dim_product.where(F.col("heading_code").rlike("^[0-9]+$")).select(
+        "heading_code", pad_code("heading_code", 4).alias("padded"))
+    per_code = lines.groupBy("sh4").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+    matched = per_code.join(F.broadcast(headings) if wh.small("dim_product") else headings,
+                            pad_code("sh4", 4) == F.col("padded"))
+    return matched.select(F.col("sh4").alias("raw_value"), "heading_code", "lines")
+
+
+def lookup_null_safe_composite_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue lines matched to revenue types on all twelve split attributes, NULL matching NULL.
+
+    A join-based check of the in-place type keys: per type key, the lines the
+    composite lookup resolves and whether the lookup found the same key.
+    """
+    raw = RawTables(spark, source_dir)
+    types = dims.dim_revenue_type(raw.revenue_lines)
+    lines = raw.revenue_lines.select(dims.revenue_type_key().alias("line_key"), *dims.revenue_type_columns())
+    pairs = [(F.col(a), a) for a in dims.REVENUE_TYPE_ATTRIBUTES]
+    resolved = lookup(lines, types, pairs, ["revenue_type_key"], null_safe=True)
+    return (resolved.groupBy("revenue_type_key")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
+                 F.bool_and(F.col("line_key") == F.col("revenue_type_key")).alias("same_key")))
+
+
+def join_star_job(spark: SparkSession, source_dir: str, municipality: str | None = None,
+                  state: str | None = None) -> DataFrame:
+    """Import lines of one municipality with the attributes of all four dimensions joined in."""
+    wh = open_warehouse(spark, source_dir)
+    rows = reports.for_municipality(wh, drop_null_keys(wh.fact_import, ["product_key", "country_key",
+                                                                        "calendar_key"]),
+                                    *_place(wh, municipality, state))
+    small = wh.small("dim_product", "dim_country", "dim_municipality")
+
+    def dim(name: str, *columns: str) -> DataFrame:
+        d = wh.table(name).select(*columns)
+        return F.broadcast(d) if small else d
+
+    return (rows.join(dim("dim_product", "product_key", "heading_code", "section_code"), "product_key")
+            .join(dim("dim_country", "country_key", "country_code", "country_name"), "country_key")
+            .join(F.broadcast(wh.dim_calendar.select("calendar_key", "month", "quarter")), "calendar_key")
+            .join(dim("dim_municipality", "municipality_key", "municipality_code", "state_code"), "municipality_key")
+            .select("year", "month", "quarter", "municipality_code", "state_code", "heading_code", "section_code",
+                    "country_code", "country_name", "net_kg", "fob_value"))
+
+
+def count_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of every raw table (0 for an empty one)."""
+    raw = RawTables(spark, source_dir)
+    parts = [raw.read(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows") for name in RAW_TABLE_NAMES]
+    return reduce(DataFrame.unionByName, parts)

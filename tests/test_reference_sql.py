@@ -8,12 +8,18 @@ import duckdb
 import pytest
 
 from starmart import jobs
-from starmart.plans.oracles import oracle_queries
+from starmart.plans.oracles import reference_sql, sql_files
 from starmart.sources.tables import RAW_TABLE_NAMES
 
 # Jobs whose row order is part of the answer.
 ORDERED = {"rollup_revenue_by_year", "rollup_exports_by_section", "slice_dice_imports", "drill_across_trade_balance",
-           "drill_across_full_outer", "dice_member_list", "top_imported_products", "trade_monthly_totals"}
+           "drill_across_full_outer", "dice_member_list", "top_imported_products", "trade_monthly_totals",
+           "period_labels", "cast_whole_units"}
+
+
+def _job(name: str):
+    """The job answering query `name` (showcase jobs carry a `_job` suffix)."""
+    return getattr(jobs, name, None) or getattr(jobs, f"{name}_job")
 
 
 def _norm(v):
@@ -38,10 +44,10 @@ def duck(sample_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sql_files())
 def test_job_matches_reference_sql(spark, sample_dir, duck, name):
-    got = [tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, sample_dir).collect()]
-    expected = [tuple(_norm(v) for v in r) for r in duck.execute(oracle_queries()[name]).fetchall()]
+    got = [tuple(_norm(v) for v in r) for r in _job(name)(spark, sample_dir).collect()]
+    expected = [tuple(_norm(v) for v in r) for r in duck.execute(reference_sql(name)).fetchall()]
     if name in ORDERED:
         assert got == expected
     else:
