@@ -91,3 +91,14 @@ def test_funding_key_is_a_function_of_the_four_values(spark):
                        funding_source_key_of("fund_code", "fund_label", "earmark_code", "earmark_label").alias("k"))
     assert all(r[0] == r[1] for r in again.collect())
     assert dim.select("funding_source_key").distinct().count() == 4
+
+
+def test_duplicate_groups_are_exact(spark):
+    from starmart.operators.quality import duplicate_groups
+
+    rows = [("a", 1), ("a", 1), ("a", 1), (None, 1), (None, 1), ("b", None), ("a", 2), (None, None), (None, None)]
+    df = spark.createDataFrame(rows, "x string, y int")
+    got = sorted((tuple(r) for r in duplicate_groups(df).collect()), key=str)
+    assert got == sorted([("a", 1, 3), (None, 1, 2), (None, None, 2)], key=str)
+    # With no room for candidates, every row takes part in the exact grouping.
+    assert sorted((tuple(r) for r in duplicate_groups(df, max_candidates=0).collect()), key=str) == got
