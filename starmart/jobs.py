@@ -526,7 +526,7 @@ def period_labels_job(spark: SparkSession, source_dir: str, labels: PeriodLabels
         "lines").orderBy("month")
 
 
-def whole_units_job(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+def cast_whole_units_job(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
     """Feed revenue per year in whole units (truncated toward zero)."""
     wh = open_warehouse(spark, source_dir, feed_state)
     return wh.fact_revenue.groupBy("year").agg(whole_units(F.sum("amount")).alias("amount")).orderBy("year")

@@ -19,7 +19,7 @@ ORDERED = {"rollup_revenue_by_year", "rollup_exports_by_section", "slice_dice_im
 
 def _job(name: str):
     """The job answering query `name` (showcase jobs carry a `_job` suffix)."""
-    return getattr(jobs, name, None) or getattr(jobs, f"{name}_job")
+    return getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
 
 
 def _norm(v):
