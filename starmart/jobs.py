@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import pad_code, parse_decimal_comma, period_label, split_code_label, whole_units
@@ -51,12 +51,36 @@ def _place(wh: Warehouse, municipality: str | None, state: str | None) -> tuple[
 
 # -- dimensions ---------------------------------------------------------------
 
+class LoadCountError(ValueError):
+    """A load's stored rows do not add up to its input lines."""
+
+
+def _write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Write `df` and return how many rows were written, counted during the write."""
+    written = Observation()
+    overwrite_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return written.get["rows"]
+
+
 def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
     path = f"{fresh_folder(spark, job)}/{job}"
     overwrite_table(df, path, partition_by)
     return spark.read.parquet(path)
 
 
+def _expect(what: str, got: int, expected: int) -> None:
+    if got != expected:
+        raise LoadCountError(f"{what}: {got} rows where {expected} were expected")
+
+
+def _stored_trade_fact(spark: SparkSession, source_dir: str, flow: str) -> DataFrame:
+    wh = open_warehouse(spark, source_dir)
+    path = f"{fresh_folder(spark, f'fact_{flow}')}/fact_{flow}"
+    stored = _write_counted(wh.fact_trade(flow), path, ["year"])
+    _expect(f"fact_{flow}", stored, wh.raw.trade(flow).count())
+    return spark.read.schema(fact_plans.FACT_TRADE_SCHEMA).parquet(path).select(*fact_plans.FACT_TRADE_COLUMNS)
+
+
 def _unique_or_fail(df: DataFrame, columns: Sequence[str], what: str) -> None:
     dup = df.groupBy(*columns).count().where(F.col("count") > 1).limit(20).collect()
     if dup:
@@ -64,6 +88,7 @@ def _unique_or_fail(df: DataFrame, columns: Sequence[str], what: str) -> None:
 
 
 def checks_error(what: str, columns: Sequence[str], rows) -> ValueError:
+    """The error raised when a stored dimension repeats a key, naming the keys."""
     keys = ", ".join("|".join("" if r[c] is None else str(r[c]) for c in columns) for r in rows)
     return ValueError(f"{what}: repeated {','.join(columns)}: {keys}")
 
@@ -112,21 +137,39 @@ def surrogate_key_hash(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- facts ----------------------------------------------------------------------
 
 def fact_revenue(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
-    """Revenue lines with their four keys and parsed amount; unresolved lines dropped; stored by year."""
+    """Revenue lines with their four keys and parsed amount, stored by year; unresolved lines set aside.
+
+    Kept and dropped lines are counted in the same pass as the write, and
+    the job fails unless kept plus dropped lines equal the input lines.
+    The dropped lines are available from `revenue_rejects_quarantine`.
+    """
     wh = open_warehouse(spark, source_dir, feed_state)
-    return _stored(spark, wh.fact_revenue, "fact_revenue", ["year"]).select(*fact_plans.FACT_REVENUE_COLUMNS)
+    seen = Observation()
+    resolved = wh.resolved_revenue.observe(
+        seen, F.count(F.when(F.col("resolved"), F.lit(1))).alias("kept"),
+        F.count(F.when(~F.col("resolved"), F.lit(1))).alias("dropped"))
+    path = f"{fresh_folder(spark, 'fact_revenue')}/fact_revenue"
+    stored = _write_counted(fact_plans.revenue_fact_rows(resolved), path, ["year"])
+    counts = seen.get
+    _expect("fact_revenue stored", stored, counts["kept"])
+    _expect("fact_revenue kept + dropped", counts["kept"] + counts["dropped"], wh.raw.revenue_lines.count())
+    return spark.read.parquet(path).select(*fact_plans.FACT_REVENUE_COLUMNS)
 
 
 def fact_import(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Import lines with product, country, month and municipality keys, none dropped; stored by year."""
-    wh = open_warehouse(spark, source_dir)
-    return _stored(spark, wh.fact_import, "fact_import", ["year"]).select(*fact_plans.FACT_TRADE_COLUMNS)
+    """Import lines with product, country, month and municipality keys, none dropped; stored by year.
+
+    The stored rows are counted during the write and must equal the input lines.
+    """
+    return _stored_trade_fact(spark, source_dir, "import")
 
 
 def fact_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export lines with product, country, month and municipality keys, none dropped; stored by year."""
-    wh = open_warehouse(spark, source_dir)
-    return _stored(spark, wh.fact_export, "fact_export", ["year"]).select(*fact_plans.FACT_TRADE_COLUMNS)
+    """Export lines with product, country, month and municipality keys, none dropped; stored by year.
+
+    The stored rows are counted during the write and must equal the input lines.
+    """
+    return _stored_trade_fact(spark, source_dir, "export")
 
 
 def revenue_rejects_quarantine(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
@@ -146,30 +189,37 @@ def warehouse_build(spark: SparkSession, source_dir: str, feed_state: str | None
 # -- audits and checks ----------------------------------------------------------
 
 def audit_revenue_nulls(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Revenue fact rows with a NULL key or amount (kept lines whose amount did not parse)."""
     return checks.audit_revenue_nulls(open_warehouse(spark, source_dir, feed_state))
 
 
 def audit_trade_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Import fact rows with a NULL calendar, country or product key, weight or value."""
     return checks.audit_trade_nulls(open_warehouse(spark, source_dir), "import")
 
 
 def audit_fact_nulls_all_keys(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Per fact, rows with a NULL in any key or measure, and the NULLs of each key."""
     return checks.audit_fact_nulls_all_keys(open_warehouse(spark, source_dir, feed_state))
 
 
 def dimension_key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code-level natural keys that identify more than one dimension row."""
     return checks.dimension_key_uniqueness(open_warehouse(spark, source_dir))
 
 
 def fact_conservation_check(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Per fact: input, loaded and rejected rows and measure totals, which must add up."""
     return checks.fact_conservation(open_warehouse(spark, source_dir, feed_state))
 
 
 def product_heading_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods headings whose subheadings disagree on a heading, chapter or section attribute."""
     return checks.product_heading_conflicts(RawTables(spark, source_dir).products_sh)
 
 
 def municipality_namesakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipality names found in two or more states, with those states."""
     return checks.municipality_namesakes(RawTables(spark, source_dir).municipalities)
 
 
@@ -177,69 +227,81 @@ def municipality_namesakes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rollup_revenue_by_year(spark: SparkSession, source_dir: str, municipality: str | None = None,
                            state: str | None = None, feed_state: str | None = None) -> DataFrame:
+    """Yearly revenue of one municipality in whole units, ordered by year."""
     wh = open_warehouse(spark, source_dir, feed_state)
     return reports.rollup_revenue_by_year(wh, *_place(wh, municipality, state))
 
 
 def rollup_exports_by_section(spark: SparkSession, source_dir: str, municipality: str | None = None,
                               state: str | None = None, section: str = "XVI") -> DataFrame:
+    """Yearly export value of one municipality for one goods section, ordered by year."""
     wh = open_warehouse(spark, source_dir)
     return reports.rollup_exports_by_section(wh, *_place(wh, municipality, state), section=section)
 
 
 def member_lookup(spark: SparkSession, source_dir: str, municipality: str | None = None) -> DataFrame:
+    """Every municipality with the given name, in any state."""
     wh = open_warehouse(spark, source_dir)
     return reports.member_lookup(wh, _place(wh, municipality, None)[0] if municipality is None else municipality)
 
 
 def distinct_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (section label, section code, product key): one row per heading."""
     return reports.distinct_members(open_warehouse(spark, source_dir))
 
 
 def imports_by_section_ranked(spark: SparkSession, source_dir: str, municipality: str | None = None,
                               state: str | None = None) -> DataFrame:
+    """Import value of one municipality per goods section over all years, largest first."""
     wh = open_warehouse(spark, source_dir)
     return reports.imports_by_section_ranked(wh, *_place(wh, municipality, state))
 
 
 def slice_dice_imports(spark: SparkSession, source_dir: str, municipality: str | None = None,
                        state: str | None = None, heading: int = 8805) -> DataFrame:
+    """Yearly import value of one municipality for one heading number, ordered by year."""
     wh = open_warehouse(spark, source_dir)
     return reports.slice_dice_imports(wh, *_place(wh, municipality, state), heading=heading)
 
 
 def revenue_by_origin(spark: SparkSession, source_dir: str, municipality: str | None = None,
                       state: str | None = None, year: int = 2021, feed_state: str | None = None) -> DataFrame:
+    """Revenue of one municipality in one year per revenue origin, to two decimal places."""
     wh = open_warehouse(spark, source_dir, feed_state)
     return reports.revenue_by_origin(wh, *_place(wh, municipality, state), year=year)
 
 
 def drill_across_trade_balance(spark: SparkSession, source_dir: str, municipality: str | None = None,
                                state: str | None = None) -> DataFrame:
+    """Yearly exports, imports and balance of one municipality, years with both flows."""
     wh = open_warehouse(spark, source_dir)
     return reports.drill_across_trade_balance(wh, *_place(wh, municipality, state))
 
 
 def drill_across_full_outer(spark: SparkSession, source_dir: str, municipality: str | None = None,
                             state: str | None = None) -> DataFrame:
+    """Yearly trade balance of one municipality over every year with either flow."""
     wh = open_warehouse(spark, source_dir)
     return reports.drill_across_trade_balance(wh, *_place(wh, municipality, state), full=True)
 
 
 def rollup_subtotals(spark: SparkSession, source_dir: str, municipality: str | None = None,
                      state: str | None = None) -> DataFrame:
+    """Export value of one municipality by year and section, with year subtotals and a total."""
     wh = open_warehouse(spark, source_dir)
     return reports.rollup_subtotals(wh, *_place(wh, municipality, state))
 
 
 def pivot_wide(spark: SparkSession, source_dir: str, municipality: str | None = None, state: str | None = None,
                year: int = 2021, feed_state: str | None = None) -> DataFrame:
+    """Revenue of one municipality in one year per origin, one column per month."""
     wh = open_warehouse(spark, source_dir, feed_state)
     return reports.pivot_wide(wh, *_place(wh, municipality, state), year=year)
 
 
 def dice_member_list(spark: SparkSession, source_dir: str, municipality: str | None = None,
                      state: str | None = None, sections: Sequence[str] = ("I", "II", "XVI")) -> DataFrame:
+    """Exported net weight of one municipality by year for a list of goods sections."""
     wh = open_warehouse(spark, source_dir)
     return reports.dice_member_list(wh, *_place(wh, municipality, state), sections=sections)
 
@@ -266,12 +328,14 @@ def slice_by_surrogate_key(spark: SparkSession, source_dir: str, product_key: in
 
 def top_imported_products(spark: SparkSession, source_dir: str, municipality: str | None = None,
                           state: str | None = None, k: int = 10) -> DataFrame:
+    """The k goods headings one municipality imports most by value, ranked."""
     wh = open_warehouse(spark, source_dir)
     return reports.top_imported_products(wh, *_place(wh, municipality, state), k=k)
 
 
 def revenue_by_period_labels(spark: SparkSession, source_dir: str, municipality: str | None = None,
                              state: str | None = None, year: int = 2021, feed_state: str | None = None) -> DataFrame:
+    """Revenue of one municipality in one year by half-year and quarter label."""
     wh = open_warehouse(spark, source_dir, feed_state)
     return revenue.revenue_by_period_labels(wh, *_place(wh, municipality, state), year=year)
 
@@ -279,46 +343,56 @@ def revenue_by_period_labels(spark: SparkSession, source_dir: str, municipality:
 # -- feed-wide revenue analytics ------------------------------------------------------
 
 def revenue_by_municipality_year(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Yearly revenue and line count of every feed municipality."""
     return revenue.revenue_by_municipality_year(open_warehouse(spark, source_dir, feed_state))
 
 
 def revenue_by_funding_source_year(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Yearly revenue and line count per funding source (fund and earmark)."""
     return revenue.revenue_by_funding_source_year(open_warehouse(spark, source_dir, feed_state))
 
 
 def top_municipalities_by_revenue(spark: SparkSession, source_dir: str, k: int = 10,
                                   feed_state: str | None = None) -> DataFrame:
+    """For every year, the k feed municipalities that collected the most."""
     return revenue.top_municipalities_by_revenue(open_warehouse(spark, source_dir, feed_state), k=k)
 
 
 def revenue_rollup_type_hierarchy(spark: SparkSession, source_dir: str, year: int = 2021,
                                   feed_state: str | None = None) -> DataFrame:
+    """Revenue of one year rolled up from rubric to category and a grand total."""
     return revenue.revenue_rollup_type_hierarchy(open_warehouse(spark, source_dir, feed_state), year=year)
 
 
 def approx_revenue_line_quantiles(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line amounts per municipality."""
     return revenue.approx_revenue_line_quantiles(open_warehouse(spark, source_dir, feed_state))
 
 
 def municipality_revenue_trade_drill_across(spark: SparkSession, source_dir: str,
                                             feed_state: str | None = None) -> DataFrame:
+    """Yearly revenue, exports and imports of every feed municipality."""
     return revenue.municipality_revenue_trade_drill_across(open_warehouse(spark, source_dir, feed_state))
 
 
 def revenue_code_relabels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and funding codes seen under two or more labels, with the years of each."""
     return revenue.revenue_code_relabels(RawTables(spark, source_dir).revenue_lines)
 
 
 def revenue_unmatched_names(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Feed names matching no municipality of the feed state, flagged when only the form differs."""
     wh = open_warehouse(spark, source_dir, feed_state)
     return revenue.revenue_unmatched_names(wh.raw.revenue_lines, wh.raw.municipalities, wh.feed_state)
 
 
 def revenue_amount_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct amount texts that do not read as a number, with line counts."""
     return revenue.revenue_amount_parse_audit(RawTables(spark, source_dir).revenue_lines)
 
 
 def revenue_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of revenue lines identical in every column, with their size."""
     return revenue.revenue_duplicate_lines(RawTables(spark, source_dir).revenue_lines)
 
 
@@ -334,60 +408,75 @@ def revenue_late_rows_split(spark: SparkSession, source_dir: str, max_days: int
 # -- trade analytics --------------------------------------------------------------
 
 def trade_code_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trade codes that lost leading zeros, their padded form and line counts."""
     return trade.trade_code_normalization(RawTables(spark, source_dir))
 
 
 def trade_balance_all_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly exports, imports and balance of every municipality-year with both flows."""
     return trade.trade_balance_all_municipalities(open_warehouse(spark, source_dir))
 
 
 def exports_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly exported weight, value and line count per destination country."""
     return trade.exports_by_country_year(open_warehouse(spark, source_dir))
 
 
 def trade_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly lines, weight and value per flow, over all municipalities."""
     return trade.trade_monthly_totals(open_warehouse(spark, source_dir))
 
 
 def trade_value_per_kg_by_heading(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly exported value per kilogram of every goods heading."""
     return trade.trade_value_per_kg_by_heading(open_warehouse(spark, source_dir))
 
 
 def trade_rollup_region_state(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
+    """Export value of one year rolled up municipality > state > region > total."""
     return trade.trade_rollup_region_state(open_warehouse(spark, source_dir), year=year)
 
 
 def trade_rollup_product_hierarchy(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
+    """Import value of one year rolled up heading > chapter > section > total."""
     return trade.trade_rollup_product_hierarchy(open_warehouse(spark, source_dir), year=year)
 
 
 def top_partner_countries_per_state(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """For every state and flow, the k partner countries with the largest value."""
     return trade.top_partner_countries_per_state(open_warehouse(spark, source_dir), k=k)
 
 
 def top_products_per_municipality(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """For every municipality, the k goods headings it imports most by value."""
     return trade.top_products_per_municipality(open_warehouse(spark, source_dir), k=k)
 
 
 def approx_distinct_headings_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated number of distinct headings traded per flow and municipality."""
     return trade.approx_distinct_headings_by_municipality(open_warehouse(spark, source_dir))
 
 
 def trade_unresolved_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trade codes that found no dimension row, per flow and key kind, with lines and value."""
     return trade.trade_unresolved_keys(open_warehouse(spark, source_dir))
 
 
 def trade_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of identical trade lines within a flow, with their size."""
     return trade.trade_duplicate_lines(RawTables(spark, source_dir))
 
 
 def trade_lines_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate both flows: valid lines and quarantined lines (with reasons) are stored; returns the quarantine."""
-    checked = trade.validate_trade_lines(RawTables(spark, source_dir))
+    raw = RawTables(spark, source_dir)
+    checked = trade.validate_trade_lines(raw)
     folder = fresh_folder(spark, "trade_validation")
     failing = F.size("reasons") > 0
-    overwrite_table(checked.where(~failing).drop("reasons"), f"{folder}/valid_lines", ["flow"])
-    overwrite_table(checked.where(failing), f"{folder}/quarantine", ["flow"])
+    valid = _write_counted(checked.where(~failing).drop("reasons"), f"{folder}/valid_lines", ["flow"])
+    quarantined = _write_counted(checked.where(failing), f"{folder}/quarantine", ["flow"])
+    _expect("valid + quarantined trade lines", valid + quarantined,
+            raw.trade_imports.count() + raw.trade_exports.count())
     return spark.read.parquet(f"{folder}/quarantine").select("flow", *TRADE_COLUMNS, "reasons")
 
 
