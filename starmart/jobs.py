@@ -84,10 +84,10 @@ def _stored_trade_fact(spark: SparkSession, source_dir: str, flow: str) -> DataF
 def _unique_or_fail(df: DataFrame, columns: Sequence[str], what: str) -> None:
     dup = df.groupBy(*columns).count().where(F.col("count") > 1).limit(20).collect()
     if dup:
-        raise checks_error(what, columns, dup)
+        raise _key_error(what, columns, dup)
 
 
-def checks_error(what: str, columns: Sequence[str], rows) -> ValueError:
+def _key_error(what: str, columns: Sequence[str], rows) -> ValueError:
     """The error raised when a stored dimension repeats a key, naming the keys."""
     keys = ", ".join("|".join("" if r[c] is None else str(r[c]) for c in columns) for r in rows)
     return ValueError(f"{what}: repeated {','.join(columns)}: {keys}")
@@ -747,3 +747,18 @@ def count_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = [raw.read(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         F.lit(name).alias("table_name"), "rows") for name in RAW_TABLE_NAMES]
     return reduce(DataFrame.unionByName, parts)
+
+
+def revenue_late_share_by_body(spark: SparkSession, source_dir: str, max_days: int = 90) -> DataFrame:
+    """Per reporting body and fiscal year, how many revenue lines were published late."""
+    return revenue.revenue_late_share_by_body(RawTables(spark, source_dir).revenue_lines, max_days)
+
+
+def revenue_yoy_growth(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Yearly revenue of every feed municipality with its change against the previous year."""
+    return revenue.revenue_yoy_growth(open_warehouse(spark, source_dir, feed_state))
+
+
+def trade_port_concentration(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """Per flow and year, the share of value handled by the k busiest municipalities."""
+    return trade.trade_port_concentration(open_warehouse(spark, source_dir), k=k)

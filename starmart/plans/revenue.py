@@ -66,6 +66,7 @@ def revenue_rollup_type_hierarchy(wh: Warehouse, year: int = 2021) -> DataFrame:
 def revenue_by_period_labels(wh: Warehouse, name: str, state: str, year: int = 2021) -> DataFrame:
     """Revenue of one municipality in one year by the calendar's half-year and quarter labels."""
     rows = for_municipality(wh, wh.fact_revenue.where(F.col("year") == F.lit(year)), name, state)
+    # The calendar's size is fixed by its year range (201 years x 12 months).
     calendar = F.broadcast(wh.dim_calendar.select("calendar_key", "half_year", "quarter"))
     return (rows.join(calendar, "calendar_key").groupBy("half_year", "quarter")
             .agg(money(F.sum("amount")).alias("amount")))
@@ -204,3 +205,37 @@ def municipality_revenue_trade_drill_across(wh: Warehouse) -> DataFrame:
             .select("municipality_code", "year", "revenue",
                     F.coalesce("exported", F.lit(0)).cast("bigint").alias("exported"),
                     F.coalesce("imported", F.lit(0)).cast("bigint").alias("imported")))
+
+
+def revenue_late_share_by_body(lines: DataFrame, max_days: int = 90) -> DataFrame:
+    """Per reporting body and fiscal year: lines, late lines and their share.
+
+    Late as in `revenue_late_rows_split`: published more than `max_days`
+    after the reference month ended, or without a valid month.  Shows which
+    bodies publish late, the main source of restated totals.
+    """
+    flagged = days_late(lines.select("ds_orgao", "ano_exercicio", "mes_referencia", "published_at"))
+    late = F.col("days_late").isNull() | (F.col("days_late") > max_days)
+    per = flagged.groupBy(F.col("ds_orgao").alias("reporting_body"), F.col("ano_exercicio").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(late, F.lit(1))).alias("late_lines"))
+    return per.select("reporting_body", "year", "lines", "late_lines",
+                      (F.col("late_lines") / F.col("lines")).cast("double").alias("late_share"))
+
+
+def revenue_yoy_growth(wh: Warehouse) -> DataFrame:
+    """Yearly revenue of every feed municipality with the previous year's and the relative change.
+
+    The window runs per municipality over its yearly totals (one row per
+    year), never over lines.  `growth` is NULL without a previous year or
+    when the previous total is NULL or zero.
+    """
+    per = wh.fact_revenue.groupBy("municipality_key", "year").agg(money(F.sum("amount")).alias("amount"))
+    w = Window.partitionBy("municipality_key").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev = F.when(prev_year == F.col("year") - 1, F.lag("amount").over(w))
+    out = per.withColumn("previous_amount", prev)
+    growth = F.when(F.col("previous_amount") != 0,
+                    (F.col("amount") - F.col("previous_amount")).cast("double")
+                    / F.col("previous_amount").cast("double"))
+    return (out.join(_municipalities(wh, "municipality_code"), "municipality_key")
+            .select("municipality_code", "year", "amount", "previous_amount", growth.alias("growth")))

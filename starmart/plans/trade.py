@@ -204,3 +204,22 @@ def trade_duplicate_lines(raw: RawTables) -> DataFrame:
     lines = reduce(DataFrame.unionByName,
                    [raw.trade(flow).select(F.lit(flow).alias("flow"), *TRADE_COLUMNS) for flow in TRADE_FLOWS])
     return duplicate_groups(lines).withColumn("copies", F.col("copies").cast("bigint"))
+
+
+def trade_port_concentration(wh: Warehouse, k: int = 3) -> DataFrame:
+    """Per flow and year, the share of value handled by the `k` busiest municipalities.
+
+    Values are summed per (flow, year, municipality) first; the top `k` are
+    picked per (flow, year) with a per-partition limit before the shuffle.
+    """
+    rows = _both_flows(wh).where(F.col("municipality_key").isNotNull() & F.col("calendar_key").isNotNull())
+    per = rows.groupBy("flow", "year", "municipality_key").agg(F.sum("fob_value").alias("fob_value"))
+    per = per.join(_dim(wh, "dim_municipality", "municipality_key", "municipality_code"), "municipality_key")
+    totals = per.groupBy("flow", "year").agg(F.sum("fob_value").alias("total_fob"),
+                                             F.count(F.lit(1)).alias("municipalities"))
+    top = (top_k_per_group(per, ["flow", "year"], [F.desc_nulls_last("fob_value"), F.asc("municipality_code")], k)
+           .groupBy("flow", "year").agg(F.sum("fob_value").alias("top_fob")))
+    share = F.when(F.col("total_fob") != 0, F.col("top_fob").cast("double") / F.col("total_fob").cast("double"))
+    return (totals.join(top, ["flow", "year"])
+            .select("flow", "year", "total_fob", "top_fob", share.alias("top_share"),
+                    F.col("municipalities").cast("bigint")))
