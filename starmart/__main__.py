@@ -1,7 +1,7 @@
 """Command line: build a warehouse or run one job.
 
     python -m starmart list
-    python -m starmart build --source /lake --target /warehouse [--feed-state SP]
+    python -m starmart build --source /lake --target /warehouse [--feed-state SP] [--balance-years]
     python -m starmart run drill_across_trade_balance --source /lake \\
         --param municipality="SAO CARLOS" --param state=SP [--output /out/balance] [--show 20]
 
@@ -23,12 +23,12 @@ from starmart.sources.tables import RawTables
 
 
 def job_names() -> list[str]:
-    """Every job of `starmart.jobs` that takes (spark, source_dir, ...)."""
+    """Every job of `starmart.jobs` that takes (spark, source_dir, ...) and returns a DataFrame."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ == jobs.__name__ and not name.startswith("_"):
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "source_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "source_dir"] and sig.return_annotation in ("DataFrame",):
                 names.append(name)
     return sorted(names)
 
@@ -50,6 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("--source", required=True, help="folder of the raw tables")
     build.add_argument("--target", required=True, help="folder that holds the builds")
     build.add_argument("--feed-state")
+    build.add_argument("--balance-years", action="store_true",
+                       help="shuffle each fact once so every year is written as evenly sized files")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--source", required=True, help="folder of the raw tables")
@@ -66,7 +68,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"starmart-{args.command}").getOrCreate()
     if args.command == "build":
-        folder = build_warehouse(RawTables(spark, args.source), args.target, feed_state=args.feed_state)
+        folder = build_warehouse(RawTables(spark, args.source), args.target, feed_state=args.feed_state,
+                                 balance_years=args.balance_years)
         print(f"complete build: {folder}")
         stored_row_counts(spark, folder).show(truncate=False)
         return

@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from starmart.operators.lookup import DEFAULT_BROADCAST_ROWS
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
-from starmart.sources.parquet import overwrite_table
+from starmart.sources.parquet import balanced_partitions, overwrite_table
 from starmart.sources.tables import RawTables
 
 DIMENSIONS = ("dim_calendar", "dim_municipality", "dim_country", "dim_product", "dim_revenue_type",
@@ -269,7 +269,7 @@ def check_lookup_keys(wh: Warehouse) -> DataFrame:
 
 def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, resume: bool = True,
                     on_table_stored: Callable[[str], None] | None = None,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> str:
+                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, balance_years: bool = False) -> str:
     """Build and store all nine tables in a build folder under `root`; return that folder.
 
     With `resume`, an unfinished build under `root` is continued: tables it
@@ -277,7 +277,10 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
     keys always refer to dimensions of the same folder.  Dimensions are
     checked for repeated lookup keys before any fact is written; a repeated
     key fails the build with the offending keys named.  `on_table_stored`
-    is called after each table is stored.
+    is called after each table is stored.  `balance_years` writes each year
+    of the facts as evenly sized files at the cost of one shuffle per fact
+    (see `balanced_partitions`); by default facts are written without a
+    shuffle, each task writing the years its input holds.
     """
     spark = raw.spark
     folder = _unfinished_build(spark, root) if resume else None
@@ -292,6 +295,8 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
     def store(name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         if name in stored:
             return
+        if partition_by and balance_years:
+            df = balanced_partitions(df, partition_by[0])
         path = f"{folder}/{name}"
         # Rows are counted as they are written, not by reading the table again.
         written = Observation(f"stored_{name}")

@@ -36,3 +36,16 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
 def save_result(df: DataFrame, path: str) -> None:
     """Save a query result as its own Parquet folder."""
     df.write.mode("overwrite").parquet(path)
+
+
+def balanced_partitions(df: DataFrame, partition_col: str) -> DataFrame:
+    """Lay rows out in evenly sized files per value of `partition_col`.
+
+    Without this, every task writes one file per partition value it holds,
+    which at scale means many small files.  The `rebalance` hint shuffles
+    once on the partition value, and adaptive execution then splits
+    oversized shuffle partitions by size (not by key, so a busy year or a
+    heavily repeated line is spread over several tasks) and merges small
+    ones, giving files near the advisory partition size.
+    """
+    return df.hint("rebalance", partition_col)

@@ -78,3 +78,15 @@ def test_repeated_lookup_key_fails_before_facts(spark, scratch):
     with pytest.raises(DimensionKeyError, match="dim_country.*013"):
         build_warehouse(RawTables(spark, folder), f"{scratch}/wh")
     assert latest_complete_build(spark, f"{scratch}/wh") is None
+
+
+def test_balanced_years_write_few_files(spark, scratch):
+    import os
+
+    raw = RawTables(spark, lake.write_lake(spark, f"{scratch}/raw"))
+    folder = build_warehouse(raw, f"{scratch}/wh", balance_years=True)
+    assert _counts(spark, folder) == EXPECTED
+    for year_dir in os.listdir(f"{folder}/fact_import"):
+        if year_dir.startswith("year="):
+            files = [f for f in os.listdir(f"{folder}/fact_import/{year_dir}") if f.endswith(".parquet")]
+            assert len(files) == 1, year_dir
