@@ -15,7 +15,8 @@ MONEY = "decimal(20,2)"
 WIDE_MONEY = "decimal(38,2)"
 
 # After normalisation: optional sign, digits, optionally a point and one or two digits.
-_AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+# `\z` anchors at the very end (`$` would also match before a final line break).
+_AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c: Column | str) -> Column:

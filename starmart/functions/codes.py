@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 # Separator between a code and its label: space, hyphen, space.
 CODE_LABEL_SEPARATOR = " - "
 
-ALL_DIGITS = r"^[0-9]+$"
+# Only the digits 0-9; `\z` anchors at the very end of the text.
+ALL_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

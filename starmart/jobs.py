@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import pad_code, parse_decimal_comma, period_label, split_code_label, whole_units
 from starmart.functions.calendar import PeriodLabels, month_name
+from starmart.functions.codes import ALL_DIGITS
 from starmart.operators.filters import drop_null_keys, filter_any_null
 from starmart.operators.lookup import lookup
 from starmart.plans import checks, reports, revenue, trade
@@ -695,8 +696,8 @@ def code_match_numeric_job(spark: SparkSession, source_dir: str) -> DataFrame:
     comparison needs no cast of the column.  Lines per (raw code, heading).
     """
     wh = open_warehouse(spark, source_dir)
-    lines = wh.raw.trade_imports.where(F.col("sh4").rlike("^[0-9]+$"))
-    headings = wh.dim_product.where(F.col("heading_code").rlike("^[0-9]+$")).select(
+    lines = wh.raw.trade_imports.where(F.col("sh4").rlike(ALL_DIGITS))
+    headings = wh.dim_product.where(F.col("heading_code").rlike(ALL_DIGITS)).select(
         "heading_code", pad_code("heading_code", 4).alias("padded"))
     per_code = lines.groupBy("sh4").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     matched = per_code.join(F.broadcast(headings) if wh.small("dim_product") else headings,
