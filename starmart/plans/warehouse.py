@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from starmart.operators.lookup import DEFAULT_BROADCAST_ROWS
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
-from starmart.sources.parquet import balanced_partitions, overwrite_table
+from starmart.sources.parquet import balanced_partitions, write_new_table
 from starmart.sources.tables import RawTables
 
 DIMENSIONS = ("dim_calendar", "dim_municipality", "dim_country", "dim_product", "dim_revenue_type",
@@ -39,7 +39,7 @@ LOOKUP_DIMENSIONS = ("dim_municipality", "dim_country", "dim_product")
 
 MANIFEST = "_manifest"
 COMPLETE = "_complete"
-MANIFEST_SCHEMA = "build string, table_name string, row_count bigint, stored_at string"
+MANIFEST_SCHEMA = "build string, table_name string, row_count bigint, stored_at string, path string"
 
 
 class DimensionKeyError(ValueError):
@@ -82,9 +82,11 @@ class Warehouse:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, feed_state: str | None = None,
              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Warehouse:
-        """Open a stored build (see `build_warehouse`)."""
-        loaders = {name: (lambda n=name: spark.read.parquet(f"{folder}/{n}")) for name in TABLES}
-        known = {r["table_name"]: r["row_count"] for r in _read_manifest(spark, folder).collect()}
+        """Open a stored build (see `build_warehouse`); tables are read where its manifest records them."""
+        records = _read_manifest(spark, folder).orderBy("stored_at").collect()
+        paths = {r["table_name"]: r["path"] for r in records if r["path"]}
+        known = {r["table_name"]: r["row_count"] for r in records}
+        loaders = {name: (lambda p=path: spark.read.parquet(p)) for name, path in paths.items()}
         return cls(spark, loaders, feed_state=feed_state, max_broadcast_rows=max_broadcast_rows, known_rows=known)
 
     # -- tables ---------------------------------------------------------
@@ -233,11 +235,17 @@ def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def _record(spark: SparkSession, folder: str, table_name: str, row_count: int) -> None:
-    row = spark.createDataFrame([(folder, table_name, int(row_count), _now())], MANIFEST_SCHEMA)
+def _record(spark: SparkSession, folder: str, table_name: str, row_count: int, path: str | None = None) -> None:
+    row = spark.createDataFrame([(folder, table_name, int(row_count), _now(), path)], MANIFEST_SCHEMA)
     row.coalesce(1).write.mode("append").json(f"{folder}/{MANIFEST}")
 
 
+def stored_table_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where each table of a stored build was written, as its manifest records it."""
+    records = _read_manifest(spark, folder).where(F.col("path").isNotNull()).orderBy("stored_at").collect()
+    return {r["table_name"]: r["path"] for r in records}
+
+
 def list_builds(spark: SparkSession, root: str) -> DataFrame:
     """Manifest rows of every build under `root` (empty when there is none)."""
     try:
@@ -274,7 +282,10 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
 
     With `resume`, an unfinished build under `root` is continued: tables it
     already stored are kept and the rest are written against them, so fact
-    keys always refer to dimensions of the same folder.  Dimensions are
+    keys always refer to dimensions of the same folder.  Every write goes to
+    a new attempt folder and the manifest records the one that completed,
+    so a table cut short by a stop is simply never referenced; nothing is
+    overwritten or deleted.  Dimensions are
     checked for repeated lookup keys before any fact is written; a repeated
     key fails the build with the offending keys named.  `on_table_stored`
     is called after each table is stored.  `balance_years` writes each year
@@ -297,12 +308,12 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
             return
         if partition_by and balance_years:
             df = balanced_partitions(df, partition_by[0])
-        path = f"{folder}/{name}"
+        path = f"{folder}/{name}/attempt-{uuid.uuid4().hex[:12]}"
         # Rows are counted as they are written, not by reading the table again.
         written = Observation(f"stored_{name}")
-        overwrite_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by)
+        write_new_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by)
         stored[name] = written.get["rows"]
-        _record(spark, folder, name, stored[name])
+        _record(spark, folder, name, stored[name], path)
         if on_table_stored is not None:
             on_table_stored(name)
 

@@ -20,6 +20,14 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None
     writer.parquet(path)
 
 
+def write_new_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
+    """Write a table to a new place; fails rather than touch anything already there."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions that `df` holds rows for; others stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -11,6 +11,7 @@ from starmart.plans.warehouse import (
     build_warehouse,
     latest_complete_build,
     stored_row_counts,
+    stored_table_paths,
 )
 from starmart.sources.tables import RawTables
 from tests import lake
@@ -33,7 +34,7 @@ def test_build_stores_nine_tables_and_marks_complete(spark, scratch):
     folder = build_warehouse(raw, f"{scratch}/wh")
     assert latest_complete_build(spark, f"{scratch}/wh") == folder
     assert _counts(spark, folder) == EXPECTED
-    stored = spark.read.parquet(f"{folder}/fact_import")
+    stored = Warehouse.load(spark, folder).fact_import
     assert "year" in stored.columns
     # Facts are partitioned by year: a year filter prunes partitions.
     plan = stored.where(F.col("year") == 2021)._jdf.queryExecution().executedPlan().toString()
@@ -86,7 +87,8 @@ def test_balanced_years_write_few_files(spark, scratch):
     raw = RawTables(spark, lake.write_lake(spark, f"{scratch}/raw"))
     folder = build_warehouse(raw, f"{scratch}/wh", balance_years=True)
     assert _counts(spark, folder) == EXPECTED
-    for year_dir in os.listdir(f"{folder}/fact_import"):
+    fact_path = stored_table_paths(spark, folder)["fact_import"].removeprefix("file:")
+    for year_dir in os.listdir(fact_path):
         if year_dir.startswith("year="):
-            files = [f for f in os.listdir(f"{folder}/fact_import/{year_dir}") if f.endswith(".parquet")]
+            files = [f for f in os.listdir(f"{fact_path}/{year_dir}") if f.endswith(".parquet")]
             assert len(files) == 1, year_dir
