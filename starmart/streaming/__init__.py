@@ -2,6 +2,7 @@
 
 from starmart.streaming.revenue_totals import (
     batch_revenue_totals,
+    read_revenue_totals,
     revenue_line_stream,
     start_revenue_totals,
 )
@@ -9,6 +10,7 @@ from starmart.streaming.trade_append import read_streamed_fact, start_trade_fact
 
 __all__ = [
     "batch_revenue_totals",
+    "read_revenue_totals",
     "read_streamed_fact",
     "revenue_line_stream",
     "start_revenue_totals",

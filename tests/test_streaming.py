@@ -11,6 +11,7 @@ from starmart.plans.warehouse import Warehouse
 from starmart.sources.tables import RawTables
 from starmart.streaming import (
     batch_revenue_totals,
+    read_revenue_totals,
     read_streamed_fact,
     revenue_line_stream,
     start_revenue_totals,
@@ -59,7 +60,7 @@ def test_revenue_totals_stream_equals_batch(spark, scratch):
     start_revenue_totals(wh, revenue_line_stream(spark, landing, 1), totals, cp).awaitTermination()
     _land(lines.where(~(F.col("mes_referencia") <= 2) | F.col("mes_referencia").isNull()), landing)
     start_revenue_totals(wh, revenue_line_stream(spark, landing, 1), totals, cp).awaitTermination()
-    got = _bag(spark.read.parquet(totals))
+    got = _bag(read_revenue_totals(spark, totals))
     assert got == _bag(batch_revenue_totals(wh, lines))
     jan_2020 = [r for r in got if (r[1], r[2]) == (2020, 1)]
     assert [(r[3], r[4]) for r in jan_2020] == [(jan_2020[0][3], 2)]
