@@ -27,13 +27,25 @@ def municipality_rows(wh: Warehouse, name: str, state: str) -> DataFrame:
                                      & (F.col("state_code") == F.lit(state)))
 
 
+# Most member keys turned into a literal filter; a larger slice is joined instead.
+MAX_LITERAL_KEYS = 1000
+
+
 def for_municipality(wh: Warehouse, fact: DataFrame, name: str, state: str) -> DataFrame:
     """Fact rows of one municipality.
 
-    The matching dimension rows are a slice of a dimension whose size was
-    checked, so they are broadcast and the fact is never shuffled.
+    On a stored warehouse the municipality's keys (a name is unique within a
+    state, so a handful at most) become a literal `IN` filter that reaches
+    the Parquet scan; facts are stored sorted by municipality key, so row
+    groups of other municipalities are skipped.  Otherwise the matching
+    dimension rows, a slice of a size-checked dimension, are broadcast into
+    a semi-join and the fact is never shuffled.
     """
     members = municipality_rows(wh, name, state).select("municipality_key")
+    if wh.stored:
+        keys = [r[0] for r in members.limit(MAX_LITERAL_KEYS + 1).collect()]
+        if len(keys) <= MAX_LITERAL_KEYS:
+            return fact.where(F.col("municipality_key").isin(keys))
     if wh.small("dim_municipality"):
         members = F.broadcast(members)
     return fact.join(members, "municipality_key", "left_semi")

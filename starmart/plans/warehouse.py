@@ -105,6 +105,11 @@ class Warehouse:
     fact_import = property(lambda self: self.table("fact_import"))
     fact_export = property(lambda self: self.table("fact_export"))
 
+    @property
+    def stored(self) -> bool:
+        """True for a warehouse loaded from a stored build."""
+        return self.raw is None
+
     def fact_trade(self, flow: str) -> DataFrame:
         return self.fact_import if flow == "import" else self.fact_export
 
@@ -308,6 +313,10 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
             return
         if partition_by and balance_years:
             df = balanced_partitions(df, partition_by[0])
+        if partition_by:
+            # Sorted by municipality within each file: row-group statistics then
+            # let a municipality filter skip most of a year (a local sort, no shuffle).
+            df = df.sortWithinPartitions(*partition_by, "municipality_key")
         path = f"{folder}/{name}/attempt-{uuid.uuid4().hex[:12]}"
         # Rows are counted as they are written, not by reading the table again.
         written = Observation(f"stored_{name}")

@@ -48,3 +48,21 @@ def test_surrogate_key_slice_is_pushed_to_a_stored_fact(spark, sample_dir):
     stored = Warehouse.load(spark, folder)
     plan = _plan(reports.slice_by_surrogate_key(stored, 1, 2))
     assert "PushedFilters: [IsNotNull(product_key), IsNotNull(municipality_key), EqualTo(product_key,1)" in plan
+
+
+def test_municipality_reports_push_key_filters_into_a_stored_fact(spark, sample_dir):
+    folder = build_warehouse(RawTables(spark, sample_dir), fresh_folder(spark, "plan_test"))
+    stored = Warehouse.load(spark, folder)
+    lazy = jobs.open_warehouse(spark, sample_dir)
+    name, state = jobs._place(lazy, None, None)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(reports.rollup_exports_by_section(stored, name, state))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "fob_value" in line][0]
+    # One key is pushed as an equality, several as an IN list.
+    assert "EqualTo(municipality_key," in scan or "In(municipality_key," in scan
+    assert [tuple(r) for r in reports.rollup_exports_by_section(stored, name, state).collect()] == \
+        [tuple(r) for r in reports.rollup_exports_by_section(lazy, name, state).collect()]
+
