@@ -41,6 +41,6 @@ def sql_files() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PRELUDE)
 
 
-def oracle_queries() -> dict[str, str]:
+def all_reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {name: reference_sql(name) for name in sql_files() + sorted(SQL_ALIASES)}

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from starmart import jobs
-from starmart.plans.oracles import reference_sql, sql_files
+from starmart.plans.reference_sql import reference_sql, sql_files
 from starmart.sources.tables import RAW_TABLE_NAMES
 
 # Jobs whose row order is part of the answer.
