@@ -1,4 +1,8 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the sample tables."""
+"""Every job that has reference SQL returns the same rows as DuckDB over the sample tables.
+
+Each comparison runs twice: over the smallest sample and over the odd copy of
+the tables, which holds NULLs, repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -36,17 +40,22 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables_dir(request, data_dir) -> str:
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(sample_dir):
+def duck(tables_dir):
     con = duckdb.connect()
     for t in RAW_TABLE_NAMES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sample_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", sql_files())
-def test_job_matches_reference_sql(spark, sample_dir, duck, name):
-    got = [tuple(_norm(v) for v in r) for r in _job(name)(spark, sample_dir).collect()]
+def test_job_matches_reference_sql(spark, tables_dir, duck, name):
+    got = [tuple(_norm(v) for v in r) for r in _job(name)(spark, tables_dir).collect()]
     expected = [tuple(_norm(v) for v in r) for r in duck.execute(reference_sql(name)).fetchall()]
     if name in ORDERED:
         assert got == expected
