@@ -14,6 +14,7 @@ off.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -42,6 +43,35 @@ COMPLETE = "_complete"
 MANIFEST_SCHEMA = "build string, table_name string, row_count bigint, stored_at string, path string"
 
 
+# Small facts derived from source files (the feed profile, bounded row
+# counts), remembered per Spark application and keyed by the files read.
+# Spark writes new file names whenever it writes a table, so rewritten input
+# gets a new key; call `forget_derived_facts` after replacing files in place
+# under their old names.
+_DERIVED: dict[tuple, object] = {}
+
+
+def _files_key(df: DataFrame) -> str:
+    """Digest of the files a DataFrame reads (from the listing Spark already holds)."""
+    digest = hashlib.sha256()
+    for path in sorted(df.inputFiles()):
+        digest.update(path.encode())
+        digest.update(b"\0")
+    return digest.hexdigest()
+
+
+def _remembered(spark: SparkSession, what: tuple, sources: list[DataFrame], compute: Callable[[], object]):
+    key = (spark.conf.get("spark.app.id", ""), what, tuple(_files_key(df) for df in sources))
+    if key not in _DERIVED:
+        _DERIVED[key] = compute()
+    return _DERIVED[key]
+
+
+def forget_derived_facts() -> None:
+    """Drop remembered feed profiles and row bounds, e.g. after files were replaced in place."""
+    _DERIVED.clear()
+
+
 class DimensionKeyError(ValueError):
     """A dimension holds a natural key more than once; lookups would multiply facts."""
 
@@ -129,10 +159,17 @@ class Warehouse:
                 todo.remove(n)
         if todo:
             limit = self.max_broadcast_rows + 1
-            parts = [self._size_bound_source(n).limit(limit).agg(F.count(F.lit(1)).alias("n"))
-                     .select(F.lit(n).alias("t"), "n") for n in todo]
-            for row in reduce(DataFrame.unionByName, parts).collect():
-                self._small[row["t"]] = row["n"] <= self.max_broadcast_rows
+            sources = {n: self._size_bound_source(n) for n in todo}
+
+            def bounded_counts() -> dict[str, int]:
+                parts = [sources[n].limit(limit).agg(F.count(F.lit(1)).alias("n"))
+                         .select(F.lit(n).alias("t"), "n") for n in todo]
+                return {row["t"]: row["n"] for row in reduce(DataFrame.unionByName, parts).collect()}
+
+            counts = _remembered(self.spark, ("bounded_counts", tuple(todo), limit),
+                                 [sources[n] for n in todo], bounded_counts)
+            for n in todo:
+                self._small[n] = counts[n] <= self.max_broadcast_rows
         return all(self._small[n] for n in names)
 
     def _size_bound_source(self, name: str) -> DataFrame:
@@ -161,7 +198,8 @@ class Warehouse:
     def feed_profile(self) -> dict:
         """Feed state and its busiest municipality, from one aggregate over the revenue lines."""
         raw = self._need_raw()
-        return feed_profile(raw.revenue_lines, raw.municipalities, self._feed_state)
+        return _remembered(self.spark, ("feed_profile", self._feed_state), [raw.revenue_lines, raw.municipalities],
+                           lambda: feed_profile(raw.revenue_lines, raw.municipalities, self._feed_state))
 
     # -- resolved raw lines (lazy builds only) ----------------------------
     def _need_raw(self) -> RawTables:

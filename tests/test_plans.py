@@ -66,3 +66,20 @@ def test_municipality_reports_push_key_filters_into_a_stored_fact(spark, sample_
     assert [tuple(r) for r in reports.rollup_exports_by_section(stored, name, state).collect()] == \
         [tuple(r) for r in reports.rollup_exports_by_section(lazy, name, state).collect()]
 
+
+
+def test_derived_defaults_follow_rewritten_tables(spark, scratch):
+    from tests.lake import REVENUE, SCHEMAS, write_lake
+
+    folder = write_lake(spark, f"{scratch}/lake")
+    first = Warehouse.from_raw(RawTables(spark, folder)).feed_profile
+    assert first["municipality_name"] == "VILA NOVA"
+    assert Warehouse.from_raw(RawTables(spark, folder)).feed_profile == first
+
+    # Rewrite the revenue lines so that another municipality of the same state has the most lines.
+    moved = [(2021, 3, "São Carlos", *row[3:]) for row in REVENUE] * 2
+    (spark.createDataFrame(REVENUE + moved, SCHEMAS["revenue_lines"]).coalesce(1)
+     .write.mode("overwrite").parquet(f"{folder}/revenue_lines.parquet"))
+    again = Warehouse.from_raw(RawTables(spark, folder)).feed_profile
+    assert again["feed_state"] == first["feed_state"]
+    assert again["municipality_name"] == "SAO CARLOS"
