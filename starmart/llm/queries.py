@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from starmart.llm.byte_pairs import decode_texts, encode_texts
 from starmart.llm.decontamination import benchmark_leaks
+from starmart.llm.language import identify_languages, train_languages
+from starmart.llm.learning import held_out
+from starmart.llm.main_text import extract_main_text
 from starmart.llm.near_documents import near_documents
 from starmart.llm.near_vectors import near_vectors
+from starmart.llm.repeated_lines import drop_repeated_lines
 from starmart.llm.secrets import BASE_RULES, find_secrets
+from starmart.llm.toxicity import score_toxicity, train_toxicity
 from starmart.llm.url_rules import judge_urls, rule_table
 from starmart.sources.tables import table_path
 
@@ -65,3 +70,26 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = [rule.kind for rule in BASE_RULES]
     return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
                         F.sha2(told(of(*kinds)), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its number of characters."""
+    return extract_main_text(_read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that repeat another document's or its own."""
+    return drop_repeated_lines(_read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language as predicted from its text."""
+    docs = _read(spark, folder, "documents")
+    found = identify_languages(docs.select("doc_id", "text"), train_languages(docs))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learnt from the labelled ones."""
+    docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
+    return score_toxicity(docs, train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")))
