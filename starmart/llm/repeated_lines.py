@@ -22,7 +22,8 @@ BANDS, BAND_ROWS = 6, 2
 LEAST_WORDS = 5
 #: Hashes are sorted out by at most so many remainders, which bounds what is broadcast.
 REMAINDERS = 1 << 20
-WORD_RUNS = rf"(?s)(?:(?<!\S)(?=\S)|(?=[\x{{2E80}}-\x{{10FFFF}}]))(?=(.{{1,{SIGNATURE_CHARS}}}))"
+#: A run is captured where a word begins; then the word is passed over, or one character from U+2E80 on.
+WORD_RUNS = rf"(?s)(?=(\S.{{0,{SIGNATURE_CHARS - 1}}}))[\x21-\x{{2E7F}}]*+.?"
 ALL_RUNS = rf"(?s)(?=(.{{{EXACT_CHARS}}}))"
 
 
@@ -47,8 +48,10 @@ def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def line_signatures(docs: DataFrame) -> DataFrame:
     """Each distinct line with enough words: (h1, h2, first_id, repeated, bands)."""
-    runs = _lines(docs).select("id", "place", "h1", "h2", F.regexp_extract_all("line", F.lit(WORD_RUNS), F.lit(1)).alias("runs"))
-    runs = runs.where(F.size("runs") >= LEAST_WORDS).select("id", "place", "h1", "h2", F.explode("runs").alias("run"))
+    # The array is bound to a name, else the expression is worked out again for each mention.
+    runs = F.transform(F.array(F.regexp_extract_all("line", F.lit(WORD_RUNS), F.lit(1))),
+                       lambda found: F.when(F.size(found) >= LEAST_WORDS, found))[0]
+    runs = _lines(docs).select("id", "place", "h1", "h2", F.explode_outer(runs).alias("run")).where("run is not null")
     # Exclusive or with a constant puts equally spread hashes in another order.
     orders = [(0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63) for k in range(BANDS * BAND_ROWS)]
     least = runs.withColumn("run", F.xxhash64("run")).groupBy("h1", "h2").agg(
@@ -60,31 +63,51 @@ def line_signatures(docs: DataFrame) -> DataFrame:
 
 
 def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between distinct lines, by h1, whose sets of runs of characters are similar."""
+    """Groups (node, component) of distinct lines, by h1, chained by similar sets of runs of characters.
+
+    Each line is first compared with the one that shares most of its bands.
+    Of the other pairs only those are compared that this leaves in two groups.
+    """
     banded = signatures.select("h1", F.explode("bands").alias("band"))
     hubs = saved(banded.groupBy("band").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high"), "line_bands")
     pairs = banded.join(hubs, "band").select(F.col("h1").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    pairs = saved(pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                  "line_pairs")
+    pairs = saved(pairs.where("a <> b").groupBy("a", "b").agg(F.count("*").alias("bands")), "line_pairs")
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct().join(
         signatures.select("h1", "first_id"), "h1"), "lines_to_compare")
     texts = _among(_lines(docs).select("h1", F.col("id").alias("first_id"), "line"), wanted).join(
         wanted, ["h1", "first_id"]).dropDuplicates(["h1"]).select("h1", "line")
     texts = saved(texts, "compared_lines")
-
+    first = pairs.groupBy("a").agg(F.max(F.struct("bands", "b")).alias("most")).select("a", F.col("most.b").alias("b"))
+    links = saved(_similar(first, texts, similarity), "line_links")
+    groups = saved(components(links), "line_groups")
+    left = pairs.select("a", "b")
+    for end in ("a", "b"):
+        left = left.join(groups.toDF(end, f"group_{end}"), end, "left")
+    left = left.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    return components(links.union(saved(_similar(left, texts, similarity), "line_links")))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of `pairs` (a, b) whose lines have at least the given Jaccard similarity of runs of characters."""
     def runs(line: str) -> Column:
         return F.array_distinct(F.regexp_extract_all(line, F.lit(ALL_RUNS), F.lit(1)))
 
+    def close(sizes: Column) -> Column:
+        return (sizes.shared > 0) & (sizes.shared >= similarity * (sizes.sum - sizes.shared))
+
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    sets = both.select("a", "b", runs("line_a").alias("x"), runs("line_b").alias("y"))
-    sized = sets.select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sum"))
-    return sized.where(F.col("shared") >= similarity * (F.col("sum") - F.col("shared"))).where("shared > 0").select("a", "b")
+    # Sets and sizes are bound to names, else they are worked out again for each mention.
+    sets = F.array(F.struct(runs("line_a").alias("x"), runs("line_b").alias("y")))
+    sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s.x, s.y)).alias("shared"),
+                                                 (F.size(s.x) + F.size(s.y)).alias("sum")))
+    return both.where(F.exists(sizes, close)).select("a", "b")
 
 
 def repeated_places(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Positions of the lines of `docs` (doc_id, text) that repeat a kept one: (id, text_hash, places)."""
     signatures = saved(line_signatures(docs), "line_signatures")
-    groups = saved(components(near_lines(docs, signatures, similarity)), "line_groups")
+    groups = saved(near_lines(docs, signatures, similarity), "line_groups")
     told = signatures.select("h1", "h2", "first_id", "repeated").join(groups.withColumnRenamed("node", "h1"), "h1", "left")
     told = told.where("repeated or component is not null").select("h1", "h2", "first_id",
                                                                   F.coalesce("component", "h1").alias("line_group"))
