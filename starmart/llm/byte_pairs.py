@@ -22,7 +22,7 @@ SPACE = r"\t-\r\x20\x85\xa0  -     　"
 WORDS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words encoded together, and words remembered before the memory starts anew.
-ROUND_WORDS, REMEMBERED = 1_000_000, 1_000_000
+ROUND_WORDS, REMEMBERED = 250_000, 300_000
 NO_RANK = np.iinfo(np.int64).max
 
 

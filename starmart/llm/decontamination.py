@@ -112,7 +112,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
                 hashes = shingle_hashes(words, LEAST_WORDS) if len(words := tokens(text)) >= LEAST_WORDS else words[:0]
                 found.append(np.unique(hashes[maybe_seeds(hashes, packed)]).view(np.int64))
             some = np.array([len(x) > 0 for x in found], bool)
-            yield batch[some].assign(seeds=[x for x in found if len(x)])
+            if some.any():
+                yield batch[some].assign(seeds=[x for x in found if len(x)])
 
     flagged = docs.select("doc_id", "text").where("text <> ''").mapInPandas(
         seeded, "doc_id long, text string, seeds array<long>")
@@ -131,7 +132,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
                 share = sum(x[2] for x in found) / len(item)
                 if share >= coverage:
                     rows.append((key, item_key, len(found), share))
-            yield pd.DataFrame(rows, columns=["text_key", "item_key", "n_tiles", "coverage"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["text_key", "item_key", "n_tiles", "coverage"])
 
     leaks = saved(texts.join(pairs, "text_key").join(passages, "item_key").select(
         "text_key", "item_key", "text", "passage").mapInPandas(

@@ -91,17 +91,14 @@ def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> Dat
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of `pairs` (a, b) whose lines have at least the given Jaccard similarity of runs of characters."""
     def runs(line: str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(line, F.lit(ALL_RUNS), F.lit(1)))
-
-    def close(sizes: Column) -> Column:
-        return (sizes.shared > 0) & (sizes.shared >= similarity * (sizes.sum - sizes.shared))
+        return F.regexp_extract_all(line, F.lit(ALL_RUNS), F.lit(1))
 
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     # Sets and sizes are bound to names, else they are worked out again for each mention.
     sets = F.array(F.struct(runs("line_a").alias("x"), runs("line_b").alias("y")))
     sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s.x, s.y)).alias("shared"),
-                                                 (F.size(s.x) + F.size(s.y)).alias("sum")))
-    return both.where(F.exists(sizes, close)).select("a", "b")
+                                                 F.size(F.array_union(s.x, s.y)).alias("either")))
+    return both.where(F.exists(sizes, lambda s: (s.shared > 0) & (s.shared >= similarity * s.either))).select("a", "b")
 
 
 def repeated_places(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
