@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.learning import Adam, held_out, learning_sample
+from starmart.llm.learning import Adam, learning_sample
 
 #: Bytes per window; successive windows share the bytes of the widest filter but one, so that no run of bytes is cut.
 WINDOW = 256
