@@ -29,11 +29,12 @@ from starmart.plans.warehouse import (
     Warehouse,
     build_warehouse,
     busiest_feed_municipality,
+    feed_profile,
     stored_row_counts,
 )
 from starmart.sources import csv as csv_io
 from starmart.sources.lake import land_trade_lines, read_lake, with_flow
-from starmart.sources.parquet import overwrite_table, read_table, replace_partitions, save_result
+from starmart.sources.parquet import overwrite_table, read_table, save_result
 from starmart.sources.tables import RAW_TABLE_NAMES, REVENUE_COLUMNS, TRADE_COLUMNS, TRADE_FLOWS, RawTables
 from starmart.workspace import fresh_folder
 
@@ -45,8 +46,11 @@ def open_warehouse(spark: SparkSession, source_dir: str, feed_state: str | None
 
 def _place(wh: Warehouse, municipality: str | None, state: str | None) -> tuple[str, str]:
     if municipality is None or state is None:
+        if state is not None and wh.raw is not None:
+            profile = feed_profile(wh.raw.revenue_lines, wh.raw.municipalities, state)
+            return profile["municipality_name"], state
         name, st = busiest_feed_municipality(wh)
-        return municipality or name, state or st
+        return municipality or name, st
     return municipality, state
 
 
@@ -66,7 +70,7 @@ def _write_counted(df: DataFrame, path: str, partition_by: list[str] | None = No
 def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
     path = f"{fresh_folder(spark, job)}/{job}"
     overwrite_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _expect(what: str, got: int, expected: int) -> None:
@@ -83,7 +87,7 @@ def _stored_trade_fact(spark: SparkSession, source_dir: str, flow: str) -> DataF
 
 
 def _unique_or_fail(df: DataFrame, columns: Sequence[str], what: str) -> None:
-    dup = df.groupBy(*columns).count().where(F.col("count") > 1).limit(20).collect()
+    dup = df.groupBy(*columns).count().where(F.col("count") > 1).collect()
     if dup:
         raise _key_error(what, columns, dup)
 
@@ -154,7 +158,7 @@ def fact_revenue(spark: SparkSession, source_dir: str, feed_state: str | None =
     counts = seen.get
     _expect("fact_revenue stored", stored, counts["kept"])
     _expect("fact_revenue kept + dropped", counts["kept"] + counts["dropped"], wh.raw.revenue_lines.count())
-    return spark.read.parquet(path).select(*fact_plans.FACT_REVENUE_COLUMNS)
+    return spark.read.schema(fact_plans.FACT_REVENUE_SCHEMA).parquet(path).select(*fact_plans.FACT_REVENUE_COLUMNS)
 
 
 def fact_import(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -478,7 +482,7 @@ def trade_lines_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantined = _write_counted(checked.where(failing), f"{folder}/quarantine", ["flow"])
     _expect("valid + quarantined trade lines", valid + quarantined,
             raw.trade_imports.count() + raw.trade_exports.count())
-    return spark.read.parquet(f"{folder}/quarantine").select("flow", *TRADE_COLUMNS, "reasons")
+    return spark.read.schema(checked.schema).parquet(f"{folder}/quarantine").select("flow", *TRADE_COLUMNS, "reasons")
 
 
 def lake_land_partitioned(spark: SparkSession, source_dir: str, lake: str | None = None) -> DataFrame:
@@ -493,15 +497,13 @@ def lake_land_partitioned(spark: SparkSession, source_dir: str, lake: str | None
 def reload_trade_year(spark: SparkSession, fact_path: str, wh: Warehouse, lines: DataFrame, year: int) -> None:
     """Replace partition `year` of a stored trade fact with the fact rows of `lines` of that year.
 
-    Only the rows whose resolved calendar year is `year` are written, with
-    dynamic partition overwrite: other years and the NULL-year partition
+    Only the rows whose resolved calendar year is `year` are written: other years and the NULL-year partition
     stay untouched, and repeating the reload gives the same table.
     """
     lines_of_year = lines.where(F.col("co_ano") == F.lit(year))
-    small = wh.small("dim_product", "dim_country", "dim_municipality")
-    rows = fact_plans.build_trade_fact(lines_of_year, wh.dim_product, wh.dim_country, wh.dim_municipality,
-                                       broadcast=small)
-    replace_partitions(rows.where(F.col("year") == F.lit(year)), fact_path, ["year"])
+    rows = fact_plans.build_trade_fact(lines_of_year, wh.dim_product, wh.dim_country, wh.dim_municipality)
+    # The year's own folder is overwritten, so a reload without lines clears it.
+    overwrite_table(rows.where(F.col("year") == F.lit(year)).drop("year"), f"{fact_path.rstrip('/')}/year={year}")
 
 
 # -- exports, SQL and the report suite ------------------------------------------------------
@@ -528,28 +530,29 @@ def register_views(wh: Warehouse) -> list[str]:
     return names
 
 
-# An ad-hoc question over the views: yearly revenue and trade of one municipality.
-MUNICIPALITY_YEAR_SQL = """
-SELECT d.year,
-       CAST(SUM(r.amount) AS DECIMAL(20,2)) AS revenue,
-       COUNT(*) AS lines
-FROM fact_revenue r
-JOIN dim_municipality m ON r.municipality_key = m.municipality_key
-JOIN dim_calendar d ON r.calendar_key = d.calendar_key
-WHERE m.municipality_name = :name AND m.state_code = :state
-GROUP BY d.year
-ORDER BY d.year
+# An ad-hoc question over the views: what each region exports most, by chapter.
+REGION_CHAPTERS_SQL = """
+WITH totals AS (
+    SELECT region_name, chapter_code, SUM(fob_value) AS exported
+    FROM fact_export
+    JOIN dim_product USING (product_key)
+    JOIN dim_municipality USING (municipality_key)
+    WHERE year BETWEEN :first_year AND :last_year
+    GROUP BY ALL
+)
+SELECT region_name, chapter_code, exported,
+       CAST(100 * exported / SUM(exported) OVER (PARTITION BY region_name) AS DECIMAL(5,2)) AS percent
+FROM totals
 """
 
 
-def sql_over_views(spark: SparkSession, source_dir: str, sql: str = MUNICIPALITY_YEAR_SQL,
+def sql_over_views(spark: SparkSession, source_dir: str, sql: str = REGION_CHAPTERS_SQL,
                    args: dict | None = None) -> DataFrame:
     """Register the warehouse as views and answer parameterised SQL over them."""
     wh = open_warehouse(spark, source_dir)
     register_views(wh)
     if args is None:
-        name, state = _place(wh, None, None)
-        args = {"name": name, "state": state}
+        args = {"first_year": 2019, "last_year": 2021}
     return spark.sql(sql, args=args)
 
 
@@ -686,7 +689,7 @@ def filter_dice_job(spark: SparkSession, source_dir: str, municipality: str | No
     rows = reports.for_municipality(wh, wh.fact_import.where(F.col("year").isin(list(years))),
                                     *_place(wh, municipality, state))
     products = wh.dim_product.where(F.col("section_code").isin(list(sections))).select("product_key")
-    return rows.join(F.broadcast(products) if wh.small("dim_product") else products, "product_key", "left_semi")
+    return rows.join(products, "product_key", "left_semi")
 
 
 def code_match_numeric_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -700,7 +703,7 @@ def code_match_numeric_job(spark: SparkSession, source_dir: str) -> DataFrame:
     headings = wh.dim_product.where(F.col("heading_code").rlike(ALL_DIGITS)).select(
         "heading_code", pad_code("heading_code", 4).alias("padded"))
     per_code = lines.groupBy("sh4").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-    matched = per_code.join(F.broadcast(headings) if wh.small("dim_product") else headings,
+    matched = per_code.join(headings,
                             pad_code("sh4", 4) == F.col("padded"))
     return matched.select(F.col("sh4").alias("raw_value"), "heading_code", "lines")
 
@@ -728,11 +731,9 @@ def join_star_job(spark: SparkSession, source_dir: str, municipality: str | None
     rows = reports.for_municipality(wh, drop_null_keys(wh.fact_import, ["product_key", "country_key",
                                                                         "calendar_key"]),
                                     *_place(wh, municipality, state))
-    small = wh.small("dim_product", "dim_country", "dim_municipality")
 
     def dim(name: str, *columns: str) -> DataFrame:
-        d = wh.table(name).select(*columns)
-        return F.broadcast(d) if small else d
+        return wh.table(name).select(*columns)
 
     return (rows.join(dim("dim_product", "product_key", "heading_code", "section_code"), "product_key")
             .join(dim("dim_country", "country_key", "country_code", "country_name"), "country_key")

@@ -17,10 +17,7 @@ from starmart.operators.filters import (
     slice_where,
 )
 from starmart.operators.lookup import (
-    DEFAULT_BROADCAST_ROWS,
-    checked_broadcast,
     lookup,
-    row_count_at_most,
 )
 from starmart.operators.quality import (
     conflicting_values,
@@ -31,10 +28,8 @@ from starmart.operators.quality import (
 )
 
 __all__ = [
-    "DEFAULT_BROADCAST_ROWS",
     "all_present",
     "any_null",
-    "checked_broadcast",
     "conflicting_values",
     "count_any_null",
     "count_rows",
@@ -48,7 +43,6 @@ __all__ = [
     "null_counts",
     "pivot_sum",
     "rollup_levels",
-    "row_count_at_most",
     "slice_where",
     "top_k",
     "top_k_per_group",

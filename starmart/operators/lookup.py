@@ -1,12 +1,8 @@
 """Key lookup: swap natural keys on fact lines for dimension surrogate keys.
 
 A lookup is a left join, so a line whose code finds no dimension row keeps
-its row with a NULL key instead of vanishing.  Dimensions are small and
-bounded by their code lists, so they are broadcast -- but only after their
-row count was checked against a limit; a dimension above it is joined with
-an ordinary shuffle join and left to adaptive execution.  Broadcasting keeps
-a skewed fact (one municipality holding a third of the lines) from piling up
-in one shuffle partition.
+its row with a NULL key instead of vanishing.  Whether the dimension is
+broadcast is Spark's choice, by its size in bytes.
 """
 
 from __future__ import annotations
@@ -17,41 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that lookups broadcast.  Dimension rows are a
-# few hundred bytes, so this keeps a broadcast well under a hundred MB.
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows.
-
-    Counts at most `max_rows + 1` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      known_rows: int | None = None) -> DataFrame:
-    """Mark `dim` for broadcast when its size is proven to be within bounds.
-
-    `known_rows` skips the count when the caller already knows it (for
-    instance from writing the table).
-    """
-    small = known_rows <= max_rows if known_rows is not None else row_count_at_most(dim, max_rows)
-    return F.broadcast(dim) if small else dim
-
-
 def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[tuple[Column, str]], take: Sequence[str],
-           null_safe: bool = True, broadcast: bool = False, how: str = "left") -> DataFrame:
+           null_safe: bool = True, how: str = "left") -> DataFrame:
     """Join `fact` to `dim` (left by default), adding the dimension columns `take`.
 
     `on` pairs a fact-side expression with a dimension column; the
     dimension must be unique on those columns, otherwise lines multiply.
     With `null_safe`, NULL matches NULL (composite natural keys may hold
-    NULL parts).  Pass `broadcast=True` only for a dimension whose size was
-    checked (see `checked_broadcast` / `row_count_at_most`); otherwise the
-    planner and adaptive execution pick the join.
+    NULL parts).
     """
     probe_names = [f"__probe_{i}" for i in range(len(on))]
     build_names = [f"__build_{i}" for i in range(len(on))]
@@ -59,8 +28,6 @@ def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[tuple[Column, str]], ta
     for name, (expr, _) in zip(probe_names, on):
         probed = probed.withColumn(name, expr)
     side = dim.select(*[F.col(dc).alias(bn) for bn, (_, dc) in zip(build_names, on)], *take)
-    if broadcast:
-        side = F.broadcast(side)
     conds = [
         (F.col(p).eqNullSafe(F.col(b)) if null_safe else F.col(p) == F.col(b))
         for p, b in zip(probe_names, build_names)

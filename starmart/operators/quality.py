@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import null_mask
 from starmart.operators.filters import any_null
-from starmart.operators.lookup import DEFAULT_BROADCAST_ROWS, row_count_at_most
 
 
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -31,26 +30,22 @@ def null_counts(df: DataFrame, columns: Sequence[str], prefix: str = "null_") ->
     return [F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"{prefix}{c}") for c in columns]
 
 
-def duplicate_groups(df: DataFrame, columns: Sequence[str] | None = None, copies: str = "copies",
-                     max_candidates: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def duplicate_groups(df: DataFrame, columns: Sequence[str] | None = None, copies: str = "copies") -> DataFrame:
     """Groups of rows identical in every column (NULL equal to NULL), with size.
 
     Grouping by every column would shuffle every row in full, and mostly
     unique rows do not shrink in a map-side combine.  So rows are first
     reduced to a 96-bit hash (a 64-bit and a 32-bit hash over the columns
     and their NULL mask) and only the hashes are shuffled to find the ones
-    that repeat.  When those are few enough to broadcast, only the rows
-    carrying them take part in the exact grouping by all columns, which
-    also separates rows whose hashes merely collide; otherwise every row
-    does.  Either way the result is exact.
+    that repeat.  Only the rows carrying them take part in the exact grouping
+    by all columns, which also separates rows whose hashes merely collide.
     """
     cols = list(columns) if columns is not None else df.columns
     mask = null_mask(cols)
     keyed = df.select(*cols, F.xxhash64(mask, *cols).alias("__h1"), F.hash(mask, *cols).alias("__h2"))
     repeated = (keyed.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__n"))
                 .where(F.col("__n") >= 2).select("__h1", "__h2"))
-    if row_count_at_most(repeated, max_candidates):
-        keyed = keyed.join(F.broadcast(repeated), ["__h1", "__h2"], "left_semi")
+    keyed = keyed.join(repeated, ["__h1", "__h2"], "left_semi")
     return (keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
             .where(F.col(copies) >= 2))
 

@@ -37,6 +37,8 @@ FACT_TRADE_COLUMNS = ("product_key", "country_key", "calendar_key", "municipalit
 FACT_TRADE_SCHEMA = ("product_key bigint, country_key bigint, calendar_key bigint, municipality_key bigint, "
                      "net_kg bigint, fob_value bigint, year int")
 FACT_REVENUE_COLUMNS = ("municipality_key", "calendar_key", "funding_source_key", "revenue_type_key", "amount", "year")
+FACT_REVENUE_SCHEMA = ("municipality_key bigint, calendar_key bigint, funding_source_key bigint, revenue_type_key bigint, "
+                       "amount decimal(20,2), year int")
 FACT_REVENUE_KEYS = ("municipality_key", "calendar_key", "funding_source_key", "revenue_type_key")
 
 # Names of the keys a revenue line can fail to resolve, in sorted order.
@@ -49,7 +51,7 @@ REVENUE_KEY_REASONS = (
 
 
 def resolve_trade_lines(lines: DataFrame, dim_product: DataFrame, dim_country: DataFrame,
-                        dim_municipality: DataFrame, broadcast: bool = False) -> DataFrame:
+                        dim_municipality: DataFrame) -> DataFrame:
     """Raw trade lines with their four keys added (NULL where unresolved).
 
     All-digit codes shorter than their width are zero-padded before
@@ -59,11 +61,11 @@ def resolve_trade_lines(lines: DataFrame, dim_product: DataFrame, dim_country: D
     pais, w_country = TRADE_CODES["country"]
     mun, w_mun = TRADE_CODES["municipality"]
     out = lookup(lines, dim_product, [(pad_code(sh4, w_product), "heading_code")], ["product_key"],
-                 null_safe=False, broadcast=broadcast)
+                 null_safe=False)
     out = lookup(out, dim_country, [(pad_code(pais, w_country), "country_code")], ["country_key"],
-                 null_safe=False, broadcast=broadcast)
+                 null_safe=False)
     out = lookup(out, dim_municipality, [(pad_code(mun, w_mun), "municipality_code")], ["municipality_key"],
-                 null_safe=False, broadcast=broadcast)
+                 null_safe=False)
     return out.withColumn("calendar_key", calendar_key("co_ano", "co_mes"))
 
 
@@ -78,12 +80,12 @@ def trade_fact_rows(resolved: DataFrame) -> DataFrame:
 
 
 def build_trade_fact(lines: DataFrame, dim_product: DataFrame, dim_country: DataFrame,
-                     dim_municipality: DataFrame, broadcast: bool = False) -> DataFrame:
+                     dim_municipality: DataFrame) -> DataFrame:
     """One fact row per trade line, repeated lines kept, none dropped."""
-    return trade_fact_rows(resolve_trade_lines(lines, dim_product, dim_country, dim_municipality, broadcast))
+    return trade_fact_rows(resolve_trade_lines(lines, dim_product, dim_country, dim_municipality))
 
 
-def resolve_revenue_lines(lines: DataFrame, municipality_lookup: DataFrame, broadcast: bool = False) -> DataFrame:
+def resolve_revenue_lines(lines: DataFrame, municipality_lookup: DataFrame) -> DataFrame:
     """Raw revenue lines with keys, parsed amount, year and a `resolved` flag.
 
     `municipality_lookup` maps the feed state's display names to keys (see
@@ -91,7 +93,7 @@ def resolve_revenue_lines(lines: DataFrame, municipality_lookup: DataFrame, broa
     spaces and Unicode form count.
     """
     out = lookup(lines, municipality_lookup, [(F.col("ds_municipio"), "municipality_display_name")],
-                 ["municipality_key"], null_safe=False, broadcast=broadcast)
+                 ["municipality_key"], null_safe=False)
     out = out.select(
         *lines.columns,
         "municipality_key",
@@ -117,5 +119,5 @@ def revenue_reject_rows(resolved: DataFrame) -> DataFrame:
     return resolved.where(~F.col("resolved")).select(*REVENUE_COLUMNS, reasons.alias("reasons"))
 
 
-def build_revenue_fact(lines: DataFrame, municipality_lookup: DataFrame, broadcast: bool = False) -> DataFrame:
-    return revenue_fact_rows(resolve_revenue_lines(lines, municipality_lookup, broadcast))
+def build_revenue_fact(lines: DataFrame, municipality_lookup: DataFrame) -> DataFrame:
+    return revenue_fact_rows(resolve_revenue_lines(lines, municipality_lookup))

@@ -2,7 +2,7 @@
 
 Every report takes a `Warehouse` and plain parameters.  A municipality is
 given by name and state; its rows are selected by joining the fact to the
-matching dimension rows (a handful, broadcast), so the fact is scanned once
+matching dimension rows (a handful), so the fact is scanned once
 with only the columns the report needs.
 """
 
@@ -27,33 +27,18 @@ def municipality_rows(wh: Warehouse, name: str, state: str) -> DataFrame:
                                      & (F.col("state_code") == F.lit(state)))
 
 
-# Most member keys turned into a literal filter; a larger slice is joined instead.
-MAX_LITERAL_KEYS = 1000
-
-
 def for_municipality(wh: Warehouse, fact: DataFrame, name: str, state: str) -> DataFrame:
-    """Fact rows of one municipality.
-
-    On a stored warehouse the municipality's keys (a name is unique within a
-    state, so a handful at most) become a literal `IN` filter that reaches
-    the Parquet scan; facts are stored sorted by municipality key, so row
-    groups of other municipalities are skipped.  Otherwise the matching
-    dimension rows, a slice of a size-checked dimension, are broadcast into
-    a semi-join and the fact is never shuffled.
+    """Fact rows of one municipality: those that match its dimension rows.
+
+    To push the filter into the scan of a stored fact instead, filter by the
+    municipality's key, as `slice_by_surrogate_key` does.
     """
     members = municipality_rows(wh, name, state).select("municipality_key")
-    if wh.stored:
-        keys = [r[0] for r in members.limit(MAX_LITERAL_KEYS + 1).collect()]
-        if len(keys) <= MAX_LITERAL_KEYS:
-            return fact.where(F.col("municipality_key").isin(keys))
-    if wh.small("dim_municipality"):
-        members = F.broadcast(members)
     return fact.join(members, "municipality_key", "left_semi")
 
 
 def _products(wh: Warehouse, *columns: str) -> DataFrame:
-    dim = wh.dim_product.select("product_key", *columns)
-    return F.broadcast(dim) if wh.small("dim_product") else dim
+    return wh.dim_product.select("product_key", *columns)
 
 
 def rollup_revenue_by_year(wh: Warehouse, name: str, state: str) -> DataFrame:
@@ -110,7 +95,8 @@ def _revenue_types(wh: Warehouse, *columns: str) -> DataFrame:
 def revenue_by_origin(wh: Warehouse, name: str, state: str, year: int = 2021) -> DataFrame:
     """Revenue of one municipality in one year per origin (third type level), to two places."""
     rows = for_municipality(wh, wh.fact_revenue.where(F.col("year") == F.lit(year)), name, state)
-    return (rows.join(_revenue_types(wh, "origin_code", "origin_label"), "revenue_type_key")
+    per_type = rows.groupBy("revenue_type_key").agg(F.sum("amount").alias("amount"))
+    return (per_type.join(_revenue_types(wh, "origin_code", "origin_label"), "revenue_type_key")
             .groupBy("origin_code", "origin_label").agg(money(F.sum("amount")).alias("amount")))
 
 
@@ -156,8 +142,9 @@ MONTH_COLUMNS = tuple(f"m{m:02d}" for m in range(1, 13))
 def pivot_wide(wh: Warehouse, name: str, state: str, year: int = 2021) -> DataFrame:
     """Revenue of one municipality in one year per origin, one column per month."""
     rows = for_municipality(wh, wh.fact_revenue.where(F.col("year") == F.lit(year)), name, state)
-    rows = (rows.join(_revenue_types(wh, "origin_code", "origin_label"), "revenue_type_key")
-            .withColumn("month", calendar_month("calendar_key")))
+    per_type = (rows.groupBy("revenue_type_key", calendar_month("calendar_key").alias("month"))
+                .agg(F.sum("amount").alias("amount")))
+    rows = per_type.join(_revenue_types(wh, "origin_code", "origin_label"), "revenue_type_key")
     return pivot_sum(rows, ["origin_code", "origin_label"], "month", list(range(1, 13)), "amount",
                      MONTH_COLUMNS, cast="decimal(20,2)")
 

@@ -20,7 +20,7 @@ from starmart.sources.tables import REVENUE_COLUMNS
 
 def _municipalities(wh: Warehouse, *columns: str) -> DataFrame:
     dim = wh.dim_municipality.select("municipality_key", *columns)
-    return F.broadcast(dim) if wh.small("dim_municipality") else dim
+    return dim
 
 
 def revenue_by_municipality_year(wh: Warehouse) -> DataFrame:
@@ -54,7 +54,9 @@ TYPE_ROLLUP_LEVELS = ("rubric", "origin", "subcategory", "category", "total")
 
 def revenue_rollup_type_hierarchy(wh: Warehouse, year: int = 2021) -> DataFrame:
     """Revenue of one year rolled up from rubric to category and a grand total, by codes only."""
+    # Lines are summed per type before they meet the type's attributes.
     rows = (wh.fact_revenue.where(F.col("year") == F.lit(year))
+            .groupBy("revenue_type_key").agg(F.sum("amount").alias("amount"))
             .join(wh.dim_revenue_type.select("revenue_type_key", "category_code", "subcategory_code",
                                              "origin_code", "rubric_code"), "revenue_type_key"))
     levels = [["category_code"], ["subcategory_code"], ["origin_code"], ["rubric_code"]]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import calendar_month
 from starmart.functions.codes import ALL_DIGITS, pad_code
 from starmart.operators.aggregates import rollup_levels, top_k_per_group
-from starmart.operators.lookup import DEFAULT_BROADCAST_ROWS, lookup, row_count_at_most
+from starmart.operators.lookup import lookup
 from starmart.operators.quality import duplicate_groups
 from starmart.plans.facts import TRADE_CODES
 from starmart.plans.warehouse import Warehouse
@@ -19,7 +19,7 @@ from starmart.sources.tables import TRADE_COLUMNS, TRADE_FLOWS, RawTables
 
 def _dim(wh: Warehouse, table: str, *columns: str) -> DataFrame:
     dim = wh.table(table).select(*columns)
-    return F.broadcast(dim) if wh.small(table) else dim
+    return dim
 
 
 def _both_flows(wh: Warehouse) -> DataFrame:
@@ -88,8 +88,9 @@ def trade_value_per_kg_by_heading(wh: Warehouse) -> DataFrame:
 def trade_rollup_region_state(wh: Warehouse, year: int = 2021) -> DataFrame:
     """Export value of one year rolled up municipality > state > region > total."""
     rows = wh.fact_export.where((F.col("year") == F.lit(year)) & F.col("municipality_key").isNotNull())
-    rows = rows.join(_dim(wh, "dim_municipality", "municipality_key", "region_name", "state_code",
-                          "municipality_code"), "municipality_key")
+    # Lines are summed per municipality first, so that the levels are made of few rows.
+    rows = rows.groupBy("municipality_key").agg(F.sum("fob_value").alias("fob_value")).join(
+        _dim(wh, "dim_municipality", "municipality_key", "region_name", "state_code", "municipality_code"), "municipality_key")
     out = rollup_levels(rows, [["region_name"], ["state_code"], ["municipality_code"]],
                         [F.sum("fob_value").alias("fob_value")])
     return out.select("grouping_level", "region_name", "state_code", "municipality_code", "fob_value")
@@ -98,8 +99,8 @@ def trade_rollup_region_state(wh: Warehouse, year: int = 2021) -> DataFrame:
 def trade_rollup_product_hierarchy(wh: Warehouse, year: int = 2021) -> DataFrame:
     """Import value of one year rolled up heading > chapter > section > total."""
     rows = wh.fact_import.where((F.col("year") == F.lit(year)) & F.col("product_key").isNotNull())
-    rows = rows.join(_dim(wh, "dim_product", "product_key", "section_code", "chapter_code", "heading_code"),
-                     "product_key")
+    rows = rows.groupBy("product_key").agg(F.sum("fob_value").alias("fob_value")).join(
+        _dim(wh, "dim_product", "product_key", "section_code", "chapter_code", "heading_code"), "product_key")
     out = rollup_levels(rows, [["section_code"], ["chapter_code"], ["heading_code"]],
                         [F.sum("fob_value").alias("fob_value")])
     return out.select("grouping_level", "section_code", "chapter_code", "heading_code", "fob_value")
@@ -170,23 +171,20 @@ VALIDATION_REASONS = ("bad_month", "null_measure", "state_mismatch", "unknown_co
                       "unknown_product")
 
 
-def validate_trade_lines(raw: RawTables, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def validate_trade_lines(raw: RawTables) -> DataFrame:
     """Both flows' raw lines with `flow` and the sorted list of `reasons` they fail (empty when valid).
 
     Codes are zero-padded as in the fact loads and checked against the raw
-    lookup lists; each list is broadcast when its size is within bounds.
+    lookup lists.
     """
     headings = raw.products_sh.select(F.col("co_sh4").alias("k_product")).distinct()
     countries = raw.countries.select(F.col("co_pais").alias("k_country"))
     places = raw.municipalities.select(F.col("co_mun_geo").alias("k_mun"), F.col("sg_uf").alias("k_state"))
-    small = all(row_count_at_most(d, max_broadcast_rows) for d in (headings, countries, places))
     lines = reduce(DataFrame.unionByName,
                    [raw.trade(flow).select(F.lit(flow).alias("flow"), *TRADE_COLUMNS) for flow in TRADE_FLOWS])
-    out = lookup(lines, headings, [(pad_code("sh4", 4), "k_product")], ["k_product"], null_safe=False, broadcast=small)
-    out = lookup(out, countries, [(pad_code("co_pais", 3), "k_country")], ["k_country"], null_safe=False,
-                 broadcast=small)
-    out = lookup(out, places, [(pad_code("co_mun", 7), "k_mun")], ["k_mun", "k_state"], null_safe=False,
-                 broadcast=small)
+    out = lookup(lines, headings, [(pad_code("sh4", 4), "k_product")], ["k_product"], null_safe=False)
+    out = lookup(out, countries, [(pad_code("co_pais", 3), "k_country")], ["k_country"], null_safe=False)
+    out = lookup(out, places, [(pad_code("co_mun", 7), "k_mun")], ["k_mun", "k_state"], null_safe=False)
     checks = {
         "bad_month": ~F.coalesce(F.col("co_mes").between(1, 12), F.lit(False)),
         "null_measure": F.col("kg_liquido").isNull() | F.col("vl_fob").isNull(),

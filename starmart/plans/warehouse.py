@@ -14,7 +14,6 @@ off.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -24,52 +23,27 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starmart.operators.lookup import DEFAULT_BROADCAST_ROWS
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
 from starmart.sources.parquet import balanced_partitions, write_new_table
-from starmart.sources.tables import RawTables
+from starmart.sources.tables import RAW_TABLE_NAMES, RawTables
+from starmart.workspace import fresh_folder
 
 DIMENSIONS = ("dim_calendar", "dim_municipality", "dim_country", "dim_product", "dim_revenue_type",
               "dim_funding_source")
 FACTS = ("fact_revenue", "fact_import", "fact_export")
 TABLES = DIMENSIONS + FACTS
 
-# Dimensions the fact loads join to; they are bounded by their code lists.
-LOOKUP_DIMENSIONS = ("dim_municipality", "dim_country", "dim_product")
-
 MANIFEST = "_manifest"
-COMPLETE = "_complete"
+COMPLETE, FAILED, INPUTS = "_complete", "_failed", "_inputs"
 MANIFEST_SCHEMA = "build string, table_name string, row_count bigint, stored_at string, path string"
 
 
-# Small facts derived from source files (the feed profile, bounded row
-# counts), remembered per Spark application and keyed by the files read.
-# Spark writes new file names whenever it writes a table, so rewritten input
-# gets a new key; call `forget_derived_facts` after replacing files in place
-# under their old names.
-_DERIVED: dict[tuple, object] = {}
-
-
-def _files_key(df: DataFrame) -> str:
-    """Digest of the files a DataFrame reads (from the listing Spark already holds)."""
-    digest = hashlib.sha256()
-    for path in sorted(df.inputFiles()):
-        digest.update(path.encode())
-        digest.update(b"\0")
-    return digest.hexdigest()
-
-
-def _remembered(spark: SparkSession, what: tuple, sources: list[DataFrame], compute: Callable[[], object]):
-    key = (spark.conf.get("spark.app.id", ""), what, tuple(_files_key(df) for df in sources))
-    if key not in _DERIVED:
-        _DERIVED[key] = compute()
-    return _DERIVED[key]
-
-
-def forget_derived_facts() -> None:
-    """Drop remembered feed profiles and row bounds, e.g. after files were replaced in place."""
-    _DERIVED.clear()
+def _stored_lookup(dim: DataFrame) -> DataFrame:
+    """A joined dimension written and read back: the planner takes a join for far larger than it is."""
+    path = fresh_folder(dim.sparkSession, "lookup")
+    write_new_table(dim, path)
+    return dim.sparkSession.read.schema(dim.schema).parquet(path)
 
 
 class DimensionKeyError(ValueError):
@@ -80,25 +54,20 @@ class Warehouse:
     """The nine warehouse tables, lazily built from raw tables or loaded from storage."""
 
     def __init__(self, spark: SparkSession, loaders: dict[str, Callable[[], DataFrame]],
-                 feed_state: str | None = None, raw: RawTables | None = None,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: dict[str, int] | None = None):
+                 feed_state: str | None = None, raw: RawTables | None = None):
         self.spark = spark
         self._loaders = loaders
         self._tables: dict[str, DataFrame] = {}
         self._feed_state = feed_state
         self.raw = raw
-        self.max_broadcast_rows = max_broadcast_rows
-        self._known_rows = dict(known_rows or {})
-        self._small: dict[str, bool] = {}
 
     # -- construction -------------------------------------------------
     @classmethod
-    def from_raw(cls, raw: RawTables, feed_state: str | None = None,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Warehouse:
-        wh = cls(raw.spark, {}, feed_state=feed_state, raw=raw, max_broadcast_rows=max_broadcast_rows)
+    def from_raw(cls, raw: RawTables, feed_state: str | None = None) -> Warehouse:
+        wh = cls(raw.spark, {}, feed_state=feed_state, raw=raw)
         wh._loaders = {
             "dim_calendar": lambda: dims.dim_calendar(raw.spark),
-            "dim_municipality": lambda: dims.dim_municipality(raw.states, raw.municipalities),
+            "dim_municipality": lambda: _stored_lookup(dims.dim_municipality(raw.states, raw.municipalities)),
             "dim_country": lambda: dims.dim_country(raw.countries),
             "dim_product": lambda: dims.dim_product(raw.products_sh),
             "dim_revenue_type": lambda: dims.dim_revenue_type(raw.revenue_lines),
@@ -110,14 +79,18 @@ class Warehouse:
         return wh
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, feed_state: str | None = None,
-             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Warehouse:
+    def load(cls, spark: SparkSession, folder: str, feed_state: str | None = None) -> Warehouse:
         """Open a stored build (see `build_warehouse`); tables are read where its manifest records them."""
         records = _read_manifest(spark, folder).orderBy("stored_at").collect()
-        paths = {r["table_name"]: r["path"] for r in records if r["path"]}
-        known = {r["table_name"]: r["row_count"] for r in records}
-        loaders = {name: (lambda p=path: spark.read.parquet(p)) for name, path in paths.items()}
-        return cls(spark, loaders, feed_state=feed_state, max_broadcast_rows=max_broadcast_rows, known_rows=known)
+        paths = {r["table_name"]: r["path"] for r in records if r["table_name"] in TABLES}
+        schemas = {"fact_revenue": facts.FACT_REVENUE_SCHEMA, "fact_import": facts.FACT_TRADE_SCHEMA,
+                   "fact_export": facts.FACT_TRADE_SCHEMA}  # a fact without rows has no file to tell it
+
+        def read(name: str, path: str) -> DataFrame:
+            return (spark.read.schema(schemas[name]) if name in schemas else spark.read).parquet(path)
+
+        loaders = {name: (lambda n=name, p=path: read(n, p)) for name, path in paths.items()}
+        return cls(spark, loaders, feed_state=feed_state)
 
     # -- tables ---------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -143,48 +116,7 @@ class Warehouse:
     def fact_trade(self, flow: str) -> DataFrame:
         return self.fact_import if flow == "import" else self.fact_export
 
-    # -- sizes and parameters ------------------------------------------------
-    def small(self, *names: str) -> bool:
-        """True when every named table is proven to fit a broadcast.
-
-        Checked once per table, the lookup dimensions together in one bounded
-        count job (or taken from the row counts a stored build recorded).
-        """
-        todo = [n for n in names if n not in self._small]
-        if any(n in LOOKUP_DIMENSIONS for n in todo):
-            todo = sorted(set(todo) | {n for n in LOOKUP_DIMENSIONS if n not in self._small})
-        for n in list(todo):
-            if n in self._known_rows:
-                self._small[n] = self._known_rows[n] <= self.max_broadcast_rows
-                todo.remove(n)
-        if todo:
-            limit = self.max_broadcast_rows + 1
-            sources = {n: self._size_bound_source(n) for n in todo}
-
-            def bounded_counts() -> dict[str, int]:
-                parts = [sources[n].limit(limit).agg(F.count(F.lit(1)).alias("n"))
-                         .select(F.lit(n).alias("t"), "n") for n in todo]
-                return {row["t"]: row["n"] for row in reduce(DataFrame.unionByName, parts).collect()}
-
-            counts = _remembered(self.spark, ("bounded_counts", tuple(todo), limit),
-                                 [sources[n] for n in todo], bounded_counts)
-            for n in todo:
-                self._small[n] = counts[n] <= self.max_broadcast_rows
-        return all(self._small[n] for n in names)
-
-    def _size_bound_source(self, name: str) -> DataFrame:
-        """A table with at least as many rows as `name`: cheaper to count, an upper bound all the same.
-
-        Each lookup dimension has at most one row per row of its raw list
-        (municipalities join a state list that holds each state once).
-        """
-        if self.raw is not None:
-            source = {"dim_municipality": "municipalities", "dim_country": "countries",
-                      "dim_product": "products_sh"}.get(name)
-            if source is not None:
-                return self.raw.read(source).select(F.lit(1).alias("one"))
-        return self.table(name)
-
+    # -- parameters ------------------------------------------------
     @property
     def feed_state(self) -> str:
         """State of the revenue feed: given, or the state whose names the feed's lines match most."""
@@ -198,8 +130,7 @@ class Warehouse:
     def feed_profile(self) -> dict:
         """Feed state and its busiest municipality, from one aggregate over the revenue lines."""
         raw = self._need_raw()
-        return _remembered(self.spark, ("feed_profile", self._feed_state), [raw.revenue_lines, raw.municipalities],
-                           lambda: feed_profile(raw.revenue_lines, raw.municipalities, self._feed_state))
+        return feed_profile(raw.revenue_lines, raw.municipalities, self._feed_state)
 
     # -- resolved raw lines (lazy builds only) ----------------------------
     def _need_raw(self) -> RawTables:
@@ -214,8 +145,7 @@ class Warehouse:
     @cached_property
     def resolved_revenue(self) -> DataFrame:
         raw = self._need_raw()
-        return facts.resolve_revenue_lines(raw.revenue_lines, self.revenue_municipality_lookup,
-                                           broadcast=self.small("dim_municipality"))
+        return facts.resolve_revenue_lines(raw.revenue_lines, self.revenue_municipality_lookup)
 
     @cached_property
     def revenue_rejects(self) -> DataFrame:
@@ -225,9 +155,8 @@ class Warehouse:
         raw = self._need_raw()
         key = f"resolved_{flow}"
         if key not in self._tables:
-            small = self.small("dim_product", "dim_country", "dim_municipality")
             self._tables[key] = facts.resolve_trade_lines(raw.trade(flow), self.dim_product, self.dim_country,
-                                                          self.dim_municipality, broadcast=small)
+                                                          self.dim_municipality)
         return self._tables[key]
 
 
@@ -285,7 +214,7 @@ def _record(spark: SparkSession, folder: str, table_name: str, row_count: int, p
 
 def stored_table_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """Where each table of a stored build was written, as its manifest records it."""
-    records = _read_manifest(spark, folder).where(F.col("path").isNotNull()).orderBy("stored_at").collect()
+    records = _read_manifest(spark, folder).where(F.col("table_name").isin(*TABLES)).orderBy("stored_at").collect()
     return {r["table_name"]: r["path"] for r in records}
 
 
@@ -303,10 +232,22 @@ def latest_complete_build(spark: SparkSession, root: str) -> str | None:
     return done["build"] if done else None
 
 
-def _unfinished_build(spark: SparkSession, root: str) -> str | None:
+def input_identity(raw: RawTables, feed_state: str) -> str:
+    """The feed state and a digest of the names, sizes and times of all files of the raw tables."""
+    def files(name: str) -> DataFrame:
+        return raw.read(name).select(*(f"_metadata.file_{x}" for x in ("path", "size", "modification_time"))).distinct()
+
+    told = reduce(DataFrame.unionAll, map(files, RAW_TABLE_NAMES)).agg(
+        F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time")), F.count("*")).first()
+    return f"{feed_state}:{told[0]}:{told[1]}"
+
+
+def _unfinished_build(spark: SparkSession, root: str, inputs: str) -> str | None:
+    """The latest build of the same inputs that was stopped; not one whose keys were found to repeat."""
     builds = list_builds(spark, root)
-    complete = builds.where(F.col("table_name") == COMPLETE).select("build")
-    pending = (builds.join(complete, "build", "left_anti").groupBy("build")
+    ended = builds.where(F.col("table_name").isin(COMPLETE, FAILED)).select("build")
+    same = builds.where((F.col("table_name") == INPUTS) & (F.col("path") == inputs)).select("build")
+    pending = (builds.join(ended, "build", "left_anti").join(same, "build", "left_semi").groupBy("build")
                .agg(F.max("stored_at").alias("last")).orderBy(F.desc("last")).first())
     return pending["build"] if pending else None
 
@@ -319,12 +260,11 @@ def check_lookup_keys(wh: Warehouse) -> DataFrame:
 
 
 def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, resume: bool = True,
-                    on_table_stored: Callable[[str], None] | None = None,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, balance_years: bool = False) -> str:
+                    on_table_stored: Callable[[str], None] | None = None, balance_years: bool = False) -> str:
     """Build and store all nine tables in a build folder under `root`; return that folder.
 
-    With `resume`, an unfinished build under `root` is continued: tables it
-    already stored are kept and the rest are written against them, so fact
+    With `resume`, an unfinished build under `root` of the same feed state and
+    unchanged input files is continued: tables it already stored are kept and the rest are written against them, so fact
     keys always refer to dimensions of the same folder.  Every write goes to
     a new attempt folder and the manifest records the one that completed,
     so a table cut short by a stop is simply never referenced; nothing is
@@ -337,14 +277,14 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
     shuffle, each task writing the years its input holds.
     """
     spark = raw.spark
-    folder = _unfinished_build(spark, root) if resume else None
+    lazy = Warehouse.from_raw(raw, feed_state=feed_state)
+    feed = lazy.feed_state
+    inputs = input_identity(raw, feed)
+    folder = _unfinished_build(spark, root, inputs) if resume else None
     folder = folder or f"{root.rstrip('/')}/build-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     stored = {r["table_name"]: r["row_count"] for r in _read_manifest(spark, folder).collect()}
-    if COMPLETE in stored:
-        return folder
-
-    lazy = Warehouse.from_raw(raw, feed_state=feed_state, max_broadcast_rows=max_broadcast_rows)
-    feed = lazy.feed_state
+    if INPUTS not in stored:
+        _record(spark, folder, INPUTS, 0, inputs)
 
     def store(name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         if name in stored:
@@ -367,24 +307,25 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
     for name in DIMENSIONS:
         store(name, lazy.table(name).coalesce(1) if name == "dim_calendar" else lazy.table(name))
 
-    built = Warehouse.load(spark, folder, feed_state=feed, max_broadcast_rows=max_broadcast_rows)
-    bad = check_lookup_keys(built).limit(50).collect()
-    if bad:
-        names = "; ".join(f"{r['dimension']}({r['key_name']})={r['natural_key']!r} x{r['members']}" for r in bad)
-        raise DimensionKeyError(f"repeated lookup keys, build {folder} stopped before the facts: {names}")
+    built = Warehouse.load(spark, folder, feed_state=feed)
+    bad = check_lookup_keys(built)
+    if repeated := bad.count():
+        path = f"{folder}/repeated_keys"
+        write_new_table(bad, path)
+        _record(spark, folder, FAILED, repeated, path)
+        first = "; ".join(f"{r['dimension']}({r['key_name']})={r['natural_key']!r} x{r['members']}" for r in bad.take(10))
+        raise DimensionKeyError(f"build stopped before the facts, {repeated} repeated lookup keys in {path}, such as {first}")
 
     mun_lookup = dims.revenue_municipality_lookup(built.dim_municipality, feed)
-    small_mun = built.small("dim_municipality")
-    store("fact_revenue", facts.build_revenue_fact(raw.revenue_lines, mun_lookup, broadcast=small_mun), ["year"])
-    small = built.small("dim_product", "dim_country", "dim_municipality")
+    store("fact_revenue", facts.build_revenue_fact(raw.revenue_lines, mun_lookup), ["year"])
     for name, flow in (("fact_import", "import"), ("fact_export", "export")):
         store(name, facts.build_trade_fact(raw.trade(flow), built.dim_product, built.dim_country,
-                                           built.dim_municipality, broadcast=small), ["year"])
+                                           built.dim_municipality), ["year"])
     _record(spark, folder, COMPLETE, len(TABLES))
     return folder
 
 
 def stored_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(table_name, row_count) of each table of a stored build."""
-    return (_read_manifest(spark, folder).where(F.col("table_name") != COMPLETE)
+    return (_read_manifest(spark, folder).where(F.col("table_name").isin(*TABLES))
             .select("table_name", "row_count"))

@@ -56,10 +56,10 @@ def read_csv_declared(spark: SparkSession, path: str, schema: str | StructType,
     Codes keep their text (leading zeros included); an empty or unparsable
     field in a numeric column becomes NULL while the rest of the line is
     kept.  With `check_header`, every file's header must name the declared
-    columns in order, or the read fails.
+    columns in order, or the read fails, also if it needs only some of them.
     """
     return (spark.read.schema(schema)
-            .options(**READ_OPTIONS, mode="PERMISSIVE", enforceSchema=not check_header)
+            .options(**READ_OPTIONS, mode="PERMISSIVE", enforceSchema=not check_header, columnPruning=not check_header)
             .csv(path))
 
 

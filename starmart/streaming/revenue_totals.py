@@ -49,11 +49,9 @@ def monthly_totals(resolved: DataFrame) -> DataFrame:
 
 def _resolve(wh: Warehouse, lines: DataFrame) -> DataFrame:
     lookup_df = wh.revenue_municipality_lookup
-    small = wh.small("dim_municipality")
-    resolved = facts.resolve_revenue_lines(lines, lookup_df.select("municipality_display_name", "municipality_key"),
-                                           broadcast=small)
+    resolved = facts.resolve_revenue_lines(lines, lookup_df.select("municipality_display_name", "municipality_key"))
     codes = lookup_df.select("municipality_key", "municipality_code")
-    return resolved.join(F.broadcast(codes) if small else codes, "municipality_key", "left")
+    return resolved.join(codes, "municipality_key", "left")
 
 
 def start_revenue_totals(wh: Warehouse, lines: DataFrame, totals_path: str, checkpoint: str,

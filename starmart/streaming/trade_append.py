@@ -39,8 +39,7 @@ def start_trade_fact_append(wh: Warehouse, lines: DataFrame, fact_path: str, che
     With `available_now`, the query consumes what has landed (in several
     micro-batches) and stops; otherwise it runs with the given trigger.
     """
-    small = wh.small("dim_product", "dim_country", "dim_municipality")
-    rows = facts.build_trade_fact(lines, wh.dim_product, wh.dim_country, wh.dim_municipality, broadcast=small)
+    rows = facts.build_trade_fact(lines, wh.dim_product, wh.dim_country, wh.dim_municipality)
     writer = (rows.writeStream.format("parquet").partitionBy("year")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -100,5 +100,3 @@ def test_duplicate_groups_are_exact(spark):
     df = spark.createDataFrame(rows, "x string, y int")
     got = sorted((tuple(r) for r in duplicate_groups(df).collect()), key=str)
     assert got == sorted([("a", 1, 3), (None, 1, 2), (None, None, 2)], key=str)
-    # With no room for candidates, every row takes part in the exact grouping.
-    assert sorted((tuple(r) for r in duplicate_groups(df, max_candidates=0).collect()), key=str) == got

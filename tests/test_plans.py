@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import reports, trade
+from starmart.plans import reports, revenue, trade
 from starmart.plans.warehouse import Warehouse, build_warehouse
 from starmart.sources.tables import RawTables
 from starmart.workspace import fresh_folder
@@ -50,23 +50,25 @@ def test_surrogate_key_slice_is_pushed_to_a_stored_fact(spark, sample_dir):
     assert "PushedFilters: [IsNotNull(product_key), IsNotNull(municipality_key), EqualTo(product_key,1)" in plan
 
 
-def test_municipality_reports_push_key_filters_into_a_stored_fact(spark, sample_dir):
+def test_municipality_reports_are_equal_over_a_stored_build(spark, sample_dir):
     folder = build_warehouse(RawTables(spark, sample_dir), fresh_folder(spark, "plan_test"))
     stored = Warehouse.load(spark, folder)
     lazy = jobs.open_warehouse(spark, sample_dir)
     name, state = jobs._place(lazy, None, None)
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    try:
-        plan = _plan(reports.rollup_exports_by_section(stored, name, state))
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "fob_value" in line][0]
-    # One key is pushed as an equality, several as an IN list.
-    assert "EqualTo(municipality_key," in scan or "In(municipality_key," in scan
     assert [tuple(r) for r in reports.rollup_exports_by_section(stored, name, state).collect()] == \
         [tuple(r) for r in reports.rollup_exports_by_section(lazy, name, state).collect()]
 
 
+def test_revenue_lines_are_not_shuffled_by_type(spark, wh):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(revenue.revenue_rollup_type_hierarchy(wh))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for line, below in zip(plan.splitlines(), plan.splitlines()[1:]):
+        if "Exchange hashpartitioning(revenue_type_key" in line:
+            assert "HashAggregate" in below  # only sums per type travel
+
 
 def test_derived_defaults_follow_rewritten_tables(spark, scratch):
     from tests.lake import REVENUE, SCHEMAS, write_lake

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
+from starmart.plans.facts import FACT_TRADE_SCHEMA, build_trade_fact
 from starmart.plans.warehouse import (
     DimensionKeyError,
     Warehouse,
@@ -92,3 +94,52 @@ def test_balanced_years_write_few_files(spark, scratch):
         if year_dir.startswith("year="):
             files = [f for f in os.listdir(f"{fact_path}/{year_dir}") if f.endswith(".parquet")]
             assert len(files) == 1, year_dir
+
+
+def test_stopped_build_of_other_inputs_is_not_resumed(spark, scratch):
+    folder, root = lake.write_lake(spark, f"{scratch}/raw"), f"{scratch}/wh"
+
+    def stop(name):
+        if name == "dim_funding_source":
+            raise Stop(name)
+
+    with pytest.raises(Stop):
+        build_warehouse(RawTables(spark, folder), root, on_table_stored=stop)
+    # The feed grows by a revenue type that the stored dimension lacks.
+    more = lake.frames(spark)["revenue_lines"].limit(1).withColumn("ds_subalinea", F.lit("999999 - New"))
+    more.write.mode("append").parquet(f"{folder}/revenue_lines.parquet")
+    built = Warehouse.load(spark, build_warehouse(RawTables(spark, folder), root))
+    assert built.fact_revenue.join(built.dim_revenue_type, "revenue_type_key", "left_anti").count() == 0
+
+
+def test_build_recovers_after_a_repeated_key_is_corrected(spark, scratch):
+    folder, root = lake.write_lake(spark, f"{scratch}/raw"), f"{scratch}/wh"
+    countries = lake.frames(spark)["countries"]
+    countries.union(countries).write.mode("overwrite").parquet(f"{folder}/countries.parquet")
+    with pytest.raises(DimensionKeyError):
+        build_warehouse(RawTables(spark, folder), root)
+    countries.write.mode("overwrite").parquet(f"{folder}/countries.parquet")
+    assert latest_complete_build(spark, root) is None
+    assert build_warehouse(RawTables(spark, folder), root) == latest_complete_build(spark, root)
+
+
+def test_warehouse_without_exports_can_be_queried(spark, scratch):
+    folder = lake.write_lake(spark, f"{scratch}/raw")
+    lake.frames(spark)["trade_exports"].limit(0).write.mode("overwrite").parquet(f"{folder}/trade_exports.parquet")
+    built = Warehouse.load(spark, build_warehouse(RawTables(spark, folder), f"{scratch}/wh"))
+    assert built.fact_export.count() == 0 and built.fact_import.count() > 0
+
+
+def test_clean_feeds_give_an_empty_quarantine_and_an_emptied_year(spark, scratch):
+    folder = lake.write_lake(spark, f"{scratch}/raw")
+    for flow in ("trade_imports", "trade_exports"):
+        lake.frames(spark)[flow].limit(0).write.mode("overwrite").parquet(f"{folder}/{flow}.parquet")
+    assert jobs.trade_lines_validate(spark, folder).count() == 0
+    full = lake.frames(spark)["trade_imports"]
+    wh, path = jobs.open_warehouse(spark, folder), f"{scratch}/fact"
+    rows = build_trade_fact(full, wh.dim_product, wh.dim_country, wh.dim_municipality)
+    rows.write.partitionBy("year").parquet(path)
+    year = rows.where("year is not null").first()["year"]
+    jobs.reload_trade_year(spark, path, wh, full.limit(0), year)
+    left = spark.read.schema(FACT_TRADE_SCHEMA).parquet(path)
+    assert left.count() == rows.where(~F.col("year").eqNullSafe(F.lit(year))).count()
