@@ -1,7 +1,7 @@
 """Command line: build a warehouse or run one job.
 
     python -m starmart list
-    python -m starmart build --source /lake --target /warehouse [--feed-state SP] [--balance-years]
+    python -m starmart build --source /lake --target /warehouse [--csv] [--feed-state SP] [--balance-years]
     python -m starmart run drill_across_trade_balance --source /lake \\
         --param municipality="SAO CARLOS" --param state=SP [--output /out/balance] [--show 20]
 
@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from starmart import jobs
 from starmart.plans.warehouse import build_warehouse, stored_row_counts
+from starmart.sources.csv_tables import CsvTables
 from starmart.sources.parquet import save_result
 from starmart.sources.tables import RawTables
 
@@ -49,12 +50,13 @@ def main(argv: list[str] | None = None) -> None:
     build = sub.add_parser("build", help="build and store the warehouse")
     build.add_argument("--source", required=True, help="folder of the raw tables")
     build.add_argument("--target", required=True, help="folder that holds the builds")
+    build.add_argument("--csv", action="store_true", help="the source holds a folder of CSV files for each table")
     build.add_argument("--feed-state")
     build.add_argument("--balance-years", action="store_true",
                        help="shuffle each fact once so every year is written as evenly sized files")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("--source", required=True, help="folder of the raw tables")
+    run.add_argument("--source", required=True, help="folder of the raw tables, or of a complete build")
     run.add_argument("--param", action="append", default=[], help="name=value, repeatable")
     run.add_argument("--output", help="save the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to print")
@@ -68,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"starmart-{args.command}").getOrCreate()
     if args.command == "build":
-        folder = build_warehouse(RawTables(spark, args.source), args.target, feed_state=args.feed_state,
+        folder = build_warehouse((CsvTables if args.csv else RawTables)(spark, args.source), args.target, feed_state=args.feed_state,
                                  balance_years=args.balance_years)
         print(f"complete build: {folder}")
         stored_row_counts(spark, folder).show(truncate=False)

@@ -2,7 +2,8 @@
 
 Every job reads the raw tables under `source_dir` (see
 `starmart.sources.tables`), builds the part of the warehouse it needs and
-returns a DataFrame.  Parameters left as None are taken from the data: the
+returns a DataFrame.  Reports and audits also take the folder of a complete
+build as `source_dir` and then read its stored tables.  Parameters left as None are taken from the data: the
 feed state is the state whose municipality names the revenue lines match
 most, and the default municipality is the feed's busiest one.  Jobs that
 store tables write them under a fresh folder of the session's checkpoint
@@ -25,11 +26,12 @@ from starmart.operators.lookup import lookup
 from starmart.plans import checks, reports, revenue, trade
 from starmart.plans import dimensions as dims
 from starmart.plans import facts as fact_plans
+from starmart.plans.upkeep import recover_revenue_rejects
 from starmart.plans.warehouse import (
     Warehouse,
     build_warehouse,
     busiest_feed_municipality,
-    feed_profile,
+    is_stored_build,
     stored_row_counts,
 )
 from starmart.sources import csv as csv_io
@@ -40,17 +42,16 @@ from starmart.workspace import fresh_folder
 
 
 def open_warehouse(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> Warehouse:
-    """The warehouse defined lazily over the raw tables in `source_dir`."""
+    """The warehouse stored in `source_dir`, or else defined lazily over the raw tables there."""
+    if is_stored_build(spark, source_dir):
+        return Warehouse.load(spark, source_dir, feed_state=feed_state)
     return Warehouse.from_raw(RawTables(spark, source_dir), feed_state=feed_state)
 
 
 def _place(wh: Warehouse, municipality: str | None, state: str | None) -> tuple[str, str]:
     if municipality is None or state is None:
-        if state is not None and wh.raw is not None:
-            profile = feed_profile(wh.raw.revenue_lines, wh.raw.municipalities, state)
-            return profile["municipality_name"], state
-        name, st = busiest_feed_municipality(wh)
-        return municipality or name, st
+        name, found = busiest_feed_municipality(wh, state)
+        return municipality or name, state or found
     return municipality, state
 
 
@@ -228,6 +229,28 @@ def municipality_namesakes(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.municipality_namesakes(RawTables(spark, source_dir).municipalities)
 
 
+def stored_warehouse_key_check(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Per key column of a stored warehouse's facts: rows without a key or dimension row, and members never used.
+
+    From a folder of raw tables, the warehouse is built and stored first.
+    """
+    folder = source_dir
+    if not is_stored_build(spark, folder):
+        folder = build_warehouse(RawTables(spark, source_dir), fresh_folder(spark, "warehouse"), feed_state=feed_state)
+    return checks.fact_key_references(Warehouse.load(spark, folder))
+
+
+def revenue_rejects_recover(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Rejected revenue lines whose municipality is only written differently, loaded into the stored fact.
+
+    From a folder of raw tables, the warehouse is built and stored first.
+    """
+    folder = source_dir
+    if not is_stored_build(spark, folder):
+        folder = build_warehouse(RawTables(spark, source_dir), fresh_folder(spark, "warehouse"), feed_state=feed_state)
+    return recover_revenue_rejects(spark, folder)
+
+
 # -- the municipality reports -------------------------------------------------------
 
 def rollup_revenue_by_year(spark: SparkSession, source_dir: str, municipality: str | None = None,
@@ -380,6 +403,11 @@ def municipality_revenue_trade_drill_across(spark: SparkSession, source_dir: str
     return revenue.municipality_revenue_trade_drill_across(open_warehouse(spark, source_dir, feed_state))
 
 
+def revenue_reporting_gaps(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
+    """Runs of consecutive months for which a municipality of the feed state has no revenue."""
+    return revenue.revenue_reporting_gaps(open_warehouse(spark, source_dir, feed_state))
+
+
 def revenue_code_relabels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and funding codes seen under two or more labels, with the years of each."""
     return revenue.revenue_code_relabels(RawTables(spark, source_dir).revenue_lines)
@@ -427,6 +455,11 @@ def exports_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return trade.exports_by_country_year(open_warehouse(spark, source_dir))
 
 
+def export_specialization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods sections in which each municipality's exports are specialised, per year."""
+    return trade.export_specialization(open_warehouse(spark, source_dir))
+
+
 def trade_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly lines, weight and value per flow, over all municipalities."""
     return trade.trade_monthly_totals(open_warehouse(spark, source_dir))

@@ -12,7 +12,7 @@ from starmart.functions.amounts import WIDE_MONEY, parse_decimal_comma
 from starmart.functions.codes import join_key_text
 from starmart.operators.filters import any_null
 from starmart.operators.quality import conflicting_values, count_any_null
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import FACTS, TABLES, Warehouse
 
 KEY_CHECK_SCHEMA = "dimension string, key_name string, natural_key string, members bigint"
 
@@ -160,3 +160,40 @@ def municipality_namesakes(municipalities: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set("sg_uf")).alias("state_codes"),
                  F.count(F.lit(1)).cast("bigint").alias("municipalities"))
             .where(F.col("state_count") >= 2))
+
+
+#: The dimension that each key column of a fact refers to.
+KEY_DIMENSIONS = {"municipality_key": "dim_municipality", "calendar_key": "dim_calendar", "product_key": "dim_product",
+                  "country_key": "dim_country", "revenue_type_key": "dim_revenue_type",
+                  "funding_source_key": "dim_funding_source"}
+
+
+def fact_key_references(wh: Warehouse) -> DataFrame:
+    """Per fact and key column: rows whose key is NULL or has no dimension row, and dimension rows never used.
+
+    Facts are counted per key first, so only distinct keys meet the dimension.
+    """
+    def check(fact: str, key: str) -> DataFrame:
+        used = wh.table(fact).groupBy(key).agg(F.count("*").alias("n"))
+        members = wh.table(KEY_DIMENSIONS[key]).groupBy(F.col(key).alias("member")).agg(F.count("*").alias("m"))
+        both = used.join(members, F.col(key) == F.col("member"), "full")
+        counts = {"fact_rows": F.col("n"), "null_keys": F.when(F.col(key).isNull(), F.col("n")),
+                  "dangling_keys": F.when(F.col(key).isNotNull() & F.col("m").isNull(), F.col("n")),
+                  "members": F.col("m"), "unused_members": F.when(F.col("n").isNull(), F.col("m"))}
+        sums = both.agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(name) for name, x in counts.items()))
+        return sums.select(F.lit(fact).alias("fact"), F.lit(key).alias("key_column"), *counts)
+
+    return reduce(DataFrame.unionByName, [check(fact, key) for fact in FACTS for key in KEY_DIMENSIONS
+                                          if key in wh.table(fact).columns])
+
+
+def stored_measures(wh: Warehouse) -> DataFrame:
+    """Rows of each warehouse table and, for facts, the total of their measure."""
+    measures = {"fact_revenue": "amount", "fact_import": "fob_value", "fact_export": "fob_value"}
+
+    def total(name: str):
+        return F.coalesce(F.sum(measures[name]), F.lit(0)) if name in measures else F.lit(None)
+
+    return reduce(DataFrame.unionByName, [
+        wh.table(name).agg(F.count("*").alias("row_count"), total(name).cast("decimal(38,2)").alias("measure_total"))
+        .select(F.lit(name).alias("table_name"), "row_count", "measure_total") for name in TABLES])

@@ -126,7 +126,7 @@ def revenue_code_relabels(lines: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(StringType())
-def _name_form(names: pd.Series) -> pd.Series:
+def name_form(names: pd.Series) -> pd.Series:
     """Comparable form of a name: Unicode NFC, outer white space stripped, lower case."""
     import unicodedata
 
@@ -143,8 +143,8 @@ def revenue_unmatched_names(lines: DataFrame, municipalities: DataFrame, feed_st
     names = lines.groupBy(F.col("ds_municipio").alias("raw_name")).agg(F.count(F.lit(1)).alias("lines"))
     feed = municipalities.where(F.col("sg_uf") == F.lit(feed_state)).select(F.col("no_mun_min").alias("raw_name"))
     unmatched = names.join(feed, "raw_name", "left_anti")
-    forms = feed.select(_name_form("raw_name").alias("form")).distinct()
-    flagged = (unmatched.withColumn("form", _name_form("raw_name"))
+    forms = feed.select(name_form("raw_name").alias("form")).distinct()
+    flagged = (unmatched.withColumn("form", name_form("raw_name"))
                .join(forms.withColumn("near_match", F.lit(True)), "form", "left"))
     return flagged.select("raw_name", F.col("lines").cast("bigint"),
                           F.coalesce("near_match", F.lit(False)).alias("near_match"))
@@ -241,3 +241,28 @@ def revenue_yoy_growth(wh: Warehouse) -> DataFrame:
                     / F.col("previous_amount").cast("double"))
     return (out.join(_municipalities(wh, "municipality_code"), "municipality_key")
             .select("municipality_code", "year", "amount", "previous_amount", growth.alias("growth")))
+
+
+def revenue_reporting_gaps(wh: Warehouse) -> DataFrame:
+    """Runs of consecutive months without revenue, for every municipality of the feed state.
+
+    Months run from the first to the last one that any municipality reported.
+    Each municipality's reported months are put in order between the month
+    before and the month after that span; where two of them are not adjacent,
+    the months between are missing.
+    """
+    month = F.expr("calendar_key div 100 * 12 + calendar_key % 100 - 1")
+    reported = wh.fact_revenue.select("municipality_key", month.cast("int").alias("month")).distinct()
+    places = wh.dim_municipality.where(F.col("state_code") == F.lit(wh.feed_state)).select(
+        "municipality_key", "municipality_code", "municipality_name")
+    ends = F.array(reported.agg(F.min("month") - 1).scalar(), reported.agg(F.max("month") + 1).scalar())
+    months = reported.unionByName(places.select("municipality_key", F.explode(ends).alias("month")))
+    before = F.lag("month").over(Window.partitionBy("municipality_key").orderBy("month"))
+    gaps = months.withColumn("before", before).where("month - before > 1")
+
+    def first_day(index: str):
+        return F.expr(f"make_date(cast(({index}) div 12 as int), ({index}) % 12 + 1, 1)")
+
+    return gaps.join(places, "municipality_key").select(
+        "municipality_code", "municipality_name", first_day("before + 1").alias("first_month"),
+        first_day("month - 1").alias("last_month"), F.expr("month - before - 1").alias("months"))

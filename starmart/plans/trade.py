@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_month
@@ -85,6 +85,28 @@ def trade_value_per_kg_by_heading(wh: Warehouse) -> DataFrame:
             .select("heading_code", "year", "net_kg", "fob_value", ratio.alias("value_per_kg")))
 
 
+def export_specialization(wh: Warehouse) -> DataFrame:
+    """Each municipality's yearly exports per goods section, and how far their share exceeds the overall one.
+
+    `specialization` is the section's share in the municipality's exports over
+    its share in those of all municipalities; a quotient by zero is NULL.
+    Lines are summed by their keys before any join.
+    """
+    rows = wh.fact_export.where("product_key is not null and calendar_key is not null and municipality_key is not null")
+    sums = (rows.groupBy("municipality_key", "product_key", "year").agg(F.sum("fob_value").alias("value"))
+            .join(_dim(wh, "dim_product", "product_key", "section_code"), "product_key")
+            .groupBy("municipality_key", "year", "section_code").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("fob_value")))
+    overall = sums.groupBy("year", "section_code").agg(F.sum("fob_value").alias("section_total")).withColumn(
+        "overall_share", F.try_divide(F.col("section_total").cast("double"), F.sum("section_total").over(Window.partitionBy("year"))))
+    own = F.sum("fob_value").over(Window.partitionBy("municipality_key", "year"))
+    shares = sums.withColumn("share", F.try_divide(F.col("fob_value").cast("double"), own))
+    same_section = (shares["year"] == overall["year"]) & shares["section_code"].eqNullSafe(overall["section_code"])
+    return (shares.join(overall, same_section).drop(overall["year"], overall["section_code"])
+            .join(_dim(wh, "dim_municipality", "municipality_key", "municipality_code"), "municipality_key")
+            .select("municipality_code", "year", "section_code", "fob_value", "share", "overall_share",
+                    F.try_divide("share", "overall_share").alias("specialization")))
+
+
 def trade_rollup_region_state(wh: Warehouse, year: int = 2021) -> DataFrame:
     """Export value of one year rolled up municipality > state > region > total."""
     rows = wh.fact_export.where((F.col("year") == F.lit(year)) & F.col("municipality_key").isNotNull())

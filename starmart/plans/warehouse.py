@@ -4,8 +4,8 @@
 lazily over the raw tables (`Warehouse.from_raw`), so a query builds only
 what it reads, or loaded from a stored build (`Warehouse.load`).
 
-`build_warehouse` stores a build: dimensions first, then facts partitioned
-by year, each build in a fresh folder with a manifest that records every
+`build_warehouse` stores a build: dimensions first, then the revenue lines
+that did not resolve, then facts partitioned by year, each build in a fresh folder with a manifest that records every
 stored table.  The folder is marked complete only after the last table, so
 a stopped build is never mistaken for a finished one, readers keep seeing
 the previous complete build, and a rerun resumes where the stopped one left
@@ -19,7 +19,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -33,10 +33,12 @@ DIMENSIONS = ("dim_calendar", "dim_municipality", "dim_country", "dim_product",
               "dim_funding_source")
 FACTS = ("fact_revenue", "fact_import", "fact_export")
 TABLES = DIMENSIONS + FACTS
+#: Revenue lines that the fact load set aside, stored beside the facts.
+REJECTS = "revenue_rejects"
 
 MANIFEST = "_manifest"
 COMPLETE, FAILED, INPUTS = "_complete", "_failed", "_inputs"
-MANIFEST_SCHEMA = "build string, table_name string, row_count bigint, stored_at string, path string"
+MANIFEST_SCHEMA = "build string, table_name string, row_count bigint, stored_at string, path string, replaces boolean"
 
 
 def _stored_lookup(dim: DataFrame) -> DataFrame:
@@ -80,16 +82,21 @@ class Warehouse:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, feed_state: str | None = None) -> Warehouse:
-        """Open a stored build (see `build_warehouse`); tables are read where its manifest records them."""
-        records = _read_manifest(spark, folder).orderBy("stored_at").collect()
-        paths = {r["table_name"]: r["path"] for r in records if r["table_name"] in TABLES}
+        """Open a stored build (see `build_warehouse`); tables are read where its manifest records them.
+
+        Without `feed_state`, it is the one that the build was made for.
+        """
         schemas = {"fact_revenue": facts.FACT_REVENUE_SCHEMA, "fact_import": facts.FACT_TRADE_SCHEMA,
                    "fact_export": facts.FACT_TRADE_SCHEMA}  # a fact without rows has no file to tell it
 
-        def read(name: str, path: str) -> DataFrame:
-            return (spark.read.schema(schemas[name]) if name in schemas else spark.read).parquet(path)
+        def read(name: str, paths: list[str]) -> DataFrame:
+            reader = spark.read.schema(schemas[name]) if name in schemas else spark.read
+            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
 
-        loaders = {name: (lambda n=name, p=path: read(n, p)) for name, path in paths.items()}
+        loaders = {name: (lambda n=name, p=paths: read(n, p)) for name, paths in stored_table_paths(spark, folder).items()}
+        if feed_state is None:
+            made_for = _read_manifest(spark, folder).where(F.col("table_name") == INPUTS).first()
+            feed_state = made_for["path"].split(":")[0] if made_for else None
         return cls(spark, loaders, feed_state=feed_state)
 
     # -- tables ---------------------------------------------------------
@@ -188,9 +195,19 @@ def infer_feed_state(revenue_lines: DataFrame, municipalities: DataFrame) -> str
     return feed_profile(revenue_lines, municipalities)["feed_state"]
 
 
-def busiest_feed_municipality(wh: Warehouse) -> tuple[str, str]:
-    """(municipality_name, state_code) of the feed municipality with the most revenue lines."""
-    profile = wh.feed_profile
+def busiest_feed_municipality(wh: Warehouse, state: str | None = None) -> tuple[str, str]:
+    """(municipality_name, state_code) of the municipality with the most revenue lines, of `state` if that is given.
+
+    A stored warehouse only has the lines that were loaded.
+    """
+    if wh.stored:
+        top = (wh.fact_revenue.groupBy("municipality_key").count().join(wh.dim_municipality, "municipality_key")
+               .where(F.lit(True) if state is None else F.col("state_code") == F.lit(state))
+               .orderBy(F.desc("count"), "municipality_code").first())
+        if top is None:
+            raise ValueError("the stored warehouse has no such revenue; give the municipality and its state")
+        return top["municipality_name"], top["state_code"]
+    profile = feed_profile(wh.raw.revenue_lines, wh.raw.municipalities, state) if state else wh.feed_profile
     return profile["municipality_name"], profile["state_code"]
 
 
@@ -207,15 +224,55 @@ def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
+def record_parts(spark: SparkSession, folder: str, parts: list[tuple[str, int, str | None, bool]]) -> None:
+    """Add (table, rows, path, replaces) entries to the manifest as one file: either all of them count or none."""
+    rows = [(folder, name, int(count), _now(), path, replaces) for name, count, path, replaces in parts]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{folder}/{MANIFEST}")
+
+
 def _record(spark: SparkSession, folder: str, table_name: str, row_count: int, path: str | None = None) -> None:
-    row = spark.createDataFrame([(folder, table_name, int(row_count), _now(), path)], MANIFEST_SCHEMA)
-    row.coalesce(1).write.mode("append").json(f"{folder}/{MANIFEST}")
+    record_parts(spark, folder, [(table_name, row_count, path, False)])
+
+
+def recorded(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the manifest of a stored build has an entry of this name."""
+    return not _read_manifest(spark, folder).where(F.col("table_name") == name).isEmpty()
+
 
+def is_stored_build(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` is a complete build rather than a folder of raw tables."""
+    return recorded(spark, folder, COMPLETE)
 
-def stored_table_paths(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Where each table of a stored build was written, as its manifest records it."""
-    records = _read_manifest(spark, folder).where(F.col("table_name").isin(*TABLES)).orderBy("stored_at").collect()
-    return {r["table_name"]: r["path"] for r in records}
+
+def _stored_parts(spark: SparkSession, folder: str) -> dict[str, list[Row]]:
+    """The parts that make up each stored table, oldest first; one that replaces leaves out those before it."""
+    parts: dict[str, list[Row]] = {}
+    for entry in _read_manifest(spark, folder).orderBy("stored_at").collect():
+        if entry["table_name"] in (*TABLES, REJECTS):
+            before = [] if entry["replaces"] else parts.get(entry["table_name"], [])
+            parts[entry["table_name"]] = [*before, entry]
+    return parts
+
+
+def stored_table_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Where the parts of each table of a stored build were written, as its manifest records it."""
+    return {name: [part["path"] for part in parts] for name, parts in _stored_parts(spark, folder).items()}
+
+
+def write_part(folder: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[int, str]:
+    """Write rows of a stored table to a new folder of the build; return their number and the folder.
+
+    They count only once the manifest records them.  Rows are counted as they
+    are written, not by reading the table again.
+    """
+    if partition_by:
+        # Sorted by municipality within each file: row-group statistics then
+        # let a municipality filter skip most of a year (a local sort, no shuffle).
+        df = df.sortWithinPartitions(*partition_by, "municipality_key")
+    path = f"{folder}/{name}/attempt-{uuid.uuid4().hex[:12]}"
+    written = Observation(f"stored_{name}")
+    write_new_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return written.get["rows"], path
 
 
 def list_builds(spark: SparkSession, root: str) -> DataFrame:
@@ -291,15 +348,7 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
             return
         if partition_by and balance_years:
             df = balanced_partitions(df, partition_by[0])
-        if partition_by:
-            # Sorted by municipality within each file: row-group statistics then
-            # let a municipality filter skip most of a year (a local sort, no shuffle).
-            df = df.sortWithinPartitions(*partition_by, "municipality_key")
-        path = f"{folder}/{name}/attempt-{uuid.uuid4().hex[:12]}"
-        # Rows are counted as they are written, not by reading the table again.
-        written = Observation(f"stored_{name}")
-        write_new_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by)
-        stored[name] = written.get["rows"]
+        stored[name], path = write_part(folder, name, df, partition_by)
         _record(spark, folder, name, stored[name], path)
         if on_table_stored is not None:
             on_table_stored(name)
@@ -317,7 +366,9 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
         raise DimensionKeyError(f"build stopped before the facts, {repeated} repeated lookup keys in {path}, such as {first}")
 
     mun_lookup = dims.revenue_municipality_lookup(built.dim_municipality, feed)
-    store("fact_revenue", facts.build_revenue_fact(raw.revenue_lines, mun_lookup), ["year"])
+    resolved = facts.resolve_revenue_lines(raw.revenue_lines, mun_lookup)
+    store(REJECTS, facts.revenue_reject_rows(resolved))
+    store("fact_revenue", facts.revenue_fact_rows(resolved), ["year"])
     for name, flow in (("fact_import", "import"), ("fact_export", "export")):
         store(name, facts.build_trade_fact(raw.trade(flow), built.dim_product, built.dim_country,
                                            built.dim_municipality), ["year"])
@@ -326,6 +377,7 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
 
 
 def stored_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """(table_name, row_count) of each table of a stored build."""
-    return (_read_manifest(spark, folder).where(F.col("table_name").isin(*TABLES))
-            .select("table_name", "row_count"))
+    """(table_name, row_count) of each of the nine tables of a stored build."""
+    parts = _stored_parts(spark, folder)
+    counts = [(name, sum(part["row_count"] for part in parts[name])) for name in TABLES if name in parts]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

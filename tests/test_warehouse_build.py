@@ -89,7 +89,7 @@ def test_balanced_years_write_few_files(spark, scratch):
     raw = RawTables(spark, lake.write_lake(spark, f"{scratch}/raw"))
     folder = build_warehouse(raw, f"{scratch}/wh", balance_years=True)
     assert _counts(spark, folder) == EXPECTED
-    fact_path = stored_table_paths(spark, folder)["fact_import"].removeprefix("file:")
+    fact_path = stored_table_paths(spark, folder)["fact_import"][0].removeprefix("file:")
     for year_dir in os.listdir(fact_path):
         if year_dir.startswith("year="):
             files = [f for f in os.listdir(f"{fact_path}/{year_dir}") if f.endswith(".parquet")]
