@@ -52,7 +52,9 @@ def period_label(month: Column | str, span: int, suffix: str) -> Column:
 
 
 def month_name(month: Column | str, names: tuple[str, ...] = MONTH_NAMES) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in names]), _col(month))
+    """Name of a month from 1 to 12, else NULL."""
+    name = F.element_at(F.array(*[F.lit(n) for n in names]), _col(month))
+    return F.when(_col(month).between(1, len(names)), name)
 
 
 def calendar_key(year: Column | str, month: Column | str,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starmart.functions import pad_code, parse_decimal_comma, period_label, split_code_label, whole_units
 from starmart.functions.calendar import PeriodLabels, month_name
 from starmart.functions.codes import ALL_DIGITS
+from starmart.functions.keys import hash_key
 from starmart.operators.filters import drop_null_keys, filter_any_null
 from starmart.operators.lookup import lookup
 from starmart.plans import checks, reports, revenue, trade
@@ -143,23 +144,17 @@ def surrogate_key_hash(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- facts ----------------------------------------------------------------------
 
 def fact_revenue(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
-    """Revenue lines with their four keys and parsed amount, stored by year; unresolved lines set aside.
+    """Revenue lines with their four keys and parsed amount, stored by year; unresolved lines stored beside them.
 
-    Kept and dropped lines are counted in the same pass as the write, and
-    the job fails unless kept plus dropped lines equal the input lines.
-    The dropped lines are available from `revenue_rejects_quarantine`.
+    The job fails unless stored facts and rejects add up to the input lines.
     """
     wh = open_warehouse(spark, source_dir, feed_state)
-    seen = Observation()
-    resolved = wh.resolved_revenue.observe(
-        seen, F.count(F.when(F.col("resolved"), F.lit(1))).alias("kept"),
-        F.count(F.when(~F.col("resolved"), F.lit(1))).alias("dropped"))
-    path = f"{fresh_folder(spark, 'fact_revenue')}/fact_revenue"
-    stored = _write_counted(fact_plans.revenue_fact_rows(resolved), path, ["year"])
-    counts = seen.get
-    _expect("fact_revenue stored", stored, counts["kept"])
-    _expect("fact_revenue kept + dropped", counts["kept"] + counts["dropped"], wh.raw.revenue_lines.count())
-    return spark.read.schema(fact_plans.FACT_REVENUE_SCHEMA).parquet(path).select(*fact_plans.FACT_REVENUE_COLUMNS)
+    folder = fresh_folder(spark, "fact_revenue")
+    kept = _write_counted(wh.fact_revenue, f"{folder}/fact_revenue", ["year"])
+    dropped = _write_counted(wh.revenue_rejects, f"{folder}/revenue_rejects")
+    _expect("fact_revenue and rejects", kept + dropped, wh.raw.revenue_lines.count())
+    return spark.read.schema(fact_plans.FACT_REVENUE_SCHEMA).parquet(f"{folder}/fact_revenue").select(
+        *fact_plans.FACT_REVENUE_COLUMNS)
 
 
 def fact_import(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -628,10 +623,12 @@ def report_suite_export(spark: SparkSession, source_dir: str, municipality: str
 # -- operator showcases over the raw tables -------------------------------------------------
 
 def split_code_label_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct funding texts of the revenue feed split into code and label."""
-    code, label = split_code_label("ds_fonte_recurso")
-    return (RawTables(spark, source_dir).revenue_lines
-            .select("ds_fonte_recurso", code.alias("code"), label.alias("label")).distinct())
+    """Distinct `code - label` texts of the revenue feed, of all eight columns, split into code and label."""
+    columns = [name for name, _ in (*dims.REVENUE_TYPE_LEVELS, *dims.FUNDING_SOURCE_PARTS)]
+    texts = RawTables(spark, source_dir).revenue_lines.select(*columns).distinct()
+    code, label = split_code_label("text")
+    return texts.select(F.explode(F.array(*columns)).alias("text")).distinct().select(
+        "text", code.alias("code"), label.alias("label"))
 
 
 def parse_decimal_comma_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -641,14 +638,15 @@ def parse_decimal_comma_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def period_labels_job(spark: SparkSession, source_dir: str, labels: PeriodLabels = PeriodLabels()) -> DataFrame:
-    """Line counts per reference month of the feed with the month's name and period labels."""
-    lines = RawTables(spark, source_dir).revenue_lines.where(F.col("mes_referencia").between(1, 12))
+    """Line counts per reference month of the feed with its name and period labels, NULL if it is not in the calendar."""
+    lines = RawTables(spark, source_dir).revenue_lines
     per = lines.groupBy(F.col("mes_referencia").alias("month")).agg(F.count(F.lit(1)).alias("lines"))
+    month = F.when(F.col("month").between(1, 12), F.col("month"))
     return per.select(
-        "month", month_name("month", labels.month_names).alias("month_name"),
-        period_label("month", labels.half_year_span, labels.half_year_suffix).alias("half_year"),
-        period_label("month", labels.bimester_span, labels.bimester_suffix).alias("bimester"),
-        period_label("month", labels.quarter_span, labels.quarter_suffix).alias("quarter"),
+        "month", month_name(month, labels.month_names).alias("month_name"),
+        period_label(month, labels.half_year_span, labels.half_year_suffix).alias("half_year"),
+        period_label(month, labels.bimester_span, labels.bimester_suffix).alias("bimester"),
+        period_label(month, labels.quarter_span, labels.quarter_suffix).alias("quarter"),
         "lines").orderBy("month")
 
 
@@ -675,10 +673,9 @@ def dedupe_by_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.dim_product(RawTables(spark, source_dir).products_sh).drop("product_key")
 
 
-def parquet_scan_job(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
-    """Revenue lines of one fiscal year read from Parquet: three columns, the year filter pushed to the scan."""
-    lines = read_table(spark, f"{source_dir.rstrip('/')}/revenue_lines.parquet")
-    return lines.where(F.col("ano_exercicio") == F.lit(year)).select("ano_exercicio", "ds_municipio", "vl_arrecadacao")
+def parquet_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue lines as stored in Parquet; what a caller filters or leaves out is not read."""
+    return read_table(spark, f"{source_dir.rstrip('/')}/revenue_lines.parquet")
 
 
 def result_export_parquet(spark: SparkSession, source_dir: str, municipality: str | None = None,
@@ -741,20 +738,36 @@ def code_match_numeric_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return matched.select(F.col("sh4").alias("raw_value"), "heading_code", "lines")
 
 
+def lookup_null_safe_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue lines per subitem text, looked up by that text alone with NULL matching NULL.
+
+    Lines are counted per text first, so only distinct texts are joined.
+    """
+    lines = RawTables(spark, source_dir).revenue_lines
+    code, label = split_code_label("ds_subalinea")
+    subitems = lines.select("ds_subalinea").distinct().select(
+        F.col("ds_subalinea").alias("text"), hash_key(["ds_subalinea"]).alias("subitem_key"), code.alias("code"),
+        label.alias("label"))
+    counts = lines.groupBy("ds_subalinea").agg(F.count("*").alias("lines"))
+    return lookup(counts, subitems, [(F.col("ds_subalinea"), "text")], ["subitem_key", "code", "label"]).select(
+        "subitem_key", "code", "label", "lines")
+
+
 def lookup_null_safe_composite_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue lines matched to revenue types on all twelve split attributes, NULL matching NULL.
 
     A join-based check of the in-place type keys: per type key, the lines the
     composite lookup resolves and whether the lookup found the same key.
+    Lines are counted per combination of texts first.
     """
     raw = RawTables(spark, source_dir)
     types = dims.dim_revenue_type(raw.revenue_lines)
-    lines = raw.revenue_lines.select(dims.revenue_type_key().alias("line_key"), *dims.revenue_type_columns())
+    counts = raw.revenue_lines.groupBy(*(name for name, _ in dims.REVENUE_TYPE_LEVELS)).agg(F.count("*").alias("n"))
+    counts = counts.select(dims.revenue_type_key().alias("line_key"), *dims.revenue_type_columns(), "n")
     pairs = [(F.col(a), a) for a in dims.REVENUE_TYPE_ATTRIBUTES]
-    resolved = lookup(lines, types, pairs, ["revenue_type_key"], null_safe=True)
+    resolved = lookup(counts, types, pairs, ["revenue_type_key"], null_safe=True)
     return (resolved.groupBy("revenue_type_key")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
-                 F.bool_and(F.col("line_key") == F.col("revenue_type_key")).alias("same_key")))
+            .agg(F.sum("n").alias("lines"), F.bool_and(F.col("line_key") == F.col("revenue_type_key")).alias("same_key")))
 
 
 def join_star_job(spark: SparkSession, source_dir: str, municipality: str | None = None,

@@ -1 +1 @@
-SELECT ano_exercicio, ds_municipio, vl_arrecadacao FROM revenue_lines WHERE ano_exercicio = 2021
+SELECT * FROM revenue_lines

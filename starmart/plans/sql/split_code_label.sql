@@ -1,6 +1,6 @@
-SELECT DISTINCT ds_fonte_recurso,
-       CASE WHEN strpos(ds_fonte_recurso, ' - ') > 0
-            THEN substr(ds_fonte_recurso, 1, strpos(ds_fonte_recurso, ' - ') - 1) ELSE ds_fonte_recurso END AS code,
-       CASE WHEN strpos(ds_fonte_recurso, ' - ') > 0
-            THEN substr(ds_fonte_recurso, strpos(ds_fonte_recurso, ' - ') + 3) END AS label
-FROM revenue_lines
+SELECT DISTINCT text,
+       CASE WHEN strpos(text, ' - ') > 0 THEN substr(text, 1, strpos(text, ' - ') - 1) ELSE text END AS code,
+       CASE WHEN strpos(text, ' - ') > 0 THEN substr(text, strpos(text, ' - ') + 3) END AS label
+FROM (SELECT unnest([ds_categoria, ds_subcategoria, ds_fonte, ds_rubrica, ds_alinea, ds_subalinea, ds_fonte_recurso,
+                     ds_cd_aplicacao_fixo]) AS text
+      FROM revenue_lines)

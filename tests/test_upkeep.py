@@ -73,3 +73,11 @@ def test_reports_read_a_stored_build(spark, scratch, raw):
         assert stored == lazy and stored, job
     unused = {(r["fact"], r["key_column"]): r["unused_members"] for r in jobs.stored_warehouse_key_check(spark, folder).collect()}
     assert len(unused) == 12 and unused["fact_import", "country_key"] == 0 and unused["fact_export", "product_key"] == 1
+
+
+def test_lookups_match_null_with_null_and_count_every_line(spark, raw):
+    subitems = {r["code"]: (r["subitem_key"], r["lines"]) for r in jobs.lookup_null_safe_job(spark, raw.folder).collect()}
+    assert subitems[None][0] is not None and subitems[None][1] == 1
+    types = jobs.lookup_null_safe_composite_job(spark, raw.folder).collect()
+    assert all(r["same_key"] for r in types)
+    assert sum(r["lines"] for r in types) == sum(n for _, n in subitems.values()) + 1  # one code has two labels
