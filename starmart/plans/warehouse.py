@@ -328,7 +328,7 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
     overwritten or deleted.  Dimensions are
     checked for repeated lookup keys before any fact is written; a repeated
     key fails the build with the offending keys named.  `on_table_stored`
-    is called after each table is stored.  `balance_years` writes each year
+    is called after each of the nine tables is stored.  `balance_years` writes each year
     of the facts as evenly sized files at the cost of one shuffle per fact
     (see `balanced_partitions`); by default facts are written without a
     shuffle, each task writing the years its input holds.
@@ -350,7 +350,7 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
             df = balanced_partitions(df, partition_by[0])
         stored[name], path = write_part(folder, name, df, partition_by)
         _record(spark, folder, name, stored[name], path)
-        if on_table_stored is not None:
+        if on_table_stored is not None and name in TABLES:
             on_table_stored(name)
 
     for name in DIMENSIONS:
