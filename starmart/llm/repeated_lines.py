@@ -1,30 +1,33 @@
 """Lines that repeat across documents, exactly or nearly: one of each group of near-copies is kept.
 
-Everything here is made of DataFrame functions.  A line's signature holds the
-smallest hashes, under several orders, of its runs of characters that begin at
-a word (at every character in scripts without spaces).  Lines that share a band
-of the signature are compared with two of the band's lines by the exact Jaccard
-similarity of all their runs of five characters.
+Everything here is made of DataFrame functions.  Similar are lines by the Jaccard
+similarity of their sets of runs of five characters; shorter lines have none.  A
+line's signature holds the smallest hashes of these runs under several orders.
+Lines that share a band of the signature are compared exactly with two of its lines.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.groups import components, saved
 
-#: Characters of the runs in signatures, and of those that are compared exactly.
-SIGNATURE_CHARS, EXACT_CHARS = 16, 5
-#: Bands and smallest hashes in each: lines with three in four runs in common share a band with probability 0.99.
-BANDS, BAND_ROWS = 6, 2
-#: Lines of fewer words are left as they are.
-LEAST_WORDS = 5
+#: Characters of the runs that are compared.
+RUN_CHARS = 5
+#: Bands and smallest hashes in each: lines with a similarity of 0.8 share a band with probability 0.995.
+BANDS, BAND_ROWS = 10, 4
+#: Bits of each smallest hash in a line's sketch, and standard deviations by which two sketches may differ more than expected.
+SKETCH_BITS, SKETCH_MARGIN = 3, 4
 #: Hashes are sorted out by at most so many remainders, which bounds what is broadcast.
 REMAINDERS = 1 << 20
-#: A run is captured where a word begins; then the word is passed over, or one character from U+2E80 on.
-WORD_RUNS = rf"(?s)(?=(\S.{{0,{SIGNATURE_CHARS - 1}}}))[\x21-\x{{2E7F}}]*+.?"
-ALL_RUNS = rf"(?s)(?=(.{{{EXACT_CHARS}}}))"
+#: Lines are cut into overlapping pieces that hold so many runs each, since short texts are quick to take runs from.
+PIECE_RUNS = 12
+PIECES = rf"(?s)(?=(.{{{RUN_CHARS},{PIECE_RUNS + RUN_CHARS - 1}}})).{{1,{PIECE_RUNS}}}"
+ALL_RUNS = rf"(?s)(?=(.{{{RUN_CHARS}}}))"
 
 
 def _id(doc_id: Column) -> Column:
@@ -33,9 +36,9 @@ def _id(doc_id: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its document, its position and two hashes that name it."""
+    """Every line that is not blank, with its document, its position and two hashes that name it."""
     lines = docs.select(_id(F.col("doc_id")).alias("id"), F.xxhash64("text").alias("text_hash"),
-                        F.posexplode(F.split("text", "\n")).alias("place", "line"))
+                        F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.col("line").rlike(r"\S"))
     return lines.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64("line", F.lit(1))})
 
 
@@ -47,49 +50,64 @@ def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
-    """Each distinct line with enough words: (h1, h2, first_id, repeated, bands)."""
-    # The array is bound to a name, else the expression is worked out again for each mention.
-    runs = F.transform(F.array(F.regexp_extract_all("line", F.lit(WORD_RUNS), F.lit(1))),
-                       lambda found: F.when(F.size(found) >= LEAST_WORDS, found))[0]
-    runs = _lines(docs).select("id", "place", "h1", "h2", F.explode_outer(runs).alias("run")).where("run is not null")
-    # Exclusive or with a constant puts equally spread hashes in another order.
-    orders = [(0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63) for k in range(BANDS * BAND_ROWS)]
-    least = runs.withColumn("run", F.xxhash64("run")).groupBy("h1", "h2").agg(
+    """Each distinct line: (h1, h2, first_id, repeated, bands, sketch)."""
+    pieces = _lines(docs).select("id", "place", "h1", "h2", F.explode_outer(
+        F.regexp_extract_all("line", F.lit(PIECES), F.lit(1))).alias("piece"))
+    runs = pieces.select("id", "place", "h1", "h2", F.explode(
+        F.array(*(F.substring("piece", k + 1, RUN_CHARS) for k in range(PIECE_RUNS)))).alias("run"))
+    whole = F.length("run") == RUN_CHARS
+    runs = runs.select("id", "place", "h1", "h2", *(F.when(whole, F.xxhash64("run", F.lit(n))).alias(f"r{n}") for n in range(BAND_ROWS)))
+    # Without its first bits, and exclusive or with a constant, a hash takes another place in the order.
+    least = runs.groupBy("h1", "h2").agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min("place").alias("low"), F.max("place").alias("high"),
-        *(F.min(F.col("run").bitwiseXOR(F.lit(x))).alias(f"m{k}") for k, x in enumerate(orders)))
-    bands = F.array(*(F.xxhash64(F.lit(k), *(f"m{k * BAND_ROWS + n}" for n in range(BAND_ROWS))) for k in range(BANDS)))
-    return least.select("h1", "h2", "first_id", ((F.col("first_id") < F.col("last_id")) | (F.col("low") < F.col("high")))
-                        .alias("repeated"), bands.alias("bands"))
+        *(F.min(F.shiftleft(f"r{n}", 3 * k).bitwiseXOR(F.lit((0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63)))).alias(f"m{k}_{n}")
+          for k in range(BANDS) for n in range(BAND_ROWS)))
+    names = [[f"m{k}_{n}" for n in range(BAND_ROWS)] for k in range(BANDS)]
+    bands = F.array(*(F.xxhash64(F.lit(k), *names[k]) for k in range(BANDS)))
+    half = BANDS * BAND_ROWS // 2
+    bits = [F.shiftleft(F.xxhash64(name).bitwiseAND(F.lit((1 << SKETCH_BITS) - 1)), SKETCH_BITS * (k % half))
+            for k, name in enumerate(sum(names, []))]
+    sketch = F.struct(reduce(Column.bitwiseOR, bits[:half]).alias("x"), reduce(Column.bitwiseOR, bits[half:]).alias("y"))
+    repeated = (F.col("first_id") < F.col("last_id")) | (F.col("low") < F.col("high"))
+    return least.where("m0_0 is not null").select("h1", "h2", "first_id", repeated.alias("repeated"), F.when(F.col("m0_0").isNotNull(), bands).alias("bands"),
+                        F.when(F.col("m0_0").isNotNull(), sketch).alias("sketch"))
+
+
+def _differing(a: str, b: str) -> Column:
+    """Number of bits in which two sketches differ."""
+    return F.bit_count(F.col(f"{a}.x").bitwiseXOR(F.col(f"{b}.x"))) + F.bit_count(F.col(f"{a}.y").bitwiseXOR(F.col(f"{b}.y")))
+
+
+def _most_differing(similarity: float) -> float:
+    """Bits in which the sketches of lines of the given similarity may differ; more have a probability below 0.001."""
+    apart, hashes = 1 - similarity, BANDS * BAND_ROWS
+    mean = apart * SKETCH_BITS / 2
+    return hashes * mean + SKETCH_MARGIN * sqrt(hashes * (apart * SKETCH_BITS * (SKETCH_BITS + 1) / 4 - mean * mean))
 
 
 def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
     """Groups (node, component) of distinct lines, by h1, chained by similar sets of runs of characters.
 
-    Each line is first compared with the one that shares most of its bands.
-    Of the other pairs only those are compared that this leaves in two groups.
+    Each line is compared with the smallest and the largest of its bands.  Pairs whose sketches differ too much are passed over.
     """
-    banded = signatures.select("h1", F.explode("bands").alias("band"))
-    hubs = saved(banded.groupBy("band").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high"), "line_bands")
-    pairs = banded.join(hubs, "band").select(F.col("h1").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    pairs = saved(pairs.where("a <> b").groupBy("a", "b").agg(F.count("*").alias("bands")), "line_pairs")
+    most = _most_differing(similarity)
+    banded = signatures.select("h1", "sketch", F.explode("bands").alias("band"))
+    line = F.struct("h1", "sketch")
+    hubs = saved(banded.groupBy("band").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low.h1 < high.h1"), "line_bands")
+    first = banded.join(hubs, "band").select("h1", "sketch", F.explode(F.array("low", "high")).alias("hub")).where("h1 <> hub.h1")
+    first = first.withColumn("bits", _differing("sketch", "hub.sketch")).where(F.col("bits") <= most)
+    first = saved(first.select(F.col("h1").alias("a"), F.col("hub.h1").alias("b")).distinct(), "line_pairs")
+    return components(saved(_similar(docs, signatures, first, similarity), "line_links"))
+
+
+def _similar(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of `pairs` (a, b) whose lines have at least the given Jaccard similarity of runs of characters."""
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct().join(
         signatures.select("h1", "first_id"), "h1"), "lines_to_compare")
     texts = _among(_lines(docs).select("h1", F.col("id").alias("first_id"), "line"), wanted).join(
         wanted, ["h1", "first_id"]).dropDuplicates(["h1"]).select("h1", "line")
     texts = saved(texts, "compared_lines")
-    first = pairs.groupBy("a").agg(F.max(F.struct("bands", "b")).alias("most")).select("a", F.col("most.b").alias("b"))
-    links = saved(_similar(first, texts, similarity), "line_links")
-    groups = saved(components(links), "line_groups")
-    left = pairs.select("a", "b")
-    for end in ("a", "b"):
-        left = left.join(groups.toDF(end, f"group_{end}"), end, "left")
-    left = left.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    return components(links.union(saved(_similar(left, texts, similarity), "line_links")))
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of `pairs` (a, b) whose lines have at least the given Jaccard similarity of runs of characters."""
+
     def runs(line: str) -> Column:
         return F.regexp_extract_all(line, F.lit(ALL_RUNS), F.lit(1))
 
@@ -123,8 +141,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Of all lines that equal each other or are linked by a Jaccard similarity of
     at least `similarity`, the first in the document of smallest doc_id stays.
-    Lines of fewer than five words stay; so do null texts.  A document of which
-    nothing is left has an empty text.  Repeated rows are treated as one
+    Lines of fewer than five characters stay; so do null texts.  A document of which nothing is left has an
+    empty text.  Repeated rows are treated as one
     document and repeated; rows without doc_id come after all others.  Other
     columns are kept; a column lines_dropped is replaced.
     """
