@@ -3,7 +3,8 @@
 Everything here is made of DataFrame functions.  Similar are lines by the Jaccard
 similarity of their sets of runs of five characters; shorter lines have none.  A
 line's signature holds the smallest hashes of these runs under several orders.
-Lines that share a band of the signature are compared exactly with two of its lines.
+Lines that share a band of the signature are compared exactly, first with one
+line each, then with all that this leaves in another group.
 """
 
 from __future__ import annotations
@@ -88,7 +89,10 @@ def _most_differing(similarity: float) -> float:
 def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
     """Groups (node, component) of distinct lines, by h1, chained by similar sets of runs of characters.
 
-    Each line is compared with the smallest and the largest of its bands.  Pairs whose sketches differ too much are passed over.
+    Each line is first compared with the likest of those that are the smallest
+    or largest of its bands, which joins most near-copies without comparing all
+    their pairs.  Then all pairs of a band are compared that this leaves in two
+    groups.  Pairs whose sketches differ too much are passed over.
     """
     most = _most_differing(similarity)
     banded = signatures.select("h1", "sketch", F.explode("bands").alias("band"))
@@ -96,8 +100,18 @@ def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> Dat
     hubs = saved(banded.groupBy("band").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low.h1 < high.h1"), "line_bands")
     first = banded.join(hubs, "band").select("h1", "sketch", F.explode(F.array("low", "high")).alias("hub")).where("h1 <> hub.h1")
     first = first.withColumn("bits", _differing("sketch", "hub.sketch")).where(F.col("bits") <= most)
-    first = saved(first.select(F.col("h1").alias("a"), F.col("hub.h1").alias("b")).distinct(), "line_pairs")
-    return components(saved(_similar(docs, signatures, first, similarity), "line_links"))
+    first = saved(first.groupBy(F.col("h1").alias("a")).agg(F.min(F.struct("bits", "hub.h1")).alias("hub")).select(
+        "a", F.col("hub.h1").alias("b")), "line_pairs")
+    links = saved(_similar(docs, signatures, first, similarity), "line_links")
+    groups = saved(components(links), "line_groups").toDF("h1", "component")
+    grouped = banded.join(hubs.select("band"), "band", "left_semi").join(groups, "h1", "left").select(
+        "band", "h1", "sketch", F.coalesce("component", "h1").alias("line_group"))
+    mixed = grouped.groupBy("band").agg(F.min("line_group").alias("low"), F.max("line_group").alias("high")).where("low < high")
+    grouped = saved(grouped.join(mixed.select("band"), "band", "left_semi"), "lines_in_mixed_bands")
+    left = grouped.alias("a").join(grouped.alias("b"), (F.col("a.band") == F.col("b.band")) & (
+        F.col("a.line_group") < F.col("b.line_group")) & (_differing("a.sketch", "b.sketch") <= most))
+    left = saved(left.select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b")).distinct(), "line_pairs")
+    return components(links.union(saved(_similar(docs, signatures, left, similarity), "line_links")))
 
 
 def _similar(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
