@@ -1,6 +1,7 @@
 """Lines that repeat across documents, exactly or nearly: one of each group of near-copies is kept.
 
-Everything here is made of DataFrame functions.  Similar are lines by the Jaccard
+Everything here is made of DataFrame functions.  Lines that equal each other are
+found by their hashes, whatever their length.  Similar are lines by the Jaccard
 similarity of their sets of runs of five characters; shorter lines have none.  A
 line's signature holds the smallest hashes of these runs under several orders.
 Lines that share a band of the signature are compared exactly, first with one
@@ -51,7 +52,7 @@ def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
-    """Each distinct line: (h1, h2, first_id, repeated, bands, sketch)."""
+    """Each distinct line: (h1, h2, first_id, repeated, bands, sketch); the last two are null for lines without runs."""
     pieces = _lines(docs).select("id", "place", "h1", "h2", F.explode_outer(
         F.regexp_extract_all("line", F.lit(PIECES), F.lit(1))).alias("piece"))
     runs = pieces.select("id", "place", "h1", "h2", F.explode(
@@ -70,7 +71,7 @@ def line_signatures(docs: DataFrame) -> DataFrame:
             for k, name in enumerate(sum(names, []))]
     sketch = F.struct(reduce(Column.bitwiseOR, bits[:half]).alias("x"), reduce(Column.bitwiseOR, bits[half:]).alias("y"))
     repeated = (F.col("first_id") < F.col("last_id")) | (F.col("low") < F.col("high"))
-    return least.where("m0_0 is not null").select("h1", "h2", "first_id", repeated.alias("repeated"), F.when(F.col("m0_0").isNotNull(), bands).alias("bands"),
+    return least.select("h1", "h2", "first_id", repeated.alias("repeated"), F.when(F.col("m0_0").isNotNull(), bands).alias("bands"),
                         F.when(F.col("m0_0").isNotNull(), sketch).alias("sketch"))
 
 
@@ -155,7 +156,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Of all lines that equal each other or are linked by a Jaccard similarity of
     at least `similarity`, the first in the document of smallest doc_id stays.
-    Lines of fewer than five characters stay; so do null texts.  A document of which nothing is left has an
+    Blank lines stay; so do null texts.  Lines of fewer than five characters go
+    only if they equal another.  A document of which nothing is left has an
     empty text.  Repeated rows are treated as one
     document and repeated; rows without doc_id come after all others.  Other
     columns are kept; a column lines_dropped is replaced.
