@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.byte_pairs import decode_texts, encode_texts
 from starmart.llm.decontamination import benchmark_leaks
+from starmart.llm.fill_in_middle import fill_in_middle, original_text
 from starmart.llm.language import identify_languages, train_languages
 from starmart.llm.learning import held_out
 from starmart.llm.main_text import extract_main_text
@@ -93,3 +94,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score, learnt from the labelled ones."""
     docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
     return score_toxicity(docs, train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")))
+
+
+def rearranged_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle at the end: sizes of the parts, digests of the result and of the text put back."""
+    made = fill_in_middle(_read(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
