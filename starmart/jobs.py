@@ -281,8 +281,8 @@ def imports_by_section_ranked(spark: SparkSession, source_dir: str, municipality
 
 
 def slice_dice_imports(spark: SparkSession, source_dir: str, municipality: str | None = None,
-                       state: str | None = None, heading: int = 8805) -> DataFrame:
-    """Yearly import value of one municipality for one heading number, ordered by year."""
+                       state: str | None = None, heading: int | None = None) -> DataFrame:
+    """Yearly import value of one municipality for one heading number (by default its top import), ordered by year."""
     wh = open_warehouse(spark, source_dir)
     return reports.slice_dice_imports(wh, *_place(wh, municipality, state), heading=heading)
 
@@ -585,7 +585,7 @@ def sql_over_views(spark: SparkSession, source_dir: str, sql: str = REGION_CHAPT
 
 
 def report_suite_export(spark: SparkSession, source_dir: str, municipality: str | None = None,
-                        state: str | None = None, section: str = "XVI", heading: int = 8805, year: int = 2021,
+                        state: str | None = None, section: str = "XVI", heading: int | None = None, year: int = 2021,
                         feed_state: str | None = None) -> DataFrame:
     """Run the ten audit and OLAP statements over a stored warehouse; save three results.
 

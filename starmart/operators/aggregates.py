@@ -30,7 +30,8 @@ def rollup_levels(df: DataFrame, levels: Sequence[Sequence[str]], aggs: Sequence
     form one level (a code and its label, say).  Level 0 is the finest
     grouping, the last level the grand total; rolled-up columns are NULL.
     Built with grouping sets and `grouping_id`, so a NULL member of a level
-    is kept apart from a subtotal.
+    is kept apart from a subtotal.  The grand total is there even if `df` has
+    no rows; its sums are then NULL.
     """
     flat = [c for level in levels for c in level]
     sets = [[c for level in levels[:n] for c in level] for n in range(len(levels), -1, -1)]
@@ -45,7 +46,12 @@ def rollup_levels(df: DataFrame, levels: Sequence[Sequence[str]], aggs: Sequence
         cond = F.col(gid) == F.lit(mask)
         value = F.lit(len(levels) - depth)
         level_expr = F.when(cond, value) if level_expr is None else level_expr.when(cond, value)
-    return out.withColumn(level_col, level_expr.cast("int")).drop(gid)
+    out = out.withColumn(level_col, level_expr.cast("int")).drop(gid)
+    # Grouping sets of no rows have no grand total, so one without values joins the few rows that are left.
+    total = df.sparkSession.range(1).select(*(
+        F.lit(len(levels) if field.name == level_col else None).cast(field.dataType).alias(field.name) for field in out.schema))
+    measures = [name for name in out.columns if name not in (*flat, level_col)]
+    return out.unionByName(total).groupBy(*flat, level_col).agg(*(F.max(name).alias(name) for name in measures))
 
 
 def pivot_sum(df: DataFrame, rows: Sequence[str], column: str, members: Sequence[object],

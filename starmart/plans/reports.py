@@ -1,9 +1,9 @@
 """OLAP reports about one municipality: roll-ups, slices, dices, pivots, drill-across.
 
 Every report takes a `Warehouse` and plain parameters.  A municipality is
-given by name and state; its rows are selected by joining the fact to the
-matching dimension rows (a handful), so the fact is scanned once
-with only the columns the report needs.
+given by name and state; its rows are those whose key the matching dimension
+rows (a handful) have.  A stored fact is sorted by that key within each year,
+and only the parts of its files that can hold such keys are read.
 """
 
 from __future__ import annotations
@@ -30,10 +30,15 @@ def municipality_rows(wh: Warehouse, name: str, state: str) -> DataFrame:
 def for_municipality(wh: Warehouse, fact: DataFrame, name: str, state: str) -> DataFrame:
     """Fact rows of one municipality: those that match its dimension rows.
 
-    To push the filter into the scan of a stored fact instead, filter by the
-    municipality's key, as `slice_by_surrogate_key` does.
+    The scan of a stored fact gets the smallest and largest matching key as
+    filters, once the dimension has told them.
     """
     members = municipality_rows(wh, name, state).select("municipality_key")
+    if wh.stored:
+        least = members.agg(F.min("municipality_key")).scalar()
+        # Not F.max: Spark would merge two such subqueries into one whose parts it can't push into a scan.
+        most = members.sort(F.desc("municipality_key")).limit(1).scalar()
+        fact = fact.where((F.col("municipality_key") >= least) & (F.col("municipality_key") <= most))
     return fact.join(members, "municipality_key", "left_semi")
 
 
@@ -78,11 +83,19 @@ def imports_by_section_ranked(wh: Warehouse, name: str, state: str) -> DataFrame
             .orderBy(F.desc_nulls_last("fob_value"), "section_code"))
 
 
-def slice_dice_imports(wh: Warehouse, name: str, state: str, heading: int = 8805) -> DataFrame:
-    """Yearly import value of one municipality for one heading number, ordered by year."""
+def slice_dice_imports(wh: Warehouse, name: str, state: str, heading: int | None = None) -> DataFrame:
+    """Yearly import value of one municipality for one heading number, ordered by year.
+
+    Without a number, it is the heading that the municipality imports most.
+    """
     rows = drop_null_keys(wh.fact_import, ["product_key", "calendar_key", "municipality_key"])
     rows = for_municipality(wh, rows, name, state)
-    products = _products(wh, "heading_code").where(code_denotes_number("heading_code", heading))
+    if heading is None:
+        top = top_imported_products(wh, name, state, k=1).first()
+        wanted = F.col("heading_code") == F.lit(top and top["heading_code"])
+    else:
+        wanted = code_denotes_number("heading_code", heading)
+    products = _products(wh, "heading_code").where(wanted)
     return (rows.join(products.select("product_key"), "product_key", "left_semi")
             .groupBy("year").agg(F.sum("fob_value").alias("fob_value"))
             .orderBy("year"))
@@ -128,7 +141,8 @@ def rollup_subtotals(wh: Warehouse, name: str, state: str) -> DataFrame:
     """Export value by year and section, with a subtotal per year and a grand total.
 
     Section code and label form one level: grouping sets (year, code,
-    label), (year) and ().
+    label), (year) and ().  Without exports only the grand total is left,
+    with a NULL value.
     """
     rows = drop_null_keys(wh.fact_export, ["product_key", "calendar_key", "municipality_key"])
     rows = for_municipality(wh, rows, name, state).join(_products(wh, "section_code", "section_label"), "product_key")

@@ -13,7 +13,7 @@ from starmart.sources.csv import (
     write_lake_csv,
     write_result_csv,
 )
-from starmart.sources.lake import land_trade_lines, read_lake, with_flow
+from starmart.sources.lake import land_trade_lines, read_lake, replace_lake_part, with_flow
 from starmart.sources.parquet import append_table, overwrite_table, read_table, replace_partitions, save_result
 from starmart.sources.tables import RAW_TABLE_NAMES, REVENUE_COLUMNS, TRADE_COLUMNS, TRADE_FLOWS, RawTables
 
@@ -37,6 +37,7 @@ __all__ = [
     "read_result_csv",
     "read_table",
     "read_zipped_csv",
+    "replace_lake_part",
     "replace_partitions",
     "save_result",
     "with_flow",

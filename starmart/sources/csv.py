@@ -30,6 +30,9 @@ LAKE_DIALECT = {
 # empty field ("") stays empty text, so the null marker must differ from "".
 READ_OPTIONS = {**LAKE_DIALECT, "nullValue": "\u0000"}
 
+# Compare each file's header with the declared columns: with all of them, also when a query needs a few or none.
+CHECKED_HEADER = {"enforceSchema": False, "columnPruning": False}
+
 # Declared schema of the yearly trade files (positional in the lake, checked by name here).
 TRADE_CSV_SCHEMA = (
     "CO_ANO int, CO_MES int, SH4 string, CO_PAIS string, SG_UF_MUN string, "
@@ -59,14 +62,14 @@ def read_csv_declared(spark: SparkSession, path: str, schema: str | StructType,
     columns in order, or the read fails, also if it needs only some of them.
     """
     return (spark.read.schema(schema)
-            .options(**READ_OPTIONS, mode="PERMISSIVE", enforceSchema=not check_header, columnPruning=not check_header)
+            .options(**READ_OPTIONS, **(CHECKED_HEADER if check_header else {}), mode="PERMISSIVE")
             .csv(path))
 
 
 def read_csv_quoted(spark: SparkSession, path: str, schema: str | StructType = PRODUCTS_CSV_SCHEMA) -> DataFrame:
     """Read lake CSV whose quoted fields hold doubled quotes, separators or line breaks."""
     return (spark.read.schema(schema)
-            .options(**READ_OPTIONS, multiLine=True, mode="PERMISSIVE", enforceSchema=False)
+            .options(**READ_OPTIONS, **CHECKED_HEADER, multiLine=True, mode="PERMISSIVE")
             .csv(path))
 
 
@@ -77,7 +80,7 @@ def read_csv_directory(spark: SparkSession, folder: str, schema: str | StructTyp
     Sub-folders are searched too, and their names are not read as columns.
     """
     return (spark.read.schema(schema)
-            .options(**READ_OPTIONS, mode="PERMISSIVE", enforceSchema=False,
+            .options(**READ_OPTIONS, **CHECKED_HEADER, mode="PERMISSIVE",
                      timestampNTZFormat=timestamp_format, pathGlobFilter="*.csv", recursiveFileLookup=True)
             .csv(folder))
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import checks, reports
+from starmart.plans import checks, reports, revenue, trade
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.tables import RawTables
 from tests.lake import write_lake
@@ -83,6 +83,8 @@ def test_statements(wh):
         [("XVII", 410), ("I", 70), ("XVI", 40)]
     assert rows(reports.slice_dice_imports(wh, n, s, 8805)) == [(2020, 350), (2021, 60)]
     assert rows(reports.slice_dice_imports(wh, n, s, 101)) == [(2022, 70)]
+    assert rows(reports.slice_dice_imports(wh, n, s)) == [(2020, 350), (2021, 60)]  # its top import is 8805
+    assert rows(reports.slice_dice_imports(wh, "NOWHERE", s)) == []
     origin = {r[0]: r[2] for r in rows(reports.revenue_by_origin(wh, n, s, 2021))}
     assert origin == {"111": Decimal("200.50"), "112": Decimal("-0.25")}
     assert rows(reports.drill_across_trade_balance(wh, n, s)) == [(2020, 500, 350, 150), (2021, 50, 100, -50)]
@@ -102,6 +104,12 @@ def test_rollup_subtotals_add_up(wh):
     assert sum(r[4] for r in by_level[1]) == 565
 
 
+def test_rollups_without_rows_have_an_empty_grand_total(wh):
+    assert rows(reports.rollup_subtotals(wh, "VILA NOVA", "SP")) == [(2, None, None, None, None)]
+    assert rows(revenue.revenue_rollup_type_hierarchy(wh, year=1950)) == [("total", None, None, None, None, None)]
+    assert [tuple(r)[-1] for r in trade.trade_rollup_region_state(wh, year=1950).collect()] == [None]
+
+
 def test_pivot_matches_origin_totals(wh):
     wide = reports.pivot_wide(wh, "SAO CARLOS", "SP", 2021).collect()
     totals = {r["origin_code"]: sum((r[f"m{m:02d}"] or 0) for m in range(1, 13)) for r in wide}

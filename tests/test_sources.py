@@ -21,7 +21,7 @@ from starmart.sources.csv import (
     write_lake_csv,
     write_result_csv,
 )
-from starmart.sources.lake import land_trade_lines, read_lake
+from starmart.sources.lake import land_trade_lines, read_lake, replace_lake_part, with_flow
 from starmart.sources.parquet import overwrite_table, read_table
 
 
@@ -49,11 +49,14 @@ def test_declared_scan_keeps_codes_and_nulls_bad_numbers(spark, scratch):
                    (2021, None, "0102", None, "SP", "1000002", None, 7)]
 
 
-def test_declared_scan_rejects_reordered_header(spark, scratch):
+@pytest.mark.parametrize("use", [lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("VL_FOB").collect()],
+                         ids=["all columns", "count", "a column that has not moved"])
+@pytest.mark.parametrize("read", [read_csv_declared, read_csv_directory, read_csv_quoted])
+def test_reordered_header_is_rejected_whatever_is_read(spark, scratch, read, use):
     path = _write(f"{scratch}/bad.csv", "CO_MES;CO_ANO;SH4;CO_PAIS;SG_UF_MUN;CO_MUN;KG_LIQUIDO;VL_FOB\n"
                                         "1;2021;0101;013;SP;1000001;5;3\n")
     with pytest.raises(Exception, match="(?s)header"):
-        read_csv_declared(spark, path, TRADE_CSV_SCHEMA).collect()
+        use(read(spark, path, TRADE_CSV_SCHEMA))
 
 
 def test_quoted_scan_keeps_quotes_and_separators(spark, scratch):
@@ -117,6 +120,30 @@ def test_lake_reload_replaces_only_one_flow_and_year(spark, scratch):
     assert got == [("export", 2021, 3), ("import", 2020, 1), ("import", 2021, 20), ("import", 2021, 21)]
 
 
+def test_lake_part_is_replaced_even_by_nothing(spark, scratch):
+    schema = ("co_ano int, co_mes int, sh4 string, co_pais string, sg_uf_mun string, co_mun string, "
+              "kg_liquido bigint, vl_fob bigint, published_at timestamp_ntz")
+    t, lake = dt.datetime(2021, 1, 1), f"{scratch}/lake"
+
+    def lines(*made):
+        return spark.createDataFrame([(year, 1, "0101", "013", "SP", "1", 1, value, t) for year, value in made], schema)
+
+    def held():
+        return sorted((r["flow"], r["year"], r["vl_fob"]) for r in read_lake(spark, lake).collect())
+
+    for flow in ("import", "export"):
+        land_trade_lines(with_flow(lines((2020, 1), (2021, 2), (2021, 3)), flow), lake)
+    others = [("export", 2020, 1), ("export", 2021, 2), ("export", 2021, 3), ("import", 2020, 1)]
+    replace_lake_part(lines((2021, 7)), lake, "import", 2021)
+    assert held() == [*others, ("import", 2021, 7)]
+    with pytest.raises(Exception, match="line of year 2022"):
+        replace_lake_part(lines((2021, 8), (2022, 9)), lake, "import", 2021)
+    assert held() == [*others, ("import", 2021, 7)]
+    for _ in range(2):
+        replace_lake_part(lines(), lake, "import", 2021)
+        assert held() == others
+
+
 def test_overwrite_leaves_no_old_file(spark, scratch):
     path = f"{scratch}/t"
     overwrite_table(spark.range(10), path)
