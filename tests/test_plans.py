@@ -43,20 +43,32 @@ def test_top_k_per_group_limits_before_the_shuffle(wh):
     assert "WindowGroupLimit" in plan and ", Partial" in plan
 
 
-def test_surrogate_key_slice_is_pushed_to_a_stored_fact(spark, sample_dir):
-    folder = build_warehouse(RawTables(spark, sample_dir), fresh_folder(spark, "plan_test"))
-    stored = Warehouse.load(spark, folder)
+@pytest.fixture(scope="module")
+def stored(spark, sample_dir):
+    return Warehouse.load(spark, build_warehouse(RawTables(spark, sample_dir), fresh_folder(spark, "plan_test")))
+
+
+def test_surrogate_key_slice_is_pushed_to_a_stored_fact(stored):
     plan = _plan(reports.slice_by_surrogate_key(stored, 1, 2))
     assert "PushedFilters: [IsNotNull(product_key), IsNotNull(municipality_key), EqualTo(product_key,1)" in plan
 
 
-def test_municipality_reports_are_equal_over_a_stored_build(spark, sample_dir):
-    folder = build_warehouse(RawTables(spark, sample_dir), fresh_folder(spark, "plan_test"))
-    stored = Warehouse.load(spark, folder)
-    lazy = jobs.open_warehouse(spark, sample_dir)
-    name, state = jobs._place(lazy, None, None)
-    assert [tuple(r) for r in reports.rollup_exports_by_section(stored, name, state).collect()] == \
-        [tuple(r) for r in reports.rollup_exports_by_section(lazy, name, state).collect()]
+MUNICIPALITY_REPORTS = [
+    reports.rollup_revenue_by_year, reports.rollup_exports_by_section, reports.imports_by_section_ranked,
+    reports.slice_dice_imports, reports.revenue_by_origin, reports.drill_across_trade_balance, reports.rollup_subtotals,
+    reports.pivot_wide, reports.dice_member_list, reports.top_imported_products, revenue.revenue_by_period_labels,
+]
+
+
+@pytest.mark.parametrize("report", MUNICIPALITY_REPORTS, ids=lambda x: x.__name__)
+def test_municipality_is_pushed_to_stored_facts(spark, wh, stored, report):
+    place = jobs._place(wh, None, None)
+    found = report(stored, *place)
+    explained = found._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    facts = [x for x in explained.splitlines() if "PushedFilters" in x and "IsNotNull(municipality_key)" in x]
+    assert facts and all("GreaterThanOrEqual(municipality_key," in x and "LessThanOrEqual(municipality_key," in x for x in facts)
+    assert sorted(map(str, found.collect())) == sorted(map(str, report(wh, *place).collect()))
 
 
 def test_revenue_lines_are_not_shuffled_by_type(spark, wh):
