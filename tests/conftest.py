@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))  # Python workers import the package from here
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     session = (SparkSession.builder.master("local[4]")
                .appName("starmart-tests")
                .config("spark.sql.shuffle.partitions", "8")

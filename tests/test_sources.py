@@ -104,6 +104,23 @@ def test_zip_ingest_reads_every_member_and_quoted_line_breaks(spark, scratch):
                           (2021, 2, "x", "NA", t1), (2022, 3, "Ímã", "2,50", t2)], key=str)
 
 
+def test_each_zip_member_is_a_partition_of_its_own(spark, scratch):
+    os.makedirs(f"{scratch}/zips/deeper")
+    lines = "".join(f"{k};value {k}\n" for k in range(200_000))  # several parsing blocks
+    with zipfile.ZipFile(f"{scratch}/zips/deeper/a.zip", "w", zipfile.ZIP_DEFLATED) as zf:
+        for name in ("1.csv", "2.CSV", "folder/3.csv", "notes.txt"):
+            zf.writestr(name, "n;text\n" + lines)
+        zf.writestr("nothing.csv", "")
+        zf.writestr("header.csv", "n;text\n")
+    zipfile.ZipFile(f"{scratch}/zips/empty.zip", "w").close()
+    schema = StructType([StructField("text", StringType()), StructField("n", IntegerType())])
+    found = read_zipped_csv(spark, f"file:{scratch}/zips", schema)
+    counts = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n"), F.min("text")).collect()
+    assert [tuple(r)[1:] for r in counts] == [(200_000, 199_999, "value 0")] * 3
+    assert read_zipped_csv(spark, f"{scratch}/zips/deeper/a.zip", schema).count() == 600_000
+    assert read_zipped_csv(spark, f"{scratch}/zips/empty.zip", schema).count() == 0
+
+
 def test_lake_reload_replaces_only_one_flow_and_year(spark, scratch):
     schema = ("co_ano int, co_mes int, sh4 string, co_pais string, sg_uf_mun string, co_mun string, "
               "kg_liquido bigint, vl_fob bigint, published_at timestamp_ntz, flow string")
