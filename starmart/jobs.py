@@ -34,10 +34,11 @@ from starmart.plans.warehouse import (
     busiest_feed_municipality,
     is_stored_build,
     stored_row_counts,
+    write_revenue_parts,
 )
 from starmart.sources import csv as csv_io
 from starmart.sources.lake import land_trade_lines, read_lake, with_flow
-from starmart.sources.parquet import overwrite_table, read_table, save_result
+from starmart.sources.parquet import overwrite_table, read_table, save_result, write_outcomes
 from starmart.sources.tables import RAW_TABLE_NAMES, REVENUE_COLUMNS, TRADE_COLUMNS, TRADE_FLOWS, RawTables
 from starmart.workspace import fresh_folder
 
@@ -146,15 +147,14 @@ def surrogate_key_hash(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_revenue(spark: SparkSession, source_dir: str, feed_state: str | None = None) -> DataFrame:
     """Revenue lines with their four keys and parsed amount, stored by year; unresolved lines stored beside them.
 
-    The job fails unless stored facts and rejects add up to the input lines.
+    Lines are resolved and written once.  The job fails unless stored facts and
+    rejects add up to the input lines.
     """
     wh = open_warehouse(spark, source_dir, feed_state)
-    folder = fresh_folder(spark, "fact_revenue")
-    kept = _write_counted(wh.fact_revenue, f"{folder}/fact_revenue", ["year"])
-    dropped = _write_counted(wh.revenue_rejects, f"{folder}/revenue_rejects")
-    _expect("fact_revenue and rejects", kept + dropped, wh.raw.revenue_lines.count())
-    return spark.read.schema(fact_plans.FACT_REVENUE_SCHEMA).parquet(f"{folder}/fact_revenue").select(
-        *fact_plans.FACT_REVENUE_COLUMNS)
+    parts = write_revenue_parts(fresh_folder(spark, "fact_revenue"), wh.resolved_revenue)
+    _expect("fact_revenue and rejects", sum(rows for _, rows, _, _ in parts), wh.raw.revenue_lines.count())
+    path = {name: path for name, _, path, _ in parts}["fact_revenue"]
+    return spark.read.schema(fact_plans.FACT_REVENUE_SCHEMA).parquet(path).select(*fact_plans.FACT_REVENUE_COLUMNS)
 
 
 def fact_import(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,11 +426,9 @@ def revenue_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_late_rows_split(spark: SparkSession, source_dir: str, max_days: int = 90) -> DataFrame:
     """Late revenue lines, written to a side table and returned; on-time lines go to the load."""
-    late, on_time = revenue.revenue_late_rows_split(RawTables(spark, source_dir).revenue_lines, max_days)
-    folder = fresh_folder(spark, "revenue_late_rows")
-    overwrite_table(late, f"{folder}/late_lines")
-    overwrite_table(on_time, f"{folder}/on_time_lines")
-    return spark.read.parquet(f"{folder}/late_lines").select(*REVENUE_COLUMNS, "days_late")
+    lines = revenue.late_flagged(RawTables(spark, source_dir).revenue_lines, max_days)
+    _, path = write_outcomes(lines, fresh_folder(spark, "revenue_late_rows"), "late")[True]
+    return spark.read.parquet(path).select(*REVENUE_COLUMNS, "days_late")
 
 
 # -- trade analytics --------------------------------------------------------------
@@ -504,13 +502,11 @@ def trade_lines_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate both flows: valid lines and quarantined lines (with reasons) are stored; returns the quarantine."""
     raw = RawTables(spark, source_dir)
     checked = trade.validate_trade_lines(raw)
-    folder = fresh_folder(spark, "trade_validation")
-    failing = F.size("reasons") > 0
-    valid = _write_counted(checked.where(~failing).drop("reasons"), f"{folder}/valid_lines", ["flow"])
-    quarantined = _write_counted(checked.where(failing), f"{folder}/quarantine", ["flow"])
-    _expect("valid + quarantined trade lines", valid + quarantined,
+    stored = write_outcomes(checked.withColumn("valid", F.size("reasons") == 0), fresh_folder(spark, "trade_validation"),
+                            "valid", ["flow"])
+    _expect("valid + quarantined trade lines", sum(rows for rows, _ in stored.values()),
             raw.trade_imports.count() + raw.trade_exports.count())
-    return spark.read.schema(checked.schema).parquet(f"{folder}/quarantine").select("flow", *TRADE_COLUMNS, "reasons")
+    return spark.read.schema(checked.schema).parquet(stored[False][1]).select("flow", *TRADE_COLUMNS, "reasons")
 
 
 def lake_land_partitioned(spark: SparkSession, source_dir: str, lake: str | None = None) -> DataFrame:

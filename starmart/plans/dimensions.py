@@ -164,6 +164,11 @@ def funding_source_key_of(fund_code: str, fund_label: str, earmark_code: str, ea
     return hash_key([joined_text(fund_code, fund_label), joined_text(earmark_code, earmark_label)])
 
 
+def revenue_texts(revenue_lines: DataFrame) -> DataFrame:
+    """Distinct combinations of the eight `code - label` texts, all that the two dimensions below need of the lines."""
+    return revenue_lines.select(*(src for src, _ in REVENUE_TYPE_LEVELS + FUNDING_SOURCE_PARTS)).distinct()
+
+
 def dim_revenue_type(revenue_lines: DataFrame) -> DataFrame:
     """Every distinct six-level revenue type seen in the lines, NULL equal to NULL.
 

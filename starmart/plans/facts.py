@@ -15,7 +15,7 @@ load is therefore one scan and one pipelined stage, with no shuffle of the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import parse_decimal_comma
@@ -41,6 +41,9 @@ FACT_REVENUE_SCHEMA = ("municipality_key bigint, calendar_key bigint, funding_so
                        "amount decimal(20,2), year int")
 FACT_REVENUE_KEYS = ("municipality_key", "calendar_key", "funding_source_key", "revenue_type_key")
 
+REVENUE_REJECT_SCHEMA = (f"ano_exercicio int, mes_referencia int, {' string, '.join(REVENUE_COLUMNS[2:-1])} string, "
+                         "published_at timestamp_ntz, reasons array<string>")
+
 # Names of the keys a revenue line can fail to resolve, in sorted order.
 REVENUE_KEY_REASONS = (
     ("calendar", "calendar_key"),
@@ -111,12 +114,22 @@ def revenue_fact_rows(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("resolved")).select(*FACT_REVENUE_COLUMNS)
 
 
+def failed_keys() -> Column:
+    """Sorted names of the keys that a resolved revenue line lacks."""
+    return F.array_compact(F.array(*[F.when(F.col(key).isNull(), F.lit(name)) for name, key in REVENUE_KEY_REASONS]))
+
+
 def revenue_reject_rows(resolved: DataFrame) -> DataFrame:
     """Dropped lines, raw columns unchanged, with the sorted list of failed keys."""
-    reasons = F.array_compact(F.array(*[
-        F.when(F.col(key).isNull(), F.lit(name)) for name, key in REVENUE_KEY_REASONS
-    ]))
-    return resolved.where(~F.col("resolved")).select(*REVENUE_COLUMNS, reasons.alias("reasons"))
+    return resolved.where(~F.col("resolved")).select(*REVENUE_COLUMNS, failed_keys().alias("reasons"))
+
+
+def revenue_outcomes(resolved: DataFrame) -> DataFrame:
+    """Every line once, with its fact row where `loaded`, and elsewhere as it was with the keys it failed."""
+    loaded = F.col("resolved")
+    fact = [F.when(loaded, F.col(c)).alias(c) for c in FACT_REVENUE_COLUMNS]
+    raw = [F.when(~loaded, F.col(c)).alias(c) for c in REVENUE_COLUMNS]
+    return resolved.select(loaded.alias("loaded"), *fact, *raw, F.when(~loaded, failed_keys()).alias("reasons"))
 
 
 def build_revenue_fact(lines: DataFrame, municipality_lookup: DataFrame) -> DataFrame:

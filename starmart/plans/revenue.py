@@ -178,16 +178,13 @@ def days_late(lines: DataFrame) -> DataFrame:
             .drop("__end"))
 
 
-def revenue_late_rows_split(lines: DataFrame, max_days: int = 90) -> tuple[DataFrame, DataFrame]:
-    """(late, on_time): lines published more than `max_days` after their month, and the rest.
+def late_flagged(lines: DataFrame, max_days: int = 90) -> DataFrame:
+    """Add `days_late` and `late`: whether a line was published more than `max_days` after its month.
 
     A line with no valid reference month counts as late.
     """
-    flagged = days_late(lines.select(*REVENUE_COLUMNS))
-    late_cond = F.col("days_late").isNull() | (F.col("days_late") > max_days)
-    late = flagged.where(late_cond)
-    on_time = flagged.where(~late_cond).select(*REVENUE_COLUMNS)
-    return late, on_time
+    return days_late(lines.select(*REVENUE_COLUMNS)).withColumn(
+        "late", F.col("days_late").isNull() | (F.col("days_late") > max_days))
 
 
 def municipality_revenue_trade_drill_across(wh: Warehouse) -> DataFrame:
@@ -212,7 +209,7 @@ def municipality_revenue_trade_drill_across(wh: Warehouse) -> DataFrame:
 def revenue_late_share_by_body(lines: DataFrame, max_days: int = 90) -> DataFrame:
     """Per reporting body and fiscal year: lines, late lines and their share.
 
-    Late as in `revenue_late_rows_split`: published more than `max_days`
+    Late as in `late_flagged`: published more than `max_days`
     after the reference month ended, or without a valid month.  Shows which
     bodies publish late, the main source of restated totals.
     """

@@ -15,7 +15,16 @@ from starmart.functions.amounts import money
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
 from starmart.plans.revenue import name_form
-from starmart.plans.warehouse import REJECTS, Warehouse, record_parts, recorded, stored_row_counts, write_part
+from starmart.plans.warehouse import (
+    REJECTS,
+    TEXTS,
+    Warehouse,
+    record_parts,
+    recorded,
+    stored_row_counts,
+    write_part,
+    write_revenue_parts,
+)
 from starmart.sources.tables import RawTables
 
 
@@ -32,19 +41,19 @@ def refresh_warehouse(folder: str, delivered: RawTables, delivery: str) -> DataF
     if not recorded(spark, folder, entry):
         lookup = dims.revenue_municipality_lookup(wh.dim_municipality, wh.feed_state)
         resolved = facts.resolve_revenue_lines(delivered.revenue_lines, lookup)
+        texts = write_part(folder, TEXTS, dims.revenue_texts(delivered.revenue_lines))
+        parts, delivered_texts = [(TEXTS, *texts, False)], spark.read.parquet(texts[1])
         new = {
-            "dim_revenue_type": dims.dim_revenue_type(delivered.revenue_lines).join(
-                wh.dim_revenue_type, "revenue_type_key", "left_anti"),
-            "dim_funding_source": dims.dim_funding_source(delivered.revenue_lines).join(
+            "dim_revenue_type": dims.dim_revenue_type(delivered_texts).join(wh.dim_revenue_type, "revenue_type_key", "left_anti"),
+            "dim_funding_source": dims.dim_funding_source(delivered_texts).join(
                 wh.dim_funding_source, "funding_source_key", "left_anti"),
-            REJECTS: facts.revenue_reject_rows(resolved),
-            "fact_revenue": facts.revenue_fact_rows(resolved),
         }
         for flow in ("import", "export"):
             new[f"fact_{flow}"] = facts.build_trade_fact(delivered.trade(flow), wh.dim_product, wh.dim_country,
                                                          wh.dim_municipality)
-        parts = [(name, *write_part(folder, name, rows, ["year"] if name.startswith("fact") else None), False)
-                 for name, rows in new.items()]
+        parts += [(name, *write_part(folder, name, rows, ["year"] if name.startswith("fact") else None), False)
+                  for name, rows in new.items()]
+        parts += write_revenue_parts(folder, resolved)
         record_parts(spark, folder, [part for part in parts if part[1]] + [(entry, 0, None, False)])
     after = stored_row_counts(spark, folder)
     return before.withColumnRenamed("row_count", "rows_before").join(after, "table_name").select(

@@ -4,9 +4,9 @@
 lazily over the raw tables (`Warehouse.from_raw`), so a query builds only
 what it reads, or loaded from a stored build (`Warehouse.load`).
 
-`build_warehouse` stores a build: dimensions first, then the revenue lines
-that did not resolve, then facts partitioned by year, each build in a fresh folder with a manifest that records every
-stored table.  The folder is marked complete only after the last table, so
+`build_warehouse` stores a build: dimensions first, then facts partitioned by
+year, with the revenue lines that did not resolve beside them.  Each build has
+a folder of its own with a manifest that records every stored table.  The folder is marked complete only after the last table, so
 a stopped build is never mistaken for a finished one, readers keep seeing
 the previous complete build, and a rerun resumes where the stopped one left
 off.
@@ -25,9 +25,9 @@ from pyspark.sql.utils import AnalysisException
 
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
-from starmart.sources.parquet import balanced_partitions, write_new_table
+from starmart.sources.parquet import balanced_partitions, write_new_table, write_outcomes
 from starmart.sources.tables import RAW_TABLE_NAMES, RawTables
-from starmart.workspace import fresh_folder
+from starmart.workspace import create_once, fresh_folder
 
 DIMENSIONS = ("dim_calendar", "dim_municipality", "dim_country", "dim_product", "dim_revenue_type",
               "dim_funding_source")
@@ -35,9 +35,12 @@ FACTS = ("fact_revenue", "fact_import", "fact_export")
 TABLES = DIMENSIONS + FACTS
 #: Revenue lines that the fact load set aside, stored beside the facts.
 REJECTS = "revenue_rejects"
+#: Distinct texts of the revenue lines, from which two dimensions are made.
+TEXTS = "revenue_texts"
 
 MANIFEST = "_manifest"
-COMPLETE, FAILED, INPUTS = "_complete", "_failed", "_inputs"
+COMPLETE, FAILED, INPUTS, RELEASED = "_complete", "_failed", "_inputs", "_released"
+CLAIMS = "_claims"
 MANIFEST_SCHEMA = "build string, table_name string, row_count bigint, stored_at string, path string, replaces boolean"
 
 
@@ -87,11 +90,13 @@ class Warehouse:
         Without `feed_state`, it is the one that the build was made for.
         """
         schemas = {"fact_revenue": facts.FACT_REVENUE_SCHEMA, "fact_import": facts.FACT_TRADE_SCHEMA,
-                   "fact_export": facts.FACT_TRADE_SCHEMA}  # a fact without rows has no file to tell it
+                   "fact_export": facts.FACT_TRADE_SCHEMA,  # a fact without rows has no file to tell it
+                   REJECTS: facts.REVENUE_REJECT_SCHEMA}
 
         def read(name: str, paths: list[str]) -> DataFrame:
             reader = spark.read.schema(schemas[name]) if name in schemas else spark.read
-            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+            rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
+            return rows.drop("year") if name == REJECTS else rows
 
         loaders = {name: (lambda n=name, p=paths: read(n, p)) for name, paths in stored_table_paths(spark, folder).items()}
         if feed_state is None:
@@ -248,7 +253,7 @@ def _stored_parts(spark: SparkSession, folder: str) -> dict[str, list[Row]]:
     """The parts that make up each stored table, oldest first; one that replaces leaves out those before it."""
     parts: dict[str, list[Row]] = {}
     for entry in _read_manifest(spark, folder).orderBy("stored_at").collect():
-        if entry["table_name"] in (*TABLES, REJECTS):
+        if entry["table_name"] in (*TABLES, REJECTS, TEXTS):
             before = [] if entry["replaces"] else parts.get(entry["table_name"], [])
             parts[entry["table_name"]] = [*before, entry]
     return parts
@@ -275,6 +280,14 @@ def write_part(folder: str, name: str, df: DataFrame, partition_by: list[str] |
     return written.get["rows"], path
 
 
+def write_revenue_parts(folder: str, resolved: DataFrame, balance_years: bool = False) -> list[tuple[str, int, str, bool]]:
+    """Write resolved revenue lines in one pass, those that load and those that don't; their manifest entries."""
+    rows = facts.revenue_outcomes(resolved)
+    rows = balanced_partitions(rows, "year") if balance_years else rows
+    found = write_outcomes(rows, f"{folder}/revenue_lines/attempt-{uuid.uuid4().hex[:12]}", "loaded", ["year"], ["municipality_key"])
+    return [(name, *found[loaded], False) for name, loaded in ((REJECTS, False), ("fact_revenue", True))]
+
+
 def list_builds(spark: SparkSession, root: str) -> DataFrame:
     """Manifest rows of every build under `root` (empty when there is none)."""
     try:
@@ -299,8 +312,23 @@ def input_identity(raw: RawTables, feed_state: str) -> str:
     return f"{feed_state}:{told[0]}:{told[1]}"
 
 
+def claim_build(spark: SparkSession, folder: str) -> bool:
+    """Take a build folder for writing; False if another build has it.  `release_build` lets go of it."""
+    turn = _read_manifest(spark, folder).where(F.col("table_name") == RELEASED).count()
+    return create_once(spark, f"{folder}/{CLAIMS}/{turn}")
+
+
+def release_build(spark: SparkSession, folder: str) -> None:
+    """Let the next build of the same inputs continue in `folder`.
+
+    A build that stops with an error does this itself.  Call it for one whose
+    driver was lost, once it is certain that it no longer runs.
+    """
+    _record(spark, folder, RELEASED, 0)
+
+
 def _unfinished_build(spark: SparkSession, root: str, inputs: str) -> str | None:
-    """The latest build of the same inputs that was stopped; not one whose keys were found to repeat."""
+    """The latest build of the same inputs that isn't complete; not one whose keys were found to repeat."""
     builds = list_builds(spark, root)
     ended = builds.where(F.col("table_name").isin(COMPLETE, FAILED)).select("build")
     same = builds.where((F.col("table_name") == INPUTS) & (F.col("path") == inputs)).select("build")
@@ -320,9 +348,10 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
                     on_table_stored: Callable[[str], None] | None = None, balance_years: bool = False) -> str:
     """Build and store all nine tables in a build folder under `root`; return that folder.
 
-    With `resume`, an unfinished build under `root` of the same feed state and
+    With `resume`, a stopped build under `root` of the same feed state and
     unchanged input files is continued: tables it already stored are kept and the rest are written against them, so fact
-    keys always refer to dimensions of the same folder.  Every write goes to
+    keys always refer to dimensions of the same folder.  A build that still
+    runs keeps its folder; this one then gets another.  Every write goes to
     a new attempt folder and the manifest records the one that completed,
     so a table cut short by a stop is simply never referenced; nothing is
     overwritten or deleted.  Dimensions are
@@ -338,7 +367,21 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
     feed = lazy.feed_state
     inputs = input_identity(raw, feed)
     folder = _unfinished_build(spark, root, inputs) if resume else None
-    folder = folder or f"{root.rstrip('/')}/build-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    if folder is None or not claim_build(spark, folder):
+        folder = f"{root.rstrip('/')}/build-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        claim_build(spark, folder)
+    try:
+        _store_tables(raw, lazy, folder, inputs, on_table_stored, balance_years)
+    except BaseException:
+        release_build(spark, folder)
+        raise
+    return folder
+
+
+def _store_tables(raw: RawTables, lazy: Warehouse, folder: str, inputs: str, on_table_stored: Callable[[str], None] | None,
+                  balance_years: bool) -> None:
+    """Store those of the nine tables that `folder` lacks, and mark it complete."""
+    spark, feed = raw.spark, lazy.feed_state
     stored = {r["table_name"]: r["row_count"] for r in _read_manifest(spark, folder).collect()}
     if INPUTS not in stored:
         _record(spark, folder, INPUTS, 0, inputs)
@@ -353,8 +396,12 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
         if on_table_stored is not None and name in TABLES:
             on_table_stored(name)
 
+    store(TEXTS, dims.revenue_texts(raw.revenue_lines))
+    texts = Warehouse.load(spark, folder, feed_state=feed).table(TEXTS)
+    sources = {"dim_calendar": lambda: lazy.dim_calendar.coalesce(1), "dim_revenue_type": lambda: dims.dim_revenue_type(texts),
+               "dim_funding_source": lambda: dims.dim_funding_source(texts)}
     for name in DIMENSIONS:
-        store(name, lazy.table(name).coalesce(1) if name == "dim_calendar" else lazy.table(name))
+        store(name, sources[name]() if name in sources else lazy.table(name))
 
     built = Warehouse.load(spark, folder, feed_state=feed)
     bad = check_lookup_keys(built)
@@ -365,15 +412,16 @@ def build_warehouse(raw: RawTables, root: str, feed_state: str | None = None, re
         first = "; ".join(f"{r['dimension']}({r['key_name']})={r['natural_key']!r} x{r['members']}" for r in bad.take(10))
         raise DimensionKeyError(f"build stopped before the facts, {repeated} repeated lookup keys in {path}, such as {first}")
 
-    mun_lookup = dims.revenue_municipality_lookup(built.dim_municipality, feed)
-    resolved = facts.resolve_revenue_lines(raw.revenue_lines, mun_lookup)
-    store(REJECTS, facts.revenue_reject_rows(resolved))
-    store("fact_revenue", facts.revenue_fact_rows(resolved), ["year"])
+    if "fact_revenue" not in stored:
+        mun_lookup = dims.revenue_municipality_lookup(built.dim_municipality, feed)
+        resolved = facts.resolve_revenue_lines(raw.revenue_lines, mun_lookup)
+        record_parts(spark, folder, write_revenue_parts(folder, resolved, balance_years))
+        if on_table_stored is not None:
+            on_table_stored("fact_revenue")
     for name, flow in (("fact_import", "import"), ("fact_export", "export")):
         store(name, facts.build_trade_fact(raw.trade(flow), built.dim_product, built.dim_country,
                                            built.dim_municipality), ["year"])
     _record(spark, folder, COMPLETE, len(TABLES))
-    return folder
 
 
 def stored_row_counts(spark: SparkSession, folder: str) -> DataFrame:

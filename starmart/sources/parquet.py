@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -28,6 +29,25 @@ def write_new_table(df: DataFrame, path: str, partition_by: Sequence[str] | None
     writer.parquet(path)
 
 
+def write_outcomes(df: DataFrame, path: str, outcome: str, partition_by: Sequence[str] = (),
+                   sort_by: Sequence[str] = ()) -> dict[bool, tuple[int, str]]:
+    """Write `df` to a new place in one pass, parted by the boolean column `outcome`.
+
+    Returns the number of rows and the folder of either outcome.  Each folder
+    is a table of its own, parted by `partition_by` and without the column
+    `outcome`; one without rows is there as well.  Rows are counted as they are
+    written.
+    """
+    by, counted = [outcome, *partition_by], Observation()
+    seen = df.observe(counted, F.count_if(F.col(outcome)).alias("true"), F.count_if(~F.col(outcome)).alias("false"))
+    write_new_table(seen.sortWithinPartitions(*by, *sort_by), path, by)
+    found = {value: (counted.get[str(value).lower()], f"{path}/{outcome}={str(value).lower()}") for value in (True, False)}
+    for rows, folder in found.values():
+        if not rows:
+            write_new_table(df.drop(outcome).limit(0), folder)
+    return found
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions that `df` holds rows for; others stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

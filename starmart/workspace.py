@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -49,6 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it is there already.  Of several that try, one succeeds."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).create(place, False).close()
+    except Py4JJavaError as error:
+        if "AlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of `job` under the checkpoint root."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -107,9 +107,7 @@ def test_late_rows_days(spark):
     ], lake.SCHEMAS["revenue_lines"])
     days = [r["days_late"] for r in revenue.days_late(lines).collect()]
     assert days == [90, 91, 0, -1, None, None]
-    late, on_time = revenue.revenue_late_rows_split(lines)
-    assert [r["days_late"] for r in late.collect()] == [91, None, None]
-    assert on_time.count() == 3
+    assert [r["late"] for r in revenue.late_flagged(lines).collect()] == [False, True, False, False, True, True]
 
 
 def test_relabels_and_unmatched_names(spark):

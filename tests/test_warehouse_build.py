@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.plans import warehouse
 from starmart.plans.facts import FACT_TRADE_SCHEMA, build_trade_fact
 from starmart.plans.warehouse import (
     DimensionKeyError,
@@ -71,6 +72,51 @@ def test_stopped_build_is_never_complete_and_resumes(spark, scratch):
         assert orphans.count() == 0, (fact, key)
 
 
+def test_two_builds_at_once_have_a_folder_each(spark, scratch):
+    raw, root, others = RawTables(spark, lake.write_lake(spark, f"{scratch}/raw")), f"{scratch}/wh", []
+
+    def start_another(name):
+        if name == "dim_country":
+            others.append(build_warehouse(raw, root))
+
+    folder = build_warehouse(raw, root, on_table_stored=start_another)
+    assert len(others) == 1 and folder != others[0]
+    assert _counts(spark, folder) == _counts(spark, others[0]) == EXPECTED
+
+
+def test_build_of_a_lost_driver_is_continued_once_released(spark, scratch, monkeypatch):
+    raw, root = RawTables(spark, lake.write_lake(spark, f"{scratch}/raw")), f"{scratch}/wh"
+
+    def stop(name):
+        if name == "dim_product":
+            raise Stop(name)
+
+    with monkeypatch.context() as lost:  # a lost driver can't let go of its folder
+        lost.setattr(warehouse, "release_build", lambda *_: None)
+        with pytest.raises(Stop):
+            build_warehouse(raw, root, on_table_stored=stop)
+    left = warehouse.list_builds(spark, root).first()["build"]
+    assert build_warehouse(raw, root) != left
+    warehouse.release_build(spark, left)
+    assert build_warehouse(raw, root) == left and _counts(spark, left) == EXPECTED
+
+
+def test_revenue_lines_are_read_once_for_dimensions_and_once_for_facts(spark, scratch):
+    class Counting(RawTables):
+        uses = 0
+
+        @property
+        def revenue_lines(self):
+            self.uses += 1
+            return self.read("revenue_lines")
+
+    raw = Counting(spark, lake.write_lake(spark, f"{scratch}/raw"))
+    built = Warehouse.load(spark, build_warehouse(raw, f"{scratch}/wh", feed_state="SP"))
+    assert raw.uses == 2
+    for name in ("dim_revenue_type", "dim_funding_source", "fact_revenue", warehouse.REJECTS):
+        assert built.table(name).count() == {**EXPECTED, warehouse.REJECTS: 2}[name]
+
+
 def test_repeated_lookup_key_fails_before_facts(spark, scratch):
     frames = lake.frames(spark)
     frames["countries"] = frames["countries"].union(
