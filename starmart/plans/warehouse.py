@@ -21,13 +21,12 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starmart.plans import dimensions as dims
 from starmart.plans import facts
 from starmart.sources.parquet import balanced_partitions, write_new_table, write_outcomes
 from starmart.sources.tables import RAW_TABLE_NAMES, RawTables
-from starmart.workspace import create_once, fresh_folder
+from starmart.workspace import create_once, exists, fresh_folder
 
 DIMENSIONS = ("dim_calendar", "dim_municipality", "dim_country", "dim_product", "dim_revenue_type",
               "dim_funding_source")
@@ -223,16 +222,19 @@ def _now() -> str:
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}")
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    """Entries of one build's manifest, or with a wildcard in `folder` of several; none if there is no manifest."""
+    path = f"{folder.rstrip('/')}/{MANIFEST}"
+    if exists(spark, path):
+        return spark.read.schema(MANIFEST_SCHEMA).json(path)
+    return spark.range(0).select(F.from_json(F.lit(None).cast("string"), MANIFEST_SCHEMA).alias("x")).select("x.*")
 
 
 def record_parts(spark: SparkSession, folder: str, parts: list[tuple[str, int, str | None, bool]]) -> None:
     """Add (table, rows, path, replaces) entries to the manifest as one file: either all of them count or none."""
+    names = [x.split()[0] for x in MANIFEST_SCHEMA.split(", ")]
     rows = [(folder, name, int(count), _now(), path, replaces) for name, count, path, replaces in parts]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{folder}/{MANIFEST}")
+    entries = F.array(*(F.struct(*(F.lit(x).alias(name) for name, x in zip(names, row))) for row in rows))
+    spark.range(1).coalesce(1).select(F.inline(entries)).write.mode("append").json(f"{folder}/{MANIFEST}")
 
 
 def _record(spark: SparkSession, folder: str, table_name: str, row_count: int, path: str | None = None) -> None:
@@ -290,10 +292,7 @@ def write_revenue_parts(folder: str, resolved: DataFrame, balance_years: bool =
 
 def list_builds(spark: SparkSession, root: str) -> DataFrame:
     """Manifest rows of every build under `root` (empty when there is none)."""
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/*/{MANIFEST}")
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return _read_manifest(spark, f"{root.rstrip('/')}/*")
 
 
 def latest_complete_build(spark: SparkSession, root: str) -> str | None:
@@ -303,12 +302,12 @@ def latest_complete_build(spark: SparkSession, root: str) -> str | None:
 
 
 def input_identity(raw: RawTables, feed_state: str) -> str:
-    """The feed state and a digest of the names, sizes and times of all files of the raw tables."""
-    def files(name: str) -> DataFrame:
-        return raw.read(name).select(*(f"_metadata.file_{x}" for x in ("path", "size", "modification_time"))).distinct()
+    """The feed state and a digest of the names, sizes and times of all files of the raw tables.
 
-    told = reduce(DataFrame.unionAll, map(files, RAW_TABLE_NAMES)).agg(
-        F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time")), F.count("*")).first()
+    The files are only listed: what isn't selected of binary files is not read.
+    """
+    files = raw.spark.read.format("binaryFile").option("recursiveFileLookup", True).load([raw.path(x) for x in RAW_TABLE_NAMES])
+    told = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.count("*")).first()
     return f"{feed_state}:{told[0]}:{told[1]}"
 
 

@@ -35,12 +35,15 @@ class CsvTables(RawTables):
         super().__init__(spark, folder)
         self.multi_line = multi_line
 
+    def path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}"
+
     def read(self, name: str) -> DataFrame:
         columns = CSV_COLUMNS[name]
         rows = (self.spark.read.schema(", ".join(f"{c} {NUMBER_TYPES.get(c, 'string')}" for c in columns))
                 .options(**LAKE_DIALECT, multiLine=self.multi_line, enforceSchema=False, columnPruning=False,
                          pathGlobFilter="*.csv", recursiveFileLookup=True)
-                .csv(f"{self.folder.rstrip('/')}/{name}"))
+                .csv(self.path(name)))
         if name in ("trade_imports", "trade_exports", "revenue_lines"):
             return rows.withColumn("published_at", F.lit(None).cast("timestamp_ntz"))
         return rows

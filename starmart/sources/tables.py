@@ -43,8 +43,11 @@ class RawTables:
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        return table_path(self.folder, name)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, name))
+        return self.spark.read.parquet(self.path(name))
 
     @cached_property
     def states(self) -> DataFrame:

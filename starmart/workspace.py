@@ -50,6 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches a path, which may hold wildcards."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place))
+
+
 def create_once(spark: SparkSession, path: str) -> bool:
     """Create an empty file; False if it is there already.  Of several that try, one succeeds."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

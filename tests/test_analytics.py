@@ -51,7 +51,7 @@ def test_quantiles_are_amounts_within_rank_bound(sample):
             v = out[code][col]
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions, (code, col)
-            assert min(abs(p - target) for p in positions) <= max(0.01 * n, 1), (code, col)
+            assert min(abs(p - target) for p in positions) <= 0.01 * n, (code, col)
 
 
 def test_top_products_per_municipality_brute_force(sample):
