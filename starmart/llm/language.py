@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.learning import Adam, learning_sample
+from starmart.llm.learning import Adam, any_piece, learning_sample
 
 #: Bytes per window; successive windows share the bytes of the widest filter but one, so that no run of bytes is cut.
 WINDOW = 256
@@ -110,16 +110,16 @@ class ByteNetwork:
         return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
 
 
-def train_languages(labelled: DataFrame) -> ByteNetwork:
+def train_languages(labelled: DataFrame, learnt: int = LEARNT_DOCS) -> ByteNetwork:
     """Learn languages from `labelled` (doc_id, text, lang), without held-out documents.
 
-    Rows without doc_id, lang or a letter are left out.  At most LEARNT_DOCS
-    rows and LEARNT_CHARS characters of each are used; a language that is not
-    among them is not learnt.
+    Rows without doc_id, lang or a letter are left out.  At most `learnt` rows
+    are used, of each a piece of LEARNT_CHARS characters from anywhere in the
+    text; a language that is not among them is not learnt.
     """
     rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select(
-        "doc_id", F.substring("text", 1, LEARNT_CHARS).alias("text"), "lang")
-    sample = learning_sample(rows, LEARNT_DOCS)
+        "doc_id", any_piece("text", LEARNT_CHARS).alias("text"), "lang")
+    sample = learning_sample(rows, learnt)
     network = ByteNetwork(sorted(set(sample.lang)))
     if len(network.languages):
         network.learn(sample.text.tolist(), np.searchsorted(network.languages, sample.lang.to_numpy(str)))

@@ -14,12 +14,22 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learning_sample(rows: DataFrame, size: int) -> pd.DataFrame:
-    """At most `size` rows (doc_id and others) that are not held out, chosen and ordered by a hash of doc_id.
+    """About the `size` rows (doc_id and others) with the least hashes of doc_id, without held-out ones, in that order.
 
-    This bounds what the driver gets; callers bound the length of texts.
+    Rows are counted first; only those below the hash that so many are expected
+    under reach the driver, and never more than twice `size`.
     """
-    open_rows = rows.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    return open_rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(size).toPandas()
+    open_rows = rows.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).withColumn("__hash", F.xxhash64("doc_id"))
+    # A fifth more than wanted, so that enough are found.
+    most = int(min(1, 1.2 * size / max(1, open_rows.count())) * (1 << 64)) - (1 << 63)
+    found = open_rows.where(F.col("__hash") <= F.lit(min(most, (1 << 63) - 1))).limit(2 * size).toPandas()
+    return found.sort_values(["__hash", *rows.columns], ignore_index=True).drop(columns="__hash")[:size]
+
+
+def any_piece(text: str, size: int) -> Column:
+    """At most `size` characters of a text column, from a place that doc_id decides."""
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length(text) - size + 1)) + 1
+    return F.substring(text, start.cast("int"), F.lit(size))
 
 
 class Adam:

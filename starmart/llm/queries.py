@@ -93,7 +93,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score, learnt from the labelled ones."""
     docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
-    return score_toxicity(docs, train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")))
+    return score_toxicity(docs, train_toxicity(docs, labels))
 
 
 def rearranged_digests(spark: SparkSession, folder: str) -> DataFrame:

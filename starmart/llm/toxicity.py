@@ -14,14 +14,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.learning import Adam, held_out, learning_sample
+from starmart.llm.learning import Adam, any_piece, held_out, learning_sample
 from starmart.llm.words import NOT_ALPHANUMERIC, word_hashes
 
 #: Words per window, and from one window's start to the next.
 WINDOW, STRIDE = 64, 48
 #: Inputs for each word, states of each direction, and characters from either end of a word.
 INPUTS, STATES, ENDS = 16, 12, 4
-#: Labelled documents learnt from at most, and the longest text among them.
+#: Labelled documents learnt from at most, and characters of each.
 LEARNT_DOCS, LEARNT_CHARS = 3000, 10_000
 #: A word is known if so many of them have it.
 KNOWN_DOCS = 3
@@ -186,15 +186,19 @@ class WordNetwork:
         return out
 
 
-def train_toxicity(labelled: DataFrame) -> WordNetwork:
-    """Learn from `labelled` (doc_id, text, toxic), without held-out documents.
+def train_toxicity(docs: DataFrame, labels: DataFrame, learnt: int = LEARNT_DOCS) -> WordNetwork:
+    """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) covers, without held-out documents.
 
-    Rows with a null in any of these are left out, as are empty texts and
-    texts over LEARNT_CHARS; at most LEARNT_DOCS rows are used.
+    At most `learnt` labels are chosen first, and only their texts fetched.
+    Rows with a null in any of these are left out, as are empty texts.  Of a
+    text over LEARNT_CHARS that isn't toxic, a piece from anywhere is used; a
+    toxic one is left out, as nothing tells which part is toxic.
     """
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where(
-        F.col("toxic").isNotNull() & F.length("text").between(1, LEARNT_CHARS))
-    sample = learning_sample(rows, LEARNT_DOCS)
+    chosen = learning_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null"), learnt)
+    chosen = docs.sparkSession.createDataFrame(chosen.astype("int64"), "doc_id long, toxic int")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(
+        (F.col("text") != "") & ((F.col("toxic") == 0) | (F.length("text") <= LEARNT_CHARS)))
+    sample = learning_sample(rows.withColumn("text", any_piece("text", LEARNT_CHARS)), learnt)
     toxic = sample.toxic.to_numpy(np.float32)
     words = [np.unique(word_hashes(text, NOT_ALPHANUMERIC)) for text in sample.text]
     told, at = np.unique(np.concatenate(words) if words else np.zeros(0, np.uint64), return_inverse=True)
