@@ -68,6 +68,12 @@ def create_once(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run got from `fresh_folder`; no other."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of `job` under the checkpoint root."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
