@@ -3,18 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.workspace import fresh_folder
+from starmart.workspace import fresh_folder, remove_folder
 
 
-def saved(df: DataFrame, step: str) -> DataFrame:
-    """`df` written to the session's shared folder and read back, so that later steps don't repeat its work."""
+#: Folders of the tables stored within each `passing_tables` that is open, the innermost last.
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what `saved` stores within, but for tables with `keep`."""
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for folder in _passing.pop():
+            remove_folder(spark, folder)
+
+
+def saved(df: DataFrame, step: str, keep: bool = False) -> DataFrame:
+    """`df` written to the session's shared folder and read back, so that later steps don't repeat its work.
+
+    With `keep` it outlives the innermost `passing_tables`.
+    """
     folder = fresh_folder(df.sparkSession, step)
+    if len(_passing) > keep:
+        _passing[-1 - keep].append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.groups import components, lowest_linked, map_runs, saved, split_groups
+from starmart.llm.groups import components, lowest_linked, map_runs, passing_tables, saved, split_groups
 from starmart.llm.words import shingle_hashes, word_hashes
 
 #: 128 registers of 16 bits: 6 for the leading zeros, 10 for the mantissa.
@@ -100,6 +100,11 @@ def near_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -
     Repeated rows are repeated in the result; rows that share a doc_id share
     its group.  Other columns are ignored.
     """
+    with passing_tables(docs.sparkSession):
+        return saved(_grouped(docs, shingle, similarity), "document_groups", keep=True)
+
+
+def _grouped(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []

@@ -4,19 +4,20 @@ Everything here is made of DataFrame functions.  Lines that equal each other are
 found by their hashes, whatever their length.  Similar are lines by the Jaccard
 similarity of their sets of runs of five characters; shorter lines have none.  A
 line's signature holds the smallest hashes of these runs under several orders.
-Lines that share a band of the signature are compared exactly, first with one
-line each, then with all that this leaves in another group.
+Lines that share a band of the signature are compared exactly: first with one
+line each, then, where this leaves several groups in a band, with those that
+share a rare run of characters.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from math import sqrt
+from math import log2, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.groups import components, saved
+from starmart.llm.groups import components, passing_tables, saved
 
 #: Characters of the runs that are compared.
 RUN_CHARS = 5
@@ -26,6 +27,8 @@ BANDS, BAND_ROWS = 10, 4
 SKETCH_BITS, SKETCH_MARGIN = 3, 4
 #: Hashes are sorted out by at most so many remainders, which bounds what is broadcast.
 REMAINDERS = 1 << 20
+#: Runs are counted by so many remainders of their hashes, to tell rare from frequent ones.
+RUN_COUNTS = 1 << 16
 #: Lines are cut into overlapping pieces that hold so many runs each, since short texts are quick to take runs from.
 PIECE_RUNS = 12
 PIECES = rf"(?s)(?=(.{{{RUN_CHARS},{PIECE_RUNS + RUN_CHARS - 1}}})).{{1,{PIECE_RUNS}}}"
@@ -92,8 +95,9 @@ def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> Dat
 
     Each line is first compared with the likest of those that are the smallest
     or largest of its bands, which joins most near-copies without comparing all
-    their pairs.  Then all pairs of a band are compared that this leaves in two
-    groups.  Pairs whose sketches differ too much are passed over.
+    their pairs.  Of the lines in bands that this leaves in several groups, those
+    are compared that share one of their rarest runs.  That loses no similar pair,
+    and lines with only a common phrase don't meet.  Pairs whose sketches differ too much are passed over.
     """
     most = _most_differing(similarity)
     banded = signatures.select("h1", "sketch", F.explode("bands").alias("band"))
@@ -103,32 +107,64 @@ def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> Dat
     first = first.withColumn("bits", _differing("sketch", "hub.sketch")).where(F.col("bits") <= most)
     first = saved(first.groupBy(F.col("h1").alias("a")).agg(F.min(F.struct("bits", "hub.h1")).alias("hub")).select(
         "a", F.col("hub.h1").alias("b")), "line_pairs")
-    links = saved(_similar(docs, signatures, first, similarity), "line_links")
+    texts = saved(_texts(docs, signatures, first.select(F.explode(F.array("a", "b")).alias("h1"))), "compared_lines")
+    links = saved(_similar(texts, first, similarity), "line_links")
     groups = saved(components(links), "line_groups").toDF("h1", "component")
-    grouped = banded.join(hubs.select("band"), "band", "left_semi").join(groups, "h1", "left").select(
-        "band", "h1", "sketch", F.coalesce("component", "h1").alias("line_group"))
-    mixed = grouped.groupBy("band").agg(F.min("line_group").alias("low"), F.max("line_group").alias("high")).where("low < high")
-    grouped = saved(grouped.join(mixed.select("band"), "band", "left_semi"), "lines_in_mixed_bands")
-    left = grouped.alias("a").join(grouped.alias("b"), (F.col("a.band") == F.col("b.band")) & (
+    mixed = _in_several_groups(banded.join(hubs.select("band"), "band", "left_semi").join(groups, "h1", "left"), "band")
+    mixed = saved(mixed.select("h1", "sketch", "line_group").distinct(), "lines_in_mixed_bands")
+    texts = saved(_texts(docs, signatures, mixed.select("h1")), "compared_lines")
+    rare = saved(_in_several_groups(texts.select("h1", F.explode(_rarest_runs(texts, similarity)).alias("run")).join(
+        mixed.withColumnRenamed("line_group", "component"), "h1"), "run"), "rare_runs")
+    left = rare.alias("a").join(rare.alias("b"), (F.col("a.run") == F.col("b.run")) & (
         F.col("a.line_group") < F.col("b.line_group")) & (_differing("a.sketch", "b.sketch") <= most))
     left = saved(left.select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b")).distinct(), "line_pairs")
-    return components(links.union(saved(_similar(docs, signatures, left, similarity), "line_links")))
+    return components(links.union(saved(_similar(texts, left, similarity), "line_links")))
 
 
-def _similar(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of `pairs` (a, b) whose lines have at least the given Jaccard similarity of runs of characters."""
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct().join(
-        signatures.select("h1", "first_id"), "h1"), "lines_to_compare")
-    texts = _among(_lines(docs).select("h1", F.col("id").alias("first_id"), "line"), wanted).join(
+def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """`rows` (h1, component and others) of keys whose lines lie in two groups or more, with their line_group."""
+    grouped = rows.withColumn("line_group", F.coalesce("component", "h1")).drop("component")
+    mixed = grouped.groupBy(key).agg(F.min("line_group").alias("low"), F.max("line_group").alias("high")).where("low < high")
+    return grouped.join(mixed.select(key), key, "left_semi")
+
+
+def _runs(line: str) -> Column:
+    return F.regexp_extract_all(line, F.lit(ALL_RUNS), F.lit(1))
+
+
+def _rarest_runs(texts: DataFrame, similarity: float) -> Column:
+    """Hashes of a line's rarest runs, so many that similar lines share one.
+
+    Lines with a similarity of s share all but a part of 1 - s of either one's
+    runs, so the first of them in any common order is among the first 1 - s of
+    both.  Runs are ordered by how often their hashes' remainders occur.
+    """
+    counts = texts.select(F.explode(_runs("line")).alias("run")).groupBy(_remainder(F.col("run")).alias("at")).count()
+    often = bytearray(RUN_COUNTS)  # one byte each, so what reaches the driver and goes to tasks has a fixed largest size
+    for at, count in counts.collect():
+        often[at] = min(255, int(8 * log2(count)))
+    ordered = F.array_sort(F.transform(F.array_distinct(_runs("line")), lambda run: F.struct(
+        F.substring(F.lit(bytes(often)), _remainder(run) + 1, F.lit(1)).alias("often"), F.xxhash64(run).alias("run"))))
+    least = F.floor(F.size(ordered) * (1 - similarity) + 1e-9).cast("int") + 1
+    return F.transform(F.slice(ordered, F.lit(1), least), lambda x: x.run)
+
+
+def _remainder(run: Column) -> Column:
+    return F.pmod(F.xxhash64(run), F.lit(RUN_COUNTS)).cast("int")
+
+
+def _texts(docs: DataFrame, signatures: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each line (h1, line) whose h1 `wanted` holds, taken from the first document that has it."""
+    wanted = saved(wanted.distinct().join(signatures.select("h1", "first_id"), "h1"), "lines_to_compare")
+    return _among(_lines(docs).select("h1", F.col("id").alias("first_id"), "line"), wanted).join(
         wanted, ["h1", "first_id"]).dropDuplicates(["h1"]).select("h1", "line")
-    texts = saved(texts, "compared_lines")
 
-    def runs(line: str) -> Column:
-        return F.regexp_extract_all(line, F.lit(ALL_RUNS), F.lit(1))
 
+def _similar(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of `pairs` (a, b) whose lines, in `texts`, have at least the given Jaccard similarity of runs of characters."""
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     # Sets and sizes are bound to names, else they are worked out again for each mention.
-    sets = F.array(F.struct(runs("line_a").alias("x"), runs("line_b").alias("y")))
+    sets = F.array(F.struct(_runs("line_a").alias("x"), _runs("line_b").alias("y")))
     sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s.x, s.y)).alias("shared"),
                                                  F.size(F.array_union(s.x, s.y)).alias("either")))
     return both.where(F.exists(sizes, lambda s: (s.shared > 0) & (s.shared >= similarity * s.either))).select("a", "b")
@@ -163,7 +199,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     columns are kept; a column lines_dropped is replaced.
     """
     docs = docs.drop("lines_dropped")
-    places = saved(repeated_places(docs, similarity), "repeated_places").toDF("__id", "__text_hash", "__places")
+    with passing_tables(docs.sparkSession):
+        places = saved(repeated_places(docs, similarity), "repeated_places", keep=True)
+    places = places.toDF("__id", "__text_hash", "__places")
     joined = docs.join(places, (_id(F.col("doc_id")) == F.col("__id")) & (F.xxhash64("text") == F.col("__text_hash")), "left")
     lines = F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("__places", k))
     text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
