@@ -26,8 +26,11 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; texts without letters and unclear ones go."""
-    found = identify_languages(docs, train_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    # Other columns get names that the prediction's can't have.
+    renamed = docs.toDF(*(x if x == "text" else f"docs_{x}" for x in docs.columns))
+    found = identify_languages(renamed, train_languages(docs))
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return found.select(*renamed.columns).toDF(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +43,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates; of rows that repeat both doc_id and text, one."""
-    groups = saved(near_documents(docs), "document_groups")
+    groups = near_documents(docs)
     left = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
     again = saved(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
                   "repeated_ids")
@@ -51,7 +54,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no item of the table `benchmark`."""
     leaks = benchmark_leaks(docs, spark.read.parquet(table_path(folder, "benchmark")))
-    return docs.join(leaks.select("text_key").distinct(), F.md5("text") == F.col("text_key"), "left_anti")
+    leaked = leaks.select(F.col("text_key").alias("__leaked")).distinct()
+    return docs.join(leaked, F.md5("text") == F.col("__leaked"), "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
