@@ -5,8 +5,8 @@ found by their hashes, whatever their length.  Similar are lines by the Jaccard
 similarity of their sets of runs of five characters; shorter lines have none.  A
 line's signature holds the smallest hashes of these runs under several orders.
 Lines that share a band of the signature are compared exactly: first with one
-line each, then, where this leaves several groups in a band, with those that
-share a rare run of characters.
+line each, then, where this leaves several groups in a band, with the others;
+in crowded bands only with those that share a rare run of characters.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ BANDS, BAND_ROWS = 10, 4
 SKETCH_BITS, SKETCH_MARGIN = 3, 4
 #: Hashes are sorted out by at most so many remainders, which bounds what is broadcast.
 REMAINDERS = 1 << 20
+#: Bands with more lines are crowded: of these, only lines that share a rare run are compared.
+BAND_LINES = 32
 #: Runs are counted by so many remainders of their hashes, to tell rare from frequent ones.
 RUN_COUNTS = 1 << 16
 #: Lines are cut into overlapping pieces that hold so many runs each, since short texts are quick to take runs from.
@@ -110,22 +112,30 @@ def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> Dat
     texts = saved(_texts(docs, signatures, first.select(F.explode(F.array("a", "b")).alias("h1"))), "compared_lines")
     links = saved(_similar(texts, first, similarity), "line_links")
     groups = saved(components(links), "line_groups").toDF("h1", "component")
-    mixed = _in_several_groups(banded.join(hubs.select("band"), "band", "left_semi").join(groups, "h1", "left"), "band")
-    mixed = saved(mixed.select("h1", "sketch", "line_group").distinct(), "lines_in_mixed_bands")
-    texts = saved(_texts(docs, signatures, mixed.select("h1")), "compared_lines")
-    rare = saved(_in_several_groups(texts.select("h1", F.explode(_rarest_runs(texts, similarity)).alias("run")).join(
-        mixed.withColumnRenamed("line_group", "component"), "h1"), "run"), "rare_runs")
-    left = rare.alias("a").join(rare.alias("b"), (F.col("a.run") == F.col("b.run")) & (
-        F.col("a.line_group") < F.col("b.line_group")) & (_differing("a.sketch", "b.sketch") <= most))
-    left = saved(left.select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b")).distinct(), "line_pairs")
+    mixed = banded.join(hubs.select("band"), "band", "left_semi").join(groups, "h1", "left").select(
+        "band", "h1", "sketch", F.coalesce("component", "h1").alias("line_group"))
+    mixed = saved(_in_several_groups(mixed, "band"), "lines_in_mixed_bands")
+    crowded = mixed.where(F.col("lines") > BAND_LINES).select("h1", "sketch", "line_group").distinct()
+    texts = saved(_texts(docs, signatures, crowded.select("h1")), "lines_in_crowded_bands")
+    rare = texts.select("h1", F.explode(_rarest_runs(texts, similarity)).alias("run")).join(crowded, "h1")
+    rare = saved(_in_several_groups(rare, "run"), "rare_runs")
+    left = _pairs(mixed.where(F.col("lines") <= BAND_LINES), "band", most).union(_pairs(rare, "run", most))
+    left = saved(left.distinct(), "line_pairs")
+    texts = saved(_texts(docs, signatures, left.select(F.explode(F.array("a", "b")).alias("h1"))), "compared_lines")
     return components(links.union(saved(_similar(texts, left, similarity), "line_links")))
 
 
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    """`rows` (h1, component and others) of keys whose lines lie in two groups or more, with their line_group."""
-    grouped = rows.withColumn("line_group", F.coalesce("component", "h1")).drop("component")
-    mixed = grouped.groupBy(key).agg(F.min("line_group").alias("low"), F.max("line_group").alias("high")).where("low < high")
-    return grouped.join(mixed.select(key), key, "left_semi")
+    """`rows` (line_group and others) of keys whose lines lie in two groups or more, with the number of lines of the key."""
+    mixed = rows.groupBy(key).agg(F.min("line_group").alias("low"), F.max("line_group").alias("high"), F.count("*").alias("lines"))
+    return rows.join(mixed.where("low < high").select(key, "lines"), key)
+
+
+def _pairs(rows: DataFrame, key: str, most: float) -> DataFrame:
+    """Pairs (a, b) of lines in different groups that share a key, unless their sketches differ too much."""
+    both = rows.alias("a").join(rows.alias("b"), (F.col(f"a.{key}") == F.col(f"b.{key}")) & (
+        F.col("a.line_group") < F.col("b.line_group")) & (_differing("a.sketch", "b.sketch") <= most))
+    return both.select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b"))
 
 
 def _runs(line: str) -> Column:
