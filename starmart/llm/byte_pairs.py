@@ -16,6 +16,8 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from starmart.llm.groups import map_frames
+
 #: Characters that Unicode counts as white space.
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
 #: Contractions, letters, digits and other signs, each with a space before it; then white space, whose last goes with what follows.
@@ -168,7 +170,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             ids = [b"".join(x) for x in packed]
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids binary")
+    return map_frames(docs.select("doc_id", "text"), encode, "doc_id long, n_tokens long, ids binary")
 
 
 def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -181,5 +183,5 @@ def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             yield batch.assign(text=[pairs.decode(np.frombuffer(x, "<u4")).decode("utf-8", "replace") for x in batch.ids])
 
-    return encoded.select("doc_id", "n_tokens", "ids").mapInPandas(
-        decode, "doc_id long, n_tokens long, ids binary, text string")
+    return map_frames(
+        encoded.select("doc_id", "n_tokens", "ids"), decode, "doc_id long, n_tokens long, ids binary, text string")

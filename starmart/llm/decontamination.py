@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.groups import saved
+from starmart.llm.groups import map_frames, saved
 from starmart.llm.words import NOT_ALPHANUMERIC, shingle_hashes, window_hashes, word_hashes
 
 #: Words that a match must have at least.
@@ -115,8 +115,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
             if some.any():
                 yield batch[some].assign(seeds=[x for x in found if len(x)])
 
-    flagged = docs.select("doc_id", "text").where("text <> ''").mapInPandas(
-        seeded, "doc_id long, text string, seeds array<long>")
+    flagged = map_frames(
+        docs.select("doc_id", "text").where("text <> ''"), seeded, "doc_id long, text string, seeds array<long>")
     flagged = saved(flagged.withColumn("text_key", F.md5("text")), "seeded_documents")
     hits = flagged.select("text_key", F.explode("seeds").alias("seed")).distinct()
     pairs = saved(hits.join(seeds, "seed").select("text_key", "item_key").distinct(),

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starmart.workspace import fresh_folder, remove_folder
 
@@ -40,6 +41,19 @@ def saved(df: DataFrame, step: str, keep: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def map_frames(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+               schema: str | StructType) -> DataFrame:
+    """`mapInPandas` for functions that only pass on the 64-bit integers of `rows`, under their names.
+
+    These travel as text, since pandas rounds large ones where a batch holds nulls.
+    """
+    longs = {x.name for x in rows.schema if isinstance(x.dataType, LongType)}
+    told = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = StructType([StructField(x.name, StringType() if x.name in longs else x.dataType) for x in told])
+    found = rows.withColumns({x: F.col(x).cast("string") for x in longs}).mapInPandas(function, as_text)
+    return found.withColumns({x.name: F.col(x.name).cast("long") for x in told if x.name in longs})
+
+
 def split_groups(members: DataFrame, keys: list[str], row: str, weight: str, limit: int) -> DataFrame:
     """Deal each group of two or more members into pairs of blocks, so that no task gets a large group whole.
 

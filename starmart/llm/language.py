@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.groups import map_frames
 from starmart.llm.learning import Adam, any_piece, learning_sample
 
 #: Bytes per window; successive windows share the bytes of the widest filter but one, so that no run of bytes is cut.
@@ -146,4 +147,4 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             yield batch.assign(lang_pred=lang, score=np.minimum(score, 1))
 
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return docs.mapInPandas(identify, schema)
+    return map_frames(docs, identify, schema)

@@ -17,6 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from starmart.llm.groups import map_frames
+
 #: Lines per window, and characters that a window must hold where nothing marks the article.
 WINDOW, SURGE = 3, 80
 #: Elements whose content is never text of the page.
@@ -120,4 +122,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url, "text": [main_text(x) for x in batch.html]})
 
-    return pages.select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string")
+    return map_frames(pages.select("page_id", "url", "html"), extract, "page_id long, url string, text string")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.groups import components, lowest_linked, map_runs, passing_tables, saved, split_groups
+from starmart.llm.groups import components, lowest_linked, map_frames, map_runs, passing_tables, saved, split_groups
 from starmart.llm.words import shingle_hashes, word_hashes
 
 #: 128 registers of 16 bits: 6 for the leading zeros, 10 for the mantissa.
@@ -118,8 +118,8 @@ def _grouped(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
                     rows.append((doc, 0, None, None, None, None))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "sum", "xor", "registers", "bands"])
 
-    sketches = saved(docs.select("doc_id", "text").mapInPandas(
-        sketch, "doc_id long, n_shingles long, sum long, xor long, registers binary, bands array<long>"), "sketches")
+    sketches = saved(map_frames(
+        docs.select("doc_id", "text"), sketch, "doc_id long, n_shingles long, sum long, xor long, registers binary, bands array<long>"), "sketches")
 
     # Documents with equal sets are one class, named by its smallest doc_id.
     classes = saved(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "sum", "xor").agg(

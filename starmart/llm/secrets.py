@@ -11,6 +11,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from starmart.llm.groups import map_frames
+
 
 class Rule(NamedTuple):
     """A kind of secret: its pattern, and the group that must have at least `least` characters."""
@@ -129,8 +131,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + KNOWN_F
                 spans += _verified(some, postings(some, wanted), queries, rules, patterns)
             yield pd.DataFrame({"doc_id": batch.doc_id, "spans": spans})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        scan, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+    return map_frames(
+        docs.select("doc_id", "text"), scan, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
 
 
 def _verified(texts, index, queries, rules, patterns) -> list[list[dict]]:

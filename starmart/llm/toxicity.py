@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.groups import map_frames
 from starmart.llm.learning import Adam, any_piece, held_out, learning_sample
 from starmart.llm.words import NOT_ALPHANUMERIC, word_hashes
 
@@ -223,6 +224,6 @@ def score_toxicity(docs: DataFrame, network: WordNetwork, threshold: float = 0.3
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch.doc_id, "score": network.text_scores(batch.text.tolist())})
 
-    scored = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    scored = map_frames(docs.select("doc_id", "text"), score, "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
