@@ -78,6 +78,17 @@ def map_runs(df: DataFrame, keys: list[str], function: Callable[[dict[str, np.nd
     holds one value's rows and one Arrow batch.  Cheaper than a grouped map
     where most groups have only a few rows.
     """
+    def each(columns: dict[str, np.ndarray], starts: np.ndarray) -> tuple | None:
+        found = [out for a, b in zip(starts[:-1], starts[1:])
+                 if (out := function({name: column[a:b] for name, column in columns.items()})) is not None]
+        return tuple(np.concatenate(column) for column in zip(*found)) if found else None
+
+    return map_run_batches(df, keys, each, schema)
+
+
+def map_run_batches(df: DataFrame, keys: list[str], function: Callable[[dict[str, np.ndarray], np.ndarray], tuple | None],
+                    schema: str) -> DataFrame:
+    """Like `map_runs`, but `function` gets many values of `keys` at once, with the positions where each starts and the last ends."""
     names = [x.split()[0] for x in schema.split(",")]
 
     def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,11 +102,8 @@ def map_runs(df: DataFrame, keys: list[str], function: Callable[[dict[str, np.nd
             yield from results(rest, np.array([0, len(rest)]))
 
     def results(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
-        columns = {name: rows[name].to_numpy() for name in rows}
-        found = [out for a, b in zip(starts[:-1], starts[1:])
-                 if (out := function({name: column[a:b] for name, column in columns.items()})) is not None]
-        if found:
-            yield pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, zip(*found))})
+        if len(starts) > 1 and (out := function({name: rows[name].to_numpy()[:starts[-1]] for name in rows}, starts)) is not None:
+            yield pd.DataFrame(dict(zip(names, out)))
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(stream, schema)
 

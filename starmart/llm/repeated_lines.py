@@ -1,35 +1,45 @@
 """Lines that repeat across documents, exactly or nearly: one of each group of near-copies is kept.
 
-Everything here is made of DataFrame functions.  Lines that equal each other are
-found by their hashes, whatever their length.  Similar are lines by the Jaccard
-similarity of their sets of runs of five characters; shorter lines have none.  A
-line's signature holds the smallest hashes of these runs under several orders.
-Lines that share a band of the signature are compared exactly, first with one
-line each, then with all that this leaves in another group.
+Lines that equal each other are found by their hashes, whatever their length.
+Similar are lines by the Jaccard similarity of their sets of runs of five
+characters; shorter lines have none.  A line's signature holds the smallest
+hashes of these runs under several orders (MinHash).  Lines that share a band of
+the signature, and agree on enough of the rest, are gathered in clusters; within
+those the full sets decide, and links are followed to connected components.
+
+Signatures and sets are computed with numpy for many lines at once.  Large bands
+and clusters are dealt to many tasks in blocks, which pass on chains, not pairs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from math import sqrt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.groups import components, passing_tables, saved
+from starmart.llm.groups import components, lowest_linked, map_run_batches, passing_tables, saved, split_groups
+from starmart.llm.near_documents import shared_counts
+from starmart.llm.words import mix
 
 #: Characters of the runs that are compared.
 RUN_CHARS = 5
-#: Bands and smallest hashes in each: lines with a similarity of 0.8 share a band with probability 0.995.
-BANDS, BAND_ROWS = 10, 4
-#: Bits of each smallest hash in a line's sketch, and standard deviations by which two sketches may differ more than expected.
-SKETCH_BITS, SKETCH_MARGIN = 3, 4
+#: Bands and smallest hashes in each: lines with a similarity of 0.8 share a band with probability 0.997.
+BANDS, BAND_ROWS = 8, 3
+HASHES = BANDS * BAND_ROWS
+#: Share of smallest hashes, below the similarity asked for, on which lines must agree for their sets to be compared.
+SLACK = 0.3
+#: Lines compared at once by signatures; characters (plus a share for each line) compared at once in full.
+BLOCK_ROWS, BLOCK_CHARS, ROW_SHARE = 1000, 1_000_000, 600
+#: Runs hashed at once.
+STRETCH = 1 << 15
 #: Hashes are sorted out by at most so many remainders, which bounds what is broadcast.
 REMAINDERS = 1 << 20
-#: Lines are cut into overlapping pieces that hold so many runs each, since short texts are quick to take runs from.
-PIECE_RUNS = 12
-PIECES = rf"(?s)(?=(.{{{RUN_CHARS},{PIECE_RUNS + RUN_CHARS - 1}}})).{{1,{PIECE_RUNS}}}"
-ALL_RUNS = rf"(?s)(?=(.{{{RUN_CHARS}}}))"
+
+_ORDERS = np.random.default_rng(5).integers(1 << 31, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
+_PLACES = np.random.default_rng(6).integers(1 << 63, dtype=np.uint64, high=(1 << 64) - 1, size=RUN_CHARS) | np.uint64(1)
 
 
 def _id(doc_id: Column) -> Column:
@@ -51,102 +61,129 @@ def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         F.broadcast(wanted.select(remainder).distinct()), "remainder", "left_semi").drop("remainder")
 
 
-def line_signatures(docs: DataFrame) -> DataFrame:
-    """Each distinct line: (h1, h2, first_id, repeated, bands, sketch); the last two are null for lines without runs."""
-    pieces = _lines(docs).select("id", "place", "h1", "h2", F.explode_outer(
-        F.regexp_extract_all("line", F.lit(PIECES), F.lit(1))).alias("piece"))
-    runs = pieces.select("id", "place", "h1", "h2", F.explode(
-        F.array(*(F.substring("piece", k + 1, RUN_CHARS) for k in range(PIECE_RUNS)))).alias("run"))
-    whole = F.length("run") == RUN_CHARS
-    runs = runs.select("id", "place", "h1", "h2", *(F.when(whole, F.xxhash64("run", F.lit(n))).alias(f"r{n}") for n in range(BAND_ROWS)))
-    # Without its first bits, and exclusive or with a constant, a hash takes another place in the order.
-    least = runs.groupBy("h1", "h2").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min("place").alias("low"), F.max("place").alias("high"),
-        *(F.min(F.shiftleft(f"r{n}", 3 * k).bitwiseXOR(F.lit((0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63)))).alias(f"m{k}_{n}")
-          for k in range(BANDS) for n in range(BAND_ROWS)))
-    names = [[f"m{k}_{n}" for n in range(BAND_ROWS)] for k in range(BANDS)]
-    bands = F.array(*(F.xxhash64(F.lit(k), *names[k]) for k in range(BANDS)))
-    half = BANDS * BAND_ROWS // 2
-    bits = [F.shiftleft(F.xxhash64(name).bitwiseAND(F.lit((1 << SKETCH_BITS) - 1)), SKETCH_BITS * (k % half))
-            for k, name in enumerate(sum(names, []))]
-    sketch = F.struct(reduce(Column.bitwiseOR, bits[:half]).alias("x"), reduce(Column.bitwiseOR, bits[half:]).alias("y"))
-    repeated = (F.col("first_id") < F.col("last_id")) | (F.col("low") < F.col("high"))
-    return least.select("h1", "h2", "first_id", repeated.alias("repeated"), F.when(F.col("m0_0").isNotNull(), bands).alias("bands"),
-                        F.when(F.col("m0_0").isNotNull(), sketch).alias("sketch"))
-
-
-def _differing(a: str, b: str) -> Column:
-    """Number of bits in which two sketches differ."""
-    return F.bit_count(F.col(f"{a}.x").bitwiseXOR(F.col(f"{b}.x"))) + F.bit_count(F.col(f"{a}.y").bitwiseXOR(F.col(f"{b}.y")))
-
-
-def _most_differing(similarity: float) -> float:
-    """Bits in which the sketches of lines of the given similarity may differ; more have a probability below 0.001."""
-    apart, hashes = 1 - similarity, BANDS * BAND_ROWS
-    mean = apart * SKETCH_BITS / 2
-    return hashes * mean + SKETCH_MARGIN * sqrt(hashes * (apart * SKETCH_BITS * (SKETCH_BITS + 1) / 4 - mean * mean))
+def run_hashes(lines: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all runs of characters of `lines`, which hold no line feeds, a stretch at a time, each with its line's number."""
+    points = np.frombuffer("\n".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    before = 0
+    for at in range(0, len(points) - RUN_CHARS + 1, STRETCH):
+        piece = points[at:at + STRETCH + RUN_CHARS - 1]
+        count, feeds = len(piece) - RUN_CHARS + 1, piece == 10
+        number = before + np.cumsum(feeds[:count])
+        total, broken = np.zeros(count, np.uint64), np.zeros(count, bool)
+        for k in range(RUN_CHARS):
+            total += piece[k:k + count] * _PLACES[k]
+            broken |= feeds[k:k + count]
+        before = int(number[-1])
+        yield mix(total[~broken]), number[~broken]
+
+
+def least_hashes(lines: list[str]) -> np.ndarray:
+    """The smallest hash of each line's runs under each order; the largest number for lines without runs."""
+    least = np.full((len(lines), HASHES), 0xFFFFFFFF, np.uint32)
+    for found, number in run_hashes(lines):
+        if len(found):
+            starts = np.flatnonzero(np.diff(number, prepend=-1))
+            rows, short = number[starts], (found >> np.uint64(32)).astype(np.uint32)
+            new = np.stack([np.minimum.reduceat(short * order, starts) for order in _ORDERS], axis=1)
+            least[rows] = np.minimum(least[rows], new)
+    return least
 
 
-def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """Groups (node, component) of distinct lines, by h1, chained by similar sets of runs of characters.
+def line_signatures(docs: DataFrame) -> DataFrame:
+    """Each distinct line: (h1, h2, first_id, times, b0, b1, ..., s0, s1, ...).
 
-    Each line is first compared with the likest of those that are the smallest
-    or largest of its bands, which joins most near-copies without comparing all
-    their pairs.  Then all pairs of a band are compared that this leaves in two
-    groups.  Pairs whose sketches differ too much are passed over.
+    The b are hashes of the signature's bands, zero for lines without runs; the
+    s hold eight bits of each smallest hash.
     """
-    most = _most_differing(similarity)
-    banded = signatures.select("h1", "sketch", F.explode("bands").alias("band"))
-    line = F.struct("h1", "sketch")
-    hubs = saved(banded.groupBy("band").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low.h1 < high.h1"), "line_bands")
-    first = banded.join(hubs, "band").select("h1", "sketch", F.explode(F.array("low", "high")).alias("hub")).where("h1 <> hub.h1")
-    first = first.withColumn("bits", _differing("sketch", "hub.sketch")).where(F.col("bits") <= most)
-    first = saved(first.groupBy(F.col("h1").alias("a")).agg(F.min(F.struct("bits", "hub.h1")).alias("hub")).select(
-        "a", F.col("hub.h1").alias("b")), "line_pairs")
-    links = saved(_similar(docs, signatures, first, similarity), "line_links")
-    groups = saved(components(links), "line_groups").toDF("h1", "component")
-    grouped = banded.join(hubs.select("band"), "band", "left_semi").join(groups, "h1", "left").select(
-        "band", "h1", "sketch", F.coalesce("component", "h1").alias("line_group"))
-    mixed = grouped.groupBy("band").agg(F.min("line_group").alias("low"), F.max("line_group").alias("high")).where("low < high")
-    grouped = saved(grouped.join(mixed.select("band"), "band", "left_semi"), "lines_in_mixed_bands")
-    left = grouped.alias("a").join(grouped.alias("b"), (F.col("a.band") == F.col("b.band")) & (
-        F.col("a.line_group") < F.col("b.line_group")) & (_differing("a.sketch", "b.sketch") <= most))
-    left = saved(left.select(F.col("a.h1").alias("a"), F.col("b.h1").alias("b")).distinct(), "line_pairs")
-    return components(links.union(saved(_similar(docs, signatures, left, similarity), "line_links")))
-
-
-def _similar(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of `pairs` (a, b) whose lines have at least the given Jaccard similarity of runs of characters."""
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("h1")).distinct().join(
-        signatures.select("h1", "first_id"), "h1"), "lines_to_compare")
+    bands, parts = [f"b{k}" for k in range(BANDS)], [f"s{k}" for k in range(HASHES // 8)]
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            least = least_hashes(batch.line.tolist())
+            total = np.arange(1, BANDS + 1, dtype=np.uint64)[None].repeat(len(least), 0)
+            for k in range(BAND_ROWS):
+                total = mix(total + least[:, k::BAND_ROWS])
+            total[(least == 0xFFFFFFFF).all(axis=1)] = 0
+            sketch = np.ascontiguousarray(least.astype(np.uint8)).view(np.int64)
+            yield pd.DataFrame({"h1": batch.h1, "h2": batch.h2, "id": batch.id, **dict(zip(bands, total.view(np.int64).T)),
+                                **dict(zip(parts, sketch.T))})
+
+    longs = ", ".join(f"{x} long" for x in ["h1", "h2", "id", *bands, *parts])
+    signed = _lines(docs).select("h1", "h2", "id", "line").mapInPandas(sign, longs)
+    return signed.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.count("*").alias("times"),
+                                          *(F.min(x).alias(x) for x in bands + parts))
+
+
+def near_lines(docs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """Groups (node, component) of distinct lines, by h1, chained by similar sets of runs of characters."""
+    parts = [f"s{k}" for k in range(HASHES // 8)]
+    banded = signatures.where("b0 <> 0").select("h1", F.explode(F.array(*(f"b{k}" for k in range(BANDS)))).alias("band"),
+                                                F.lit(1).alias("one"))
+    alike = split_groups(banded, ["band"], "h1", "one", BLOCK_ROWS).drop("one", "block").join(signatures.select("h1", *parts), "h1")
+    least = np.ceil((similarity - SLACK) * HASHES)
+
+    def near_signatures(rows: dict[str, np.ndarray], starts: np.ndarray) -> tuple:
+        sketch = np.stack([rows[x] for x in parts], axis=1).view(np.uint8)
+        return _chains(rows["h1"], starts, lambda a, b: (sketch[a] == sketch[b]).sum(axis=-1) >= least)
+
+    clusters = saved(components(map_run_batches(alike, ["band", "low", "high"], near_signatures, "a long, b long")),
+                     "line_clusters").toDF("h1", "cluster")
+    wanted = saved(clusters.join(signatures.select("h1", "first_id"), "h1"), "lines_to_compare")
     texts = _among(_lines(docs).select("h1", F.col("id").alias("first_id"), "line"), wanted).join(
-        wanted, ["h1", "first_id"]).dropDuplicates(["h1"]).select("h1", "line")
-    texts = saved(texts, "compared_lines")
+        wanted, ["h1", "first_id"]).dropDuplicates(["h1"]).select("h1", "cluster", "line", (F.length("line") + ROW_SHARE).alias("weight"))
+    blocks = split_groups(saved(texts, "compared_lines"), ["cluster"], "h1", "weight", BLOCK_CHARS).drop("weight", "block")
+
+    def near_sets(rows: dict[str, np.ndarray], starts: np.ndarray) -> tuple:
+        found = [_similar(rows["h1"][a:b], rows["line"][a:b].tolist(), similarity) for a, b in zip(starts[:-1], starts[1:])]
+        return tuple(np.concatenate(x) for x in zip(*found))
 
-    def runs(line: str) -> Column:
-        return F.regexp_extract_all(line, F.lit(ALL_RUNS), F.lit(1))
+    return components(map_run_batches(blocks, ["cluster", "low", "high"], near_sets, "a long, b long"))
 
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    # Sets and sizes are bound to names, else they are worked out again for each mention.
-    sets = F.array(F.struct(runs("line_a").alias("x"), runs("line_b").alias("y")))
-    sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s.x, s.y)).alias("shared"),
-                                                 F.size(F.array_union(s.x, s.y)).alias("either")))
-    return both.where(F.exists(sizes, lambda s: (s.shared > 0) & (s.shared >= similarity * s.either))).select("a", "b")
+
+def _chains(names: np.ndarray, starts: np.ndarray, linked) -> tuple[np.ndarray, np.ndarray]:
+    """Chains within each run of rows, each member linked with another of its chain.
+
+    `linked` tells for arrays of positions which pairs are links.  All rows are
+    held against the first of their run; a run that this leaves in pieces is
+    compared in full.
+    """
+    first = np.repeat(starts[:-1], np.diff(starts))
+    rows = np.arange(len(names))
+    to_first = linked(rows, first)
+    a, b = [names[to_first]], [names[first[to_first]]]
+    for k in np.flatnonzero((np.add.reduceat(~to_first, starts[:-1]) > 0) & (np.diff(starts) > 2)):
+        members = rows[starts[k]:starts[k + 1]]
+        step = max(1, (1 << 20) // len(members))
+        held = np.concatenate([linked(members[x:x + step, None], members[None]) for x in range(0, len(members), step)])
+        a.append(names[members])
+        b.append(names[members[lowest_linked(held)]])
+    a, b = np.concatenate(a), np.concatenate(b)
+    return a[a != b], b[a != b]
+
+
+def _similar(names: np.ndarray, lines: list[str], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Chains of lines whose sets of runs have the given similarity, each linked with its chain's first."""
+    found, number = (np.concatenate(x) for x in zip(*run_hashes(lines)))
+    sets = [np.unique(x) for x in np.split(found, np.searchsorted(number, np.arange(1, len(lines))))]
+    size, shared = np.array([len(x) for x in sets]), shared_counts(sets).astype(np.int64)
+    first = lowest_linked(1000 * shared >= round(1000 * similarity) * (size[:, None] + size - shared))
+    chained = first != np.arange(len(first))
+    return names[chained], names[first[chained]]
 
 
 def repeated_places(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Positions of the lines of `docs` (doc_id, text) that repeat a kept one: (id, text_hash, places)."""
     signatures = saved(line_signatures(docs), "line_signatures")
     groups = saved(near_lines(docs, signatures, similarity), "line_groups")
-    told = signatures.select("h1", "h2", "first_id", "repeated").join(groups.withColumnRenamed("node", "h1"), "h1", "left")
-    told = told.where("repeated or component is not null").select("h1", "h2", "first_id",
+    told = signatures.select("h1", "h2", "first_id", "times").join(groups.withColumnRenamed("node", "h1"), "h1", "left")
+    told = told.where("times > 1 or component is not null").select("h1", "h2", "first_id",
                                                                   F.coalesce("component", "h1").alias("line_group"))
     told = saved(told, "repeated_lines")
     keepers = saved(told.groupBy("line_group").agg(F.min("first_id").alias("keeper")), "line_keepers")
     told = saved(told.drop("first_id").join(keepers, "line_group"), "lines_with_keepers")
     found = _among(_lines(docs).drop("line"), told).join(told, ["h1", "h2"])
     # The keeper's first line of the group stays.
-    each = found.groupBy("id", "text_hash", "line_group", "keeper").agg(F.array_sort(F.collect_list("place")).alias("places"))
+    each = found.groupBy("id", "text_hash", "line_group", "keeper").agg(F.array_sort(F.collect_set("place")).alias("places"))
     dropped = F.when(F.col("id") == F.col("keeper"), F.expr("slice(places, 2, size(places))")).otherwise(F.col("places"))
     return each.groupBy("id", "text_hash").agg(F.flatten(F.collect_list(dropped)).alias("places")).where("size(places) > 0")
 
