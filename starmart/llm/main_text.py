@@ -3,8 +3,9 @@
 Markup is stripped to lines, one for each block of the page.  The lengths of
 the text are summed over a sliding window of lines; the article lies between
 the points where that sum surges and where it dives to nothing.  Menus,
-adverts and other elements that are known not to be part of an article leave a
-gap of empty lines, so the sum dives there.
+adverts and other surroundings weigh nothing and leave a gap of empty lines, so
+the sum dives there.  They are told by their elements, class names and links;
+a class name that would take away nearly all text of a page is not believed.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import DataFrame
 
 from starmart.llm.groups import map_frames
 
-#: Lines per window, and characters that a window must hold where nothing marks the article.
+#: Lines per window, and characters that a window of the article must hold, unless no window does.
 WINDOW, SURGE = 3, 80
+#: A surrounding is believed to be the article if it holds so many times the text of everything else.
+OUTWEIGHS = 10
 #: Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|svg|iframe|object|textarea|select|title"
 #: Elements that are not part of an article.
@@ -30,7 +33,11 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "comments", "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "replies", "share",
                "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-#: Elements that mark the article; a header inside them belongs to it, one outside doesn't.
+#: Those of them that also name parts of a layout, and so may stand at an element that holds the article.
+LAYOUT_WORDS = {"banner", "menu", "nav", "navbar", "related", "share", "sidebar", "social", "toolbar", "widget"}
+#: Class names that tell what an element has, not what it is.
+HAVING = re.compile(r"(?:has|with|without|no)[-_]")
+#: Elements that hold an article; a header or a list of links inside them belongs to it, one outside doesn't.
 ARTICLE = {"article", "main"}
 COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
 #: Elements within a line; every other tag starts a new one.
@@ -45,70 +52,94 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 
-def page_lines(html: str) -> tuple[list[str], list[bool]]:
-    """The lines of a page without markup, and which lie in an element that marks the article."""
-    lines, inside, parts = [], [], []
-    articles, skipped, depth, at = 0, None, 0, 0
+def page_lines(html: str) -> tuple[list[str], np.ndarray]:
+    """The lines of a page without markup, and the weight of each: its length, or 0 for surroundings of the article."""
+    lines, places, linked = [], [], []  # places: number of the surrounding that a line lies in, 0 for none
+    parts, links, in_link = [], 0, False
+    layout = [False]  # of each surrounding: whether only layout words tell it
+    around: list[list] = []  # open surroundings: element, depth, number
+    articles, at = 0, 0
+    marked = False  # whether an element that holds an article has text
 
     def close(gap: int = 0) -> None:
+        nonlocal links, marked
         if text := " ".join(unescape("".join(parts)).split()):
+            marked |= articles > 0 and not around
             lines.append(text)
-            inside.append(articles > 0)
+            places.append(around[-1][2] if around else 0)
+            linked.append(not articles and links >= 0.8 * sum(map(len, parts)))
         parts.clear()
+        links = 0
         lines.extend([""] * gap)
-        inside.extend([articles > 0] * gap)
+        places.extend([0] * gap)
+        linked.extend([False] * gap)
 
     for found in MARKUP.finditer(html):
-        if skipped is None:
-            parts.append(html[at:found.start()])
+        parts.append(html[at:found.start()])
+        links += in_link * len(parts[-1])
         at = found.end()
         ending, name = found[2], (found[3] or "").lower()
-        if not name:
+        if name == "a":
+            in_link = not ending
+        if not name or name in INLINE:
             continue
-        if skipped is not None:
-            if name == skipped:
-                depth += -1 if ending else 1
-                skipped = skipped if depth else None
-            if not (name in ARTICLE and not ending and skipped not in ARTICLE and skipped is not None):
+        if around and name == around[-1][0]:
+            around[-1][1] += -1 if ending else 1
+            if not around[-1][1]:
+                close()
+                around.pop()
                 continue
-            skipped = None  # the element was never closed, or it holds the article
-        if name in INLINE:
-            continue
         if ending:
             close()
-            articles = max(0, articles - (name in ARTICLE))
+            articles = max(0, articles - (name in ARTICLE and not around))
             continue
-        words = {x for value in NAMES.findall(found[4]) for x in re.split(r"[^a-z]+", value.lower())} if "=" in found[4] else set()
+        words = {x for value in NAMES.findall(found[4]) for token in value.strip("\"'").lower().split() if not HAVING.match(token)
+                 for x in re.split(r"[^a-z]+", token)} if "=" in found[4] else set()
         if name in ARTICLE:
-            aside = words & COMMENT_WORDS
+            told = words & COMMENT_WORDS
+            if not told and around and around[-1][0] not in ARTICLE:
+                close()
+                around.clear()  # the element was never closed, or it holds the article
         else:
-            aside = name in ASIDE or words & ASIDE_WORDS or (name == "header" or "header" in words) and not articles
-        if aside and name not in VOID and name not in ("html", "body"):
+            told = words & ASIDE_WORDS | {name} & ASIDE | ({"header"} if not articles and "header" in words | {name} else set())
+        if told and name not in VOID and name not in ("html", "body"):
             close(gap=WINDOW)
-            skipped, depth = name, 1
+            layout.append(name not in ASIDE and told <= LAYOUT_WORDS and all(layout[x[2]] for x in around))
+            around.append([name, 1, len(layout) - 1])
         else:
             close()
-            articles += name in ARTICLE
-    if skipped is None:
-        parts.append(html[at:])
+            articles += name in ARTICLE and not around
+    parts.append(html[at:])
     close()
-    return lines, inside
+
+    size, place = np.array([len(x) for x in lines], int), np.array(places, int)
+    # A window of nothing but links is a menu.
+    full = np.flatnonzero(size)
+    menus = np.convolve(np.array(linked, int)[full], np.ones(WINDOW, int), "valid") == WINDOW if len(full) >= WINDOW else np.zeros(0, bool)
+    menu = np.zeros(len(size), bool)
+    for k in range(WINDOW):
+        menu[full[np.flatnonzero(menus) + k]] = True
+    held = np.bincount(place, np.where(menu, 0, size), minlength=len(layout))
+    likely = np.where(layout, held, 0)
+    believed = {0}
+    if not marked and likely.max() >= max(SURGE, OUTWEIGHS * held[0]):
+        believed.add(int(likely.argmax()))
+    return lines, np.where(np.isin(place, list(believed)) & ~menu, size, 0)
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, joined by one space; empty if there is none."""
-    lines, inside = page_lines(html or "")
-    marked = any(x and y for x, y in zip(inside, lines))
-    size = np.array([len(x) if y or not marked else 0 for x, y in zip(lines, inside)], int)
+    lines, size = page_lines(html or "")
     if not size.any():
         return ""
     window = np.convolve(size, np.ones(WINDOW, int))  # at k: lines k - WINDOW + 1 to k
     surges = np.flatnonzero((window > 0) & (np.concatenate([[0], window[:-1]]) == 0))
     dives = np.flatnonzero((window > 0) & (np.concatenate([window[1:], [0]]) == 0)) + 1
     most = np.array([window[a:b].max() for a, b in zip(surges, dives)])
-    # Where the page marks its article, all of it counts, however short.
-    kept = most >= (0 if marked else min(SURGE, most.max()))
-    return " ".join(lines[k] for a, b in zip(surges[kept], dives[kept]) for k in range(a, min(b, len(size))) if size[k])
+    strong = np.flatnonzero(most >= min(SURGE, most.max()))
+    # Between the first surge and the last dive all text counts, and so do the short pieces next to them.
+    return " ".join(lines[k] for k in range(surges[max(0, strong[0] - 1)], min(dives[min(len(dives) - 1, strong[-1] + 1)], len(size)))
+                    if size[k])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
