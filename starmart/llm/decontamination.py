@@ -87,7 +87,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
     A document (doc_id, text) contains an item (item_id, text) if matches of at
     least five words, each word used once and in any order, cover at least
     `coverage` of the item's words.  Documents and items are brought together
-    by the runs of five words that they share.  text_key, the text's MD5,
+    by the runs of five words that they share, if these are enough for that
+    coverage.  text_key, the text's MD5,
     names the document where doc_id is null or repeated.  Items of fewer than
     five words and null or empty texts match nothing.  Repeated documents and
     items give repeated pairs only once; other columns are ignored.
@@ -96,13 +97,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
         for batch in batches:
             for key, text in zip(batch.item_key, batch.text):
                 if len(words := tokens(text)) >= LEAST_WORDS:
-                    yield pd.DataFrame({"item_key": key,
-                                        "seed": np.unique(shingle_hashes(words, LEAST_WORDS)).view(np.int64)})
+                    seed, times = np.unique(shingle_hashes(words, LEAST_WORDS), return_counts=True)
+                    yield pd.DataFrame({"item_key": key, "words": len(words), "seed": seed.view(np.int64), "times": times})
 
     items = benchmark.select("item_id", "text", F.md5("text").alias("item_key")).where("item_key is not null")
     passages = items.select("item_key", F.col("text").alias("passage")).dropDuplicates(["item_key"])
     seeds = saved(passages.select("item_key", F.col("passage").alias("text")).mapInPandas(
-        item_seeds, "item_key string, seed long"), "benchmark_seeds")
+        item_seeds, "item_key string, words int, seed long, times int"), "benchmark_seeds")
     packed = seed_filter(seeds)
 
     def seeded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,7 +120,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
         docs.select("doc_id", "text").where("text <> ''"), seeded, "doc_id long, text string, seeds array<long>")
     flagged = saved(flagged.withColumn("text_key", F.md5("text")), "seeded_documents")
     hits = flagged.select("text_key", F.explode("seeds").alias("seed")).distinct()
-    pairs = saved(hits.join(seeds, "seed").select("text_key", "item_key").distinct(),
+    # A match holds a run of five words for every five that it covers, at least; pairs with fewer in common can't reach the coverage.
+    shared = hits.join(seeds, "seed").groupBy("text_key", "item_key").agg(F.sum("times").alias("runs"), F.max("words").alias("words"))
+    pairs = saved(shared.where(F.col("runs") * LEAST_WORDS >= F.col("words") * coverage - 1e-6).select("text_key", "item_key"),
                   "seeded_pairs")
     texts = flagged.select("text_key", "text").dropDuplicates(["text_key"])
 
