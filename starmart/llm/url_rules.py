@@ -23,8 +23,6 @@ SITE_RULES = (
 )
 #: Verdict where no rule fits.
 NO_RULE = "allow"
-#: Sweeps that run side by side; each holds all rules and a share of the keys.
-SWEEPS = 256
 #: Sorts after every character of a URL.
 LAST = "\U0010FFFF"
 
@@ -70,14 +68,16 @@ def open_rules(rules: DataFrame) -> DataFrame:
         F.concat("key", F.lit(LAST)), F.lit(0), F.slice("stack", 1, F.size("stack") - 1)))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, sweeps: int = 256) -> DataFrame:
     """Verdict on each url of `pages` (page_id, url): (page_id, host, path, rule, verdict).
 
     `rules` has columns host, path and verdict; the longest rule that fits
     wins, and of equal rules with different verdicts the block.  rule is null
     where none fits and the verdict then NO_RULE; so for null, empty and
     malformed URLs.  Rules with a null host or path fit nothing.  Repeated
-    pages are repeated; other columns are ignored.
+    pages are repeated; other columns are ignored.  `sweeps` is the number of
+    sweeps that run side by side; each holds all rules and a share of the URLs,
+    so use more than the cluster has cores.
     """
     host, path = host_and_path(F.col("url"))
     pages = pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
@@ -86,10 +86,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     labels = F.split("host", "\\.")
     parents = urls.select("host", "path", F.explode(F.sequence(F.lit(1), F.size(labels))).alias("n"), labels.alias("labels"))
     keys = parents.select(
-        F.pmod(F.xxhash64("host", "path"), F.lit(SWEEPS)).alias("sweep"),
+        F.pmod(F.xxhash64("host", "path"), F.lit(sweeps)).alias("sweep"),
         F.concat(F.array_join(F.slice(F.reverse("labels"), 1, F.col("n")), "."), "path").alias("key"),
         F.lit(2).alias("turn"), F.lit(None).cast(open_rules(rules).schema["stack"].dataType).alias("stack"), "host", "path")
-    turns = open_rules(rules).select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SWEEPS - 1).cast("long"))).alias("sweep"),
+    turns = open_rules(rules).select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sweeps - 1).cast("long"))).alias("sweep"),
                                      "key", "turn", "stack", F.lit(None).cast("string").alias("host"),
                                      F.lit(None).cast("string").alias("path"))
     sweep = Window.partitionBy("sweep").orderBy("key", "turn").rowsBetween(Window.unboundedPreceding, 0)
