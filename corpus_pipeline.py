@@ -60,7 +60,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, packed, with the text that they decode to."""
-    return decode_texts(encode_texts(docs, vocabulary()), vocabulary())
+    # Stored in between, so that encoders and decoders don't need their memory at the same time.
+    return decode_texts(saved(encode_texts(docs, vocabulary()), "encoded_texts"), vocabulary())
 
 
 STAGES = [
