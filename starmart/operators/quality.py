@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import null_mask
 from starmart.operators.filters import any_null
 
+#: Hashes of repeated rows are marked in so many bits, 64 to a row, which bounds what is broadcast.
+SIEVE_BITS = 1 << 27
+
 
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row with the row count; 0 for an empty input."""
@@ -35,18 +38,22 @@ def duplicate_groups(df: DataFrame, columns: Sequence[str] | None = None, copies
 
     Grouping by every column would shuffle every row in full, and mostly
     unique rows do not shrink in a map-side combine.  So rows are first
-    reduced to a 96-bit hash (a 64-bit and a 32-bit hash over the columns
-    and their NULL mask) and only the hashes are shuffled to find the ones
-    that repeat.  Only the rows carrying them take part in the exact grouping
-    by all columns, which also separates rows whose hashes merely collide.
+    reduced to a 64-bit hash over the columns and their NULL mask, and only
+    the hashes are shuffled to find the ones that repeat.  These are marked in
+    a sieve of bits that every task gets.  Only the rows that it lets through,
+    the repeated ones and a few others, are shuffled for the exact grouping by
+    all columns.
     """
     cols = list(columns) if columns is not None else df.columns
-    mask = null_mask(cols)
-    keyed = df.select(*cols, F.xxhash64(mask, *cols).alias("__h1"), F.hash(mask, *cols).alias("__h2"))
-    repeated = (keyed.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") >= 2).select("__h1", "__h2"))
-    keyed = keyed.join(repeated, ["__h1", "__h2"], "left_semi")
-    return (keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
+    keyed = df.select(*cols, F.xxhash64(null_mask(cols), *cols).alias("__hash"))
+    repeated = keyed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2)
+    place = F.pmod("__hash", F.lit(SIEVE_BITS))
+    word, bit = F.shiftright(place, 6).alias("__word"), (place % 64).cast("int").alias("__bit")
+    sieve = (repeated.select(word, bit).groupBy("__word")
+             .agg(F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits")))
+    passed = (keyed.select(*cols, word, bit).join(F.broadcast(sieve), "__word")
+              .where(F.getbit("__bits", F.col("__bit")) == 1))
+    return (passed.groupBy(*cols).agg(F.count(F.lit(1)).alias(copies))
             .where(F.col(copies) >= 2))
 
 

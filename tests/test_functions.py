@@ -100,3 +100,17 @@ def test_duplicate_groups_are_exact(spark):
     df = spark.createDataFrame(rows, "x string, y int")
     got = sorted((tuple(r) for r in duplicate_groups(df).collect()), key=str)
     assert got == sorted([("a", 1, 3), (None, 1, 2), (None, None, 2)], key=str)
+
+
+def test_duplicate_groups_shuffle_no_table_for_a_join(spark):
+    from starmart.operators.quality import duplicate_groups
+
+    df = spark.range(1000).selectExpr("id % 990 AS x", "IF(id % 990 = 3, NULL, 'a') AS y")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if nothing were small
+    try:
+        found = duplicate_groups(df)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(tuple(r) for r in found.select("x", "copies").collect()) == [(k, 2) for k in range(10)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
