@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.csv import LAKE_DIALECT, PRODUCTS_CSV_COLUMNS
+from starmart.sources.csv import LAKE_DIALECT, LAKE_ENCODING, PRODUCTS_CSV_COLUMNS
 from starmart.sources.tables import REVENUE_COLUMNS, TRADE_COLUMNS, RawTables
 
 # Columns of each table's files; all are text but for these numbers.
@@ -20,6 +20,8 @@ CSV_COLUMNS = {
 }
 NUMBER_TYPES = {"co_ano": "int", "co_mes": "int", "ano_exercicio": "int", "mes_referencia": "int",
                 "kg_liquido": "bigint", "vl_fob": "bigint"}
+# All CSV files of a table's folder, at any depth.
+CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 
 
 class CsvTables(RawTables):
@@ -27,22 +29,30 @@ class CsvTables(RawTables):
 
     Every file's header must name the table's columns in order.  An empty field
     is NULL.  The files don't tell when a line was published, so `published_at`
-    is NULL.  Since a quoted field may hold line breaks, one task reads one
-    file; `multi_line=False` lets Spark split files that are known to have none.
+    is NULL.  Large files are read by many tasks, unless a quoted field of the
+    table holds a line break: then one task reads one file.  Whether one does is
+    found by a pass over the files, which `multi_line` spares if it is known.
     """
 
-    def __init__(self, spark, folder: str, multi_line: bool = True):
+    def __init__(self, spark, folder: str, multi_line: bool | None = None):
         super().__init__(spark, folder)
         self.multi_line = multi_line
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
+    def has_line_breaks(self, name: str) -> bool:
+        """Whether a quoted field of the table's files holds a line break, which leaves a line with an odd number of quotes."""
+        lines = self.spark.read.options(**CSV_FILES).text(self.path(name))
+        text = F.decode(F.col("value").cast("binary"), LAKE_ENCODING)
+        quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+        return bool(lines.agg(F.bool_or(quotes % 2 == 1)).first()[0])
+
     def read(self, name: str) -> DataFrame:
         columns = CSV_COLUMNS[name]
+        multi_line = self.has_line_breaks(name) if self.multi_line is None else self.multi_line
         rows = (self.spark.read.schema(", ".join(f"{c} {NUMBER_TYPES.get(c, 'string')}" for c in columns))
-                .options(**LAKE_DIALECT, multiLine=self.multi_line, enforceSchema=False, columnPruning=False,
-                         pathGlobFilter="*.csv", recursiveFileLookup=True)
+                .options(**LAKE_DIALECT, **CSV_FILES, multiLine=multi_line, enforceSchema=False, columnPruning=False)
                 .csv(self.path(name)))
         if name in ("trade_imports", "trade_exports", "revenue_lines"):
             return rows.withColumn("published_at", F.lit(None).cast("timestamp_ntz"))

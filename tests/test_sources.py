@@ -21,6 +21,7 @@ from starmart.sources.csv import (
     write_lake_csv,
     write_result_csv,
 )
+from starmart.sources.csv_tables import CsvTables
 from starmart.sources.lake import land_trade_lines, read_lake, replace_lake_part, with_flow
 from starmart.sources.parquet import overwrite_table, read_table
 
@@ -178,3 +179,19 @@ def test_result_csv_round_trip(spark, scratch):
         assert fh.readline().strip() == "year,exported,imported,balance"
     back = read_result_csv(spark, path, "year int, exported bigint, imported bigint, balance bigint")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.mark.parametrize("name", ["Região", "Re\ngião; \"sul\""], ids=["no line break", "quoted line break"])
+def test_large_csv_files_are_split_unless_a_field_holds_a_line_break(spark, scratch, name):
+    # Made-up states.
+    rows = [(f"{k}", f"Estado {k}", "SÃO; \"x\"") for k in range(5000)] + [("XX", name, " ")]
+    write_lake_csv(spark.createDataFrame(rows, "sg_uf string, no_uf string, no_regiao string").coalesce(1), f"{scratch}/states")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        found = CsvTables(spark, scratch).states
+        tasks = found.select(F.spark_partition_id()).distinct().count()
+        assert (tasks > 1) == ("\n" not in name)
+        assert sorted(map(tuple, found.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
