@@ -23,7 +23,8 @@ from starmart.sources.csv import (
 )
 from starmart.sources.csv_tables import CsvTables
 from starmart.sources.lake import land_trade_lines, read_lake, replace_lake_part, with_flow
-from starmart.sources.parquet import overwrite_table, read_table
+from starmart.sources import parquet
+from starmart.sources.parquet import overwrite_table, read_table, write_outcomes
 
 
 def _write(path: str, text: str) -> str:
@@ -195,3 +196,20 @@ def test_large_csv_files_are_split_unless_a_field_holds_a_line_break(spark, scra
         assert sorted(map(tuple, found.collect())) == sorted(rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_outcomes_are_written_without_sorting_all_rows(spark, scratch, monkeypatch):
+    plans, write = [], parquet.write_new_table
+
+    def watched(df, path, partition_by=None):
+        plans.append((df._jdf.queryExecution().optimizedPlan().toString(), partition_by))
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(parquet, "write_new_table", watched)
+    rows = spark.range(10).selectExpr("id", "id > 6 AS late")
+    found = write_outcomes(rows, f"{scratch}/lines", "late")
+    assert not any("Sort" in plan or by for plan, by in plans)
+    assert {late: (n, sorted(r[0] for r in spark.read.parquet(folder).collect())) for late, (n, folder) in found.items()} == {
+        True: (3, [7, 8, 9]), False: (7, list(range(7)))}
+    none, folder = write_outcomes(rows.where("id < 3"), f"{scratch}/early", "late")[True]
+    assert (none, spark.read.parquet(folder).columns, spark.read.parquet(folder).count()) == (0, ["id"], 0)
