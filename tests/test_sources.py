@@ -198,6 +198,15 @@ def test_large_csv_files_are_split_unless_a_field_holds_a_line_break(spark, scra
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_small_csv_files_are_read_without_a_search_for_line_breaks(spark, scratch, monkeypatch):
+    # Made-up states.
+    rows = [("AA", "Re\ngião; \"sul\"", " "), ("BB", None, "SÃO"), ("BB", None, "SÃO")]
+    write_lake_csv(spark.createDataFrame(rows, "sg_uf string, no_uf string, no_regiao string"), f"{scratch}/states")
+    monkeypatch.setattr(CsvTables, "has_line_breaks", lambda self, name: pytest.fail(f"the files of {name} are read twice"))
+    assert sorted(map(str, CsvTables(spark, scratch).states.collect())) == sorted(
+        map(str, spark.createDataFrame(rows, "sg_uf string, no_uf string, no_regiao string").collect()))
+
+
 def test_outcomes_are_written_without_sorting_all_rows(spark, scratch, monkeypatch):
     plans, write = [], parquet.write_new_table
 
