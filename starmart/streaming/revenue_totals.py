@@ -48,10 +48,7 @@ def monthly_totals(resolved: DataFrame) -> DataFrame:
 
 
 def _resolve(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    lookup_df = wh.revenue_municipality_lookup
-    resolved = facts.resolve_revenue_lines(lines, lookup_df.select("municipality_display_name", "municipality_key"))
-    codes = lookup_df.select("municipality_key", "municipality_code")
-    return resolved.join(codes, "municipality_key", "left")
+    return facts.resolve_revenue_lines(lines, wh.stored_municipality_lookup, ["municipality_key", "municipality_code"])
 
 
 def start_revenue_totals(wh: Warehouse, lines: DataFrame, totals_path: str, checkpoint: str,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.facts import FACT_TRADE_COLUMNS, build_trade_fact
@@ -64,3 +66,15 @@ def test_revenue_totals_stream_equals_batch(spark, scratch):
     assert got == _bag(batch_revenue_totals(wh, lines))
     jan_2020 = [r for r in got if (r[1], r[2]) == (2020, 1)]
     assert [(r[3], r[4]) for r in jan_2020] == [(jan_2020[0][3], 2)]
+
+
+def test_revenue_totals_join_each_line_to_its_municipality_once(spark, scratch):
+    raw = RawTables(spark, lake.write_lake(spark, f"{scratch}/raw"))
+    wh = Warehouse.from_raw(raw)
+    line = raw.revenue_lines.where("ds_municipio = 'São Carlos'").limit(1)
+    # Made-up lines: one that comes twice, one without a municipality and one of an unknown municipality.
+    lines = reduce(DataFrame.union, [line, line, *(line.withColumn("ds_municipio", F.lit(name).cast("string")) for name in (None, "São Carlo"))])
+    totals = batch_revenue_totals(wh, lines)
+    assert [(r.municipality_code, r.lines) for r in totals.collect()] == [("1000001", 2)]
+    plan = batch_revenue_totals(wh, raw.revenue_lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("Join "), plan.count("Aggregate ")) == (1, 1)
