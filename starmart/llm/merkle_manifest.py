op11_merkle_manifest: climb the hash tree once for each node over the documents

Symptom: Shuffled data grew faster than the documents, with a power of 1.18.
Evidence: Every document climbed the tree on its own. The recursive query shuffled all documents again at each level, and larger datasets have more levels; all steps were then grouped by document. With 0.51 GB this shuffled 758 MB.
Fix: The recursive query climbs from the nodes over the leaves, and the documents under a node share its way. Ways through the topmost levels are worked out once and broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 510 -> 368 s, shuffle 1.20 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.01 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1854 -> 1169 s, shuffle 14.23 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 25.25 -> 20.18 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 117 -> 146 MB; with hot keys, at 0.6 GB of input CPU 436 -> 377 s, shuffle 0.97 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.69 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 69 -> 71 MB.

@@ -3,9 +3,10 @@
 Each document's hash is a leaf.  Per source, every three successive nodes give
 one node of the next level, up to one hash for the source; the sources' hashes
 go on to one root in the same way.  A node's row holds its parent's name and
-its children's hashes.  To check a document, a recursive query climbs from its
-leaf: at each node it puts the document's hash among the stored ones of its
-siblings and hashes again; what comes out at the top must be the root.
+its children's hashes.  To check documents, a recursive query climbs from the
+nodes over their leaves.  Along that way, each document's hash is put among the
+stored ones of its siblings and hashed again; what comes out at the top must be
+the root.
 """
 
 from __future__ import annotations
@@ -24,18 +25,16 @@ WIDTH = 3
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: A node is named by the first place under it and its level, in so many low bits.
 LEVEL_BITS = 6
-#: The topmost levels that together have so few nodes are broadcast; climbers that meet there would crowd few tasks.
-SHARED_NODES = 20_000
+#: The topmost levels that together have so few nodes are climbed once for all documents, and the ways broadcast.
+SHARED_NODES = 2_000
 NODE_SCHEMA = "node long, parent long, seat int, children array<binary>, level int"
 
-#: One step: the parent of what a climber has reached, hashed anew with the climber's hash in its seat.
+#: The way from each of the nodes `starts`: its own children, then for each step the siblings met and the seat among them.
 CLIMB = """
-WITH RECURSIVE climb (id, step, parent, seat, folded, siblings, told) AS (
-  SELECT id, step, parent, seat, folded, siblings, told FROM {climbers}
+WITH RECURSIVE climb (start, step, parent, seat, met_at, met) AS (
+  SELECT node, 0, parent, seat, CAST(NULL AS INT), children FROM {starts}
   UNION ALL
-  SELECT c.id, c.step + 1, n.parent, n.seat,
-         unhex(sha2(array_join(transform(n.children, (x, i) -> lower(hex(if(i = c.seat, c.folded, x)))), ''), 256)),
-         filter(n.children, (x, i) -> i <> c.seat), NULL
+  SELECT c.start, c.step + 1, n.parent, n.seat, c.seat, filter(n.children, (x, i) -> i <> c.seat)
   FROM climb c JOIN {nodes} n ON c.parent = n.node)
 SELECT * FROM climb LIMIT ALL
 """
@@ -156,6 +155,41 @@ def copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copy", F.row_number().over(same))
 
 
+def level_of(node: str) -> Column:
+    return F.col(node).bitwiseAND((1 << LEVEL_BITS) - 1)
+
+
+def around(siblings: Column, seat: Column) -> Column:
+    """What is hashed before and after the node at `seat` among its siblings."""
+    def text(hashes: Column) -> Column:
+        return F.array_join(F.transform(hashes, hex_text), "")
+
+    return F.struct(text(F.slice(siblings, F.lit(1), seat)).alias("before"),
+                    text(F.slice(siblings, seat + 1, F.lit(WIDTH))).alias("after"))
+
+
+def ways_up(starts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The way from each of `starts` through `nodes`: (start, children, steps, next_parent, next_seat), the latter two beyond `nodes`."""
+    climbed = starts.sparkSession.sql(CLIMB, starts=starts, nodes=nodes).groupBy("start").agg(
+        F.array_sort(F.collect_list(F.struct("step", "met_at", "met"))).alias("way"),
+        F.max_by(F.struct("parent", "seat"), "step").alias("last"))
+    steps = F.transform(F.slice("way", 2, 1 << LEVEL_BITS), lambda x: around(x.met, x.met_at))
+    return climbed.select("start", F.col("way")[0].met.alias("children"), steps.alias("steps"),
+                          F.col("last.parent").alias("next_parent"), F.col("last.seat").alias("next_seat"))
+
+
+def folded_up(docs: DataFrame, ways: DataFrame) -> DataFrame:
+    """`docs` (parent, seat, folded, proof and others) at the end of the way that starts at their parent; others stay where they are."""
+    own = around(F.filter("children", lambda _, i: i != F.col("seat")), F.col("seat"))
+    met = docs.join(ways, F.col("parent") == F.col("start"), "left").withColumn(
+        "steps", F.when(F.col("start").isNotNull(), F.concat(F.array(own), "steps")).otherwise(F.array().cast("array<struct<before:string,after:string>>")))
+    return met.withColumns({
+        "folded": F.aggregate("steps", F.col("folded"), lambda folded, x: F.sha2(F.concat(x.before, folded, x.after), 256)),
+        "proof": F.concat("proof", F.array_join(F.transform("steps", lambda x: F.concat(x.before, x.after)), "")),
+        "parent": F.when(F.col("start").isNotNull(), F.col("next_parent")).otherwise(F.col("parent")),
+        "seat": F.when(F.col("start").isNotNull(), F.col("next_seat")).otherwise(F.col("seat"))}).select(docs.columns)
+
+
 def check_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     """Check `docs` against a manifest: (doc_id, leaf, subroot, root, proof_sha256, folded_root, verified) for each document.
 
@@ -172,24 +206,23 @@ def check_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     by_hash = F.col("doc_id").isNotNull() | (F.col("hash") == F.col("folded"))
     both = stored.join(now, F.col("source").eqNullSafe(F.col("s")) & F.col("doc_id").eqNullSafe(F.col("d"))
                        & (F.col("copy") == F.col("c")) & by_hash, "full_outer")
-    climbers = saved(both.select(
-        F.coalesce("at", -1 - F.monotonically_increasing_id()).alias("id"), F.lit(0).alias("step"),
-        F.when(F.col("folded").isNotNull(), F.col("parent")).alias("parent"), "seat", "folded",
-        F.lit(None).cast("array<binary>").alias("siblings"),
-        F.struct(F.coalesce("doc_id", "d").alias("doc_id"), F.col("hash").alias("leaf"), "subroot", "root").alias("told")), "climbers")
+    # Documents that only one side has get names that no node has, all different, so that no task gets them all.
+    nowhere = -F.abs(F.xxhash64("hash", "folded", "copy", "c"))
+    found = both.select(
+        F.coalesce("doc_id", "d").alias("doc_id"), F.col("hash").alias("leaf"), "subroot", "root",
+        hex_text(F.col("folded")).alias("folded"), F.lit("").alias("proof"), "seat",
+        F.coalesce(F.when(F.col("folded").isNotNull(), F.col("parent")), nowhere).alias("parent"))
 
     nodes, shared, left = manifest.nodes, 1 << LEVEL_BITS, SHARED_NODES
     for level, count in sorted(nodes.groupBy("level").count().collect(), reverse=True):
         left -= count
         shared = level if left >= 0 else shared
-    below = saved(docs.sparkSession.sql(CLIMB, climbers=climbers, nodes=nodes.where(F.col("level") < shared)), "climbed")
-    arrived = F.coalesce(F.col("parent").bitwiseAND((1 << LEVEL_BITS) - 1) >= shared, F.lit(False))
-    above = docs.sparkSession.sql(CLIMB, climbers=below.where(arrived), nodes=F.broadcast(nodes.where(F.col("level") >= shared)))
-    steps = below.where(~arrived).union(above).groupBy("id").agg(
-        F.any_value("told", True).alias("told"), F.max_by("folded", "step").alias("folded"),
-        F.array_sort(F.collect_list(F.struct("step", "siblings"))).alias("steps"))
-    siblings = F.flatten(F.transform(F.filter("steps", lambda x: x.siblings.isNotNull()), lambda x: x.siblings))
-    return steps.select(
-        "told.doc_id", *(hex_text(F.col(f"told.{x}")).alias(x) for x in ("leaf", "subroot", "root")),
-        F.sha2(F.array_join(F.transform(siblings, hex_text), ""), 256).alias("proof_sha256"),
-        hex_text(F.col("folded")).alias("folded_root"), F.coalesce(F.col("folded") == F.col("told.root"), F.lit(False)).alias("verified"))
+    over_leaves = [x[0] for x in manifest.leaves.select(level_of("parent")).distinct().collect()]
+    below, above = nodes.where(F.col("level") < shared), nodes.where(F.col("level") >= shared)
+    # Nodes of level 1 have no nodes below them, so no way leads to them.  Stored, so that no task groups ways and joins documents at once.
+    ways = saved(ways_up(below.where(F.col("level").isin(over_leaves)), below.where("level > 1")), "ways")
+    found = folded_up(found, ways)
+    found = folded_up(found, F.broadcast(ways_up(above, F.broadcast(above))))
+    return found.select(
+        "doc_id", *(hex_text(F.col(x)).alias(x) for x in ("leaf", "subroot", "root")), F.sha2("proof", 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), F.coalesce(F.col("folded") == hex_text(F.col("root")), F.lit(False)).alias("verified"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import merkle_manifest
-from starmart.llm.merkle_manifest import build_manifest, check_documents
+from starmart.llm.merkle_manifest import build_manifest, check_documents, ways_up
 
 DOCS = "doc_id long, source string, lang string, n_chars long, text string, hash string, first int, at string"
 
@@ -80,6 +80,12 @@ def test_repeated_missing_and_new_documents(spark):
         (2, False, True), (9, True, False), (None, True, False)}
 
 
+def test_documents_under_a_node_share_its_way_up(spark):
+    nodes = build_manifest(table(spark, [(k, "a", None, 2, "x") for k in range(27)])).nodes
+    ways = ways_up(nodes.where("level = 1"), nodes.where("level > 1")).collect()
+    assert [(len(x.children), len(x.steps), x.next_parent) for x in ways] == [(3, 2, None)] * 9
+
+
 def test_no_documents(spark):
     nothing = table(spark, []).limit(0)
     assert check_documents(nothing, build_manifest(nothing)).count() == 0
